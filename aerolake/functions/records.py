@@ -42,12 +42,13 @@ def first_char(text) -> Column:
 def body_records(body, value_type: str = RECORD_MAP) -> Column:
     """Array of the records a body holds, NULL elements marking non-objects.
 
-    Positions in the array are positions in the body (0 for an object body).
-    ``value_type`` is the map value type: ``string`` for values as text,
+    Text that is not valid UTF-8 holds no records (such bodies are
+    quarantined as encoding errors). Positions in the array are positions in
+    the body (0 for an object body). ``value_type`` is the map value type: ``string`` for values as text,
     ``variant`` to keep each value's JSON kind.
     """
     body = _col(body)
-    head = first_char(body)
+    head = F.when(F.is_valid_utf8(body), first_char(body))
     as_array = F.transform(F.from_json(body, "array<string>"), lambda e: F.from_json(e, value_type))
     return (
         F.when(head == "[", as_array)
@@ -116,7 +117,8 @@ def record_variants(body) -> Column:
 
     Positions match :func:`body_records`.
     """
-    v = F.try_parse_json(_col(body))
+    body = _col(body)
+    v = F.try_parse_json(F.when(F.is_valid_utf8(body), body))
     elems = F.coalesce(
         F.try_variant_get(v, "$", "array<variant>"),
         F.when(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.array(v)),
