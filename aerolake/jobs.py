@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.plans import refresh as rf
+from aerolake.plans import views
 from aerolake.session import apply_recommended_conf
 from aerolake.sources.store import Store, read_collection
 from aerolake.sources.topics import TopicSource
@@ -141,3 +142,151 @@ def collection_scan(spark: SparkSession, source_dir: str, collection: str = "air
     source, store = _setup(spark, source_dir)
     rf.full_refresh(spark, source, store)
     return read_collection(store, collection)
+
+
+# --- views and reports over PROCESSED and GOLD ------------------------------------
+
+
+def _built(spark: SparkSession, source_dir: str, entities, gold=()) -> Store:
+    """Refresh the tables a report needs and return the store holding them."""
+    source, store = _setup(spark, source_dir)
+    rf.refresh(spark, source, store, entities, gold=list(gold))
+    return store
+
+
+def _processed_tables(spark: SparkSession, source_dir: str, *entities: str) -> list[DataFrame]:
+    store = _built(spark, source_dir, entities)
+    return [store.read(rf.PROCESSED[e]) for e in entities]
+
+
+def map_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Name, country and coordinates of every processed airport (the map layer)."""
+    (airports,) = _processed_tables(spark, source_dir, "airports")
+    return views.map_points(airports)
+
+
+def map_extent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bounding box of all airport points (the map's fit-to-data view)."""
+    (airports,) = _processed_tables(spark, source_dir, "airports")
+    return views.map_extent(airports)
+
+
+def json_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airports as JSON documents without ``_id``."""
+    (airports,) = _processed_tables(spark, source_dir, "airports")
+    return views.json_export(airports)
+
+
+def preview(spark: SparkSession, source_dir: str, collection: str = "airport_obstacles", n: int = 5) -> DataFrame:
+    """First rows of a collection in a repeatable order."""
+    orders = {
+        "airport_obstacles": ["airport_name", "obstacle_name"],
+        "airport_airspaces": ["airport_name", "airspace_name"],
+        "airports_processed": ["name"],
+        "airspaces_processed": ["name"],
+        "obstacles_processed": ["name"],
+    }
+    source, store = _setup(spark, source_dir)
+    rf.full_refresh(spark, source, store)
+    return views.preview(read_collection(store, collection), orders[collection], n)
+
+
+def airport_geojson_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GeoJSON point features of airports with a valid point."""
+    (airports,) = _processed_tables(spark, source_dir, "airports")
+    return views.airport_geojson(airports)
+
+
+def country_extents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country: airport count and bounding box."""
+    (airports,) = _processed_tables(spark, source_dir, "airports")
+    return views.country_extents(airports)
+
+
+def top_countries_by_airports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten countries with the most processed airports."""
+    (airports,) = _processed_tables(spark, source_dir, "airports")
+    return views.top_countries(airports)
+
+
+def gold_type_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airport/airspace pairs per airport country and airspace type."""
+    store = _built(spark, source_dir, ("airports", "airspaces"), ["airport_airspaces"])
+    return views.gold_type_counts(store.read("airport_airspaces"))
+
+
+def country_obstacle_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country, airports with an obstacle under 5 km and their share."""
+    store = _built(spark, source_dir, ("airports", "obstacles"), ["airport_obstacles"])
+    return views.country_obstacle_exposure(store.read(rf.PROCESSED["airports"]), store.read("airport_obstacles"))
+
+
+def airports_without_obstacles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airports with a usable position and no obstacle under 5 km."""
+    store = _built(spark, source_dir, ("airports", "obstacles"), ["airport_obstacles"])
+    return views.airports_without_obstacles(store.read(rf.PROCESSED["airports"]), store.read("airport_obstacles"))
+
+
+def airspaces_without_airports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airspaces whose first vertex has no airport under 30 km."""
+    store = _built(spark, source_dir, ("airports", "airspaces"), ["airport_airspaces"])
+    return views.airspaces_without_airports(store.read(rf.PROCESSED["airspaces"]), store.read("airport_airspaces"))
+
+
+def _obstacle_pairs(spark: SparkSession, source_dir: str):
+    airports, obstacles = _processed_tables(spark, source_dir, "airports", "obstacles")
+    return airports, obstacles, views.obstacle_pairs(airports, obstacles)
+
+
+def airport_obstacle_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per airport: obstacles under 5 km, nearest, tallest and lit."""
+    airports, _, pairs = _obstacle_pairs(spark, source_dir)
+    return views.airport_obstacle_summary(airports, pairs)
+
+
+def obstacle_clearance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per airport/obstacle pair under 5 km: obstacle top above the airport."""
+    _, _, pairs = _obstacle_pairs(spark, source_dir)
+    return views.obstacle_clearance(pairs)
+
+
+def tall_obstacles_near_airports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per airport, the three tallest obstacles under 5 km."""
+    _, _, pairs = _obstacle_pairs(spark, source_dir)
+    return views.tall_obstacles_near_airports(pairs)
+
+
+def radius_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airport/obstacle pair counts under 1, 2, 5, 10, 20 and 30 km."""
+    airports, obstacles = _processed_tables(spark, source_dir, "airports", "obstacles")
+    return views.radius_sweep(airports, obstacles)
+
+
+def close_airport_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Differently named airports under 1 km apart."""
+    (airports,) = _processed_tables(spark, source_dir, "airports")
+    return views.close_airport_pairs(airports)
+
+
+def obstacle_density_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Obstacle counts per one-degree cell."""
+    (obstacles,) = _processed_tables(spark, source_dir, "obstacles")
+    return views.obstacle_density_grid(obstacles)
+
+
+def invalid_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processed airports and obstacles whose coordinates cannot be placed."""
+    airports, obstacles = _processed_tables(spark, source_dir, "airports", "obstacles")
+    return views.invalid_coordinates(airports, obstacles)
+
+
+def measurement_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Elevation and height measurements by state, unit and datum code."""
+    airports, obstacles = _processed_tables(spark, source_dir, "airports", "obstacles")
+    return views.measurement_census(airports, obstacles)
+
+
+def airspace_limit_inversions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airspaces whose lower limit lies above the upper limit in one unit."""
+    (airspaces,) = _processed_tables(spark, source_dir, "airspaces")
+    return views.airspace_limit_inversions(airspaces)
