@@ -109,7 +109,9 @@ def canonical_json(text) -> Column:
 def canonical_variant(v) -> Column:
     """Canonical text of a variant value (see :func:`canonical_json`)."""
     out = F.to_json(_col(v))
-    return F.regexp_replace(out, r'("(?:[^"\\]|\\.)*")|(?<=[\[:,])(-?\d+)\.0(?=[,\]}])', "$1$2")
+    # Possessive quantifiers consume a run of plain characters per step, so
+    # long strings (such as embedded geometries) cannot exhaust the stack.
+    return F.regexp_replace(out, r'("(?:[^"\\]++|\\.)*+")|(?<=[\[:,])(-?\d+)\.0(?=[,\]}])', "$1$2")
 
 
 def record_variants(body) -> Column:

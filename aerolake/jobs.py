@@ -14,12 +14,14 @@ Jobs that write tables return what they wrote, read back from the store.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aerolake.plans import feeds, history, views
 from aerolake.plans import refresh as rf
-from aerolake.plans import views
 from aerolake.session import apply_recommended_conf
+from aerolake.sources import api
 from aerolake.sources.store import Store, read_collection
-from aerolake.sources.topics import TopicSource
+from aerolake.sources.topics import ENTITIES, TopicSource, append_messages, read_topic
 
 
 def _setup(spark: SparkSession, source_dir: str) -> tuple[TopicSource, Store]:
@@ -290,3 +292,170 @@ def airspace_limit_inversions(spark: SparkSession, source_dir: str) -> DataFrame
     """Airspaces whose lower limit lies above the upper limit in one unit."""
     (airspaces,) = _processed_tables(spark, source_dir, "airspaces")
     return views.airspace_limit_inversions(airspaces)
+
+
+# --- feed reports over the messages ---------------------------------------------------
+
+
+def _topics(spark: SparkSession, source_dir: str, entities=tuple(ENTITIES)) -> DataFrame:
+    source, _ = _setup(spark, source_dir)
+    return feeds.union_topics({e: read_topic(spark, source, e) for e in entities})
+
+
+def _raw_by_topic(spark: SparkSession, source_dir: str) -> tuple[Store, DataFrame]:
+    source, store = _setup(spark, source_dir)
+    frames = rf._parallel(lambda e: rf.write_raw(spark, source, store, e).withColumn("topic", F.lit(ENTITIES[e][0])), list(ENTITIES))
+    return store, feeds.union_topics(dict(zip(ENTITIES, frames)))
+
+
+def malformed_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages whose body is not a record or an array of records, with the reason.
+
+    Writes them to the ``quarantine`` table; accepted messages are untouched.
+    """
+    _, store = _setup(spark, source_dir)
+    return store.write_and_read(feeds.malformed_messages(_topics(spark, source_dir)), "quarantine")
+
+
+def partition_offset_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per topic partition: offset range, message count, gaps and time range."""
+    return feeds.partition_offset_ranges(_topics(spark, source_dir))
+
+
+def late_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages more than five minutes behind earlier messages of their partition."""
+    return feeds.late_messages(_topics(spark, source_dir))
+
+
+def canonical_payload_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Message bodies grouped by JSON meaning rather than exact text."""
+    return feeds.canonical_payload_dedup(_topics(spark, source_dir))
+
+
+def name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names shared by different entity ids, which dedup by name merges."""
+    return feeds.name_conflicts(_topics(spark, source_dir))
+
+
+def infer_feed_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per topic: every top-level field, its merged JSON type and fill counts."""
+    _, raw = _raw_by_topic(spark, source_dir)
+    return feeds.infer_feed_schema(raw)
+
+
+def unknown_fields_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per topic: top-level fields the jobs do not read."""
+    _, raw = _raw_by_topic(spark, source_dir)
+    return feeds.unknown_fields_report(raw, {t: e for e, (t, _) in ENTITIES.items()})
+
+
+def feed_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per topic: volume, duplication, rejects and names through RAW and PROCESSED."""
+    source, store = _setup(spark, source_dir)
+    rf.refresh(spark, source, store, list(ENTITIES), gold=[])
+    raw = feeds.union_topics({e: store.read(rf.RAW[e]).withColumn("topic", F.lit(t)) for e, (t, _) in ENTITIES.items()})
+    counts = rf._parallel(lambda e: store.read(rf.PROCESSED[e]).count(), list(ENTITIES))
+    processed = spark.createDataFrame([(ENTITIES[e][0], n) for e, n in zip(ENTITIES, counts)], "topic string, n_processed bigint")
+    return feeds.feed_quality_summary(_topics(spark, source_dir), raw, processed)
+
+
+def approx_distinct_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct record names per topic (HyperLogLog++)."""
+    return feeds.approx_distinct_names(_topics(spark, source_dir))
+
+
+def approx_heavy_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names carried by more than 1% of obstacle records."""
+    return feeds.approx_heavy_names(_topics(spark, source_dir, ("obstacles",)))
+
+
+def approx_height_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate obstacle height percentiles per obstacle type."""
+    (obstacles,) = _processed_tables(spark, source_dir, "obstacles")
+    return feeds.approx_height_quantiles(obstacles)
+
+
+def approx_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated airport/obstacle pairs under 5 km per country, from a sample."""
+    airports, obstacles = _processed_tables(spark, source_dir, "airports", "obstacles")
+    return feeds.approx_pair_counts(airports, obstacles)
+
+
+# --- entity history -----------------------------------------------------------------------
+
+
+def entity_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per entity id, each distinct record version with first/last publication."""
+    return history.entity_versions(_topics(spark, source_dir))
+
+
+def poll_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per six-minute window, airport names that appeared or changed."""
+    return history.poll_change_feed(_topics(spark, source_dir, ("airports",)))
+
+
+def entity_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of airports, written to the ``airports_history`` table."""
+    _, store = _setup(spark, source_dir)
+    return store.write_and_read(history.entity_history(_topics(spark, source_dir, ("airports",))), "airports_history")
+
+
+def processed_merge_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airports upserted by name, keeping each name's most recent record.
+
+    The messages are merged into the stored table in offset-ordered batches
+    (any split gives the same table).
+    """
+    _, store = _setup(spark, source_dir)
+    batch = history.latest_records(_topics(spark, source_dir, ("airports",)))
+    merged = store.write_and_read(history.merge_latest(None, batch), "airports_latest")
+    return merged.drop(*history.TIME_ORDER)
+
+
+# --- the paged API ------------------------------------------------------------------------
+
+
+def _pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{source_dir}/api_pages.parquet")
+
+
+def flatten_api_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per item of each page's first good response; appended to the topic logs."""
+    _, store = _setup(spark, source_dir)
+    flat = store.write_and_read(api.flatten_pages(_pages(spark, source_dir)), "flat_records")
+    log = TopicSource("parquet", store.path("topic_log"))
+    for entity in ENTITIES:
+        rows = flat.where(F.col("entity") == entity).select(
+            F.lit(None).cast("binary").alias("key"), F.encode("record", "UTF-8").alias("value"), F.struct("page", "position").alias("order")
+        )
+        append_messages(rows, log, entity)
+    return flat
+
+
+def fetch_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per entity: how complete the paged API fetch is."""
+    return api.fetch_completeness(_pages(spark, source_dir))
+
+
+def publish_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Successful response bodies as messages, appended unchanged to their topic logs."""
+    _, store = _setup(spark, source_dir)
+    msgs = store.write_and_read(api.responses_to_publish(_pages(spark, source_dir)), "published_responses")
+    log = TopicSource("parquet", store.path("topic_log"))
+    for entity, (topic, _) in ENTITIES.items():
+        append_messages(msgs.where(F.col("topic") == topic), log, entity)
+    return msgs.select("page_id", "topic", "key", "value")
+
+
+def feed_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fetch each entity's pages again, as the page log lists them, keeping status and body.
+
+    The API key comes from ``aerolake.fetch.api_key``. Responses are written
+    once to the ``fetched_pages`` table, so task retries cannot repeat them.
+    Without network access every request is recorded with a NULL status.
+    """
+    _, store = _setup(spark, source_dir)
+    key = spark.conf.get("aerolake.fetch.api_key", None)
+    headers = {"x-openaip-api-key": key} if key else {}
+    fetched = api.fetch_pages(api.page_requests(_pages(spark, source_dir)), headers)
+    return store.write_and_read(fetched, "fetched_pages")
