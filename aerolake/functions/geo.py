@@ -98,3 +98,103 @@ def first_vertex(geometry) -> Column:
         F.get(position, 0).alias("lon"),
         F.get(position, 1).alias("lat"),
     )
+
+
+def geometry_parts(geometry) -> tuple[Column, Column]:
+    """(GeoJSON type text, ``coordinates`` variant) of a geometry given as JSON text."""
+    g = F.try_parse_json(_col(geometry))
+    return F.try_variant_get(g, "$.type", "string"), F.try_variant_get(g, "$.coordinates", "variant")
+
+
+def _depth(coords: Column) -> Column:
+    """Array nesting depth at the start of ``coordinates`` (1 for a position)."""
+    return F.length(F.regexp_extract(F.to_json(coords), r"^(\[*)", 1))
+
+
+def positions(geometry) -> Column:
+    """All positions of a geometry as ``array<array<double>>`` (at least two numbers each)."""
+    _, coords = geometry_parts(geometry)
+    depth = _depth(coords)
+    d1 = F.array(F.try_variant_get(coords, "$", "array<double>"))
+    d2 = F.try_variant_get(coords, "$", "array<array<double>>")
+    d3 = F.flatten(F.try_variant_get(coords, "$", "array<array<array<double>>>"))
+    d4 = F.flatten(F.flatten(F.try_variant_get(coords, "$", "array<array<array<array<double>>>>")))
+    pos = F.when(depth == 1, d1).when(depth == 2, d2).when(depth == 3, d3).when(depth == 4, d4)
+    return F.filter(pos, lambda p: (F.size(p) >= 2) & F.get(p, 0).isNotNull() & F.get(p, 1).isNotNull())
+
+
+def polygons(geometry) -> Column:
+    """Rings of a Polygon or MultiPolygon as ``array<array<array<array<double>>>>``.
+
+    One element per polygon, each a list of rings (outline first, then
+    holes), each a list of positions. NULL for other geometry types.
+    """
+    gtype, coords = geometry_parts(geometry)
+    return (
+        F.when(gtype == "Polygon", F.array(F.try_variant_get(coords, "$", "array<array<array<double>>>")))
+        .when(gtype == "MultiPolygon", F.try_variant_get(coords, "$", "array<array<array<array<double>>>>"))
+    )
+
+
+def _ring_crossings(ring: Column, px: Column, py: Column) -> Column:
+    """Edges of a ring crossed by a ray from (px, py) towards +x (even-odd rule)."""
+    n = F.size(ring)
+
+    def step(acc, i):
+        a = F.get(ring, i)
+        b = F.get(ring, (i + 1) % n)
+        xi, yi, xj, yj = F.get(a, 0), F.get(a, 1), F.get(b, 0), F.get(b, 1)
+        # The straddle test guards the division: it implies yi != yj.
+        straddles = (yi > py) != (yj > py)
+        crosses = F.when(straddles, px < (xj - xi) * (py - yi) / (yj - yi) + xi)
+        return acc + F.when(crosses, 1).otherwise(0)
+
+    return F.when(n > 0, F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), step)).otherwise(0)
+
+
+def point_in_polygons(polys: Column, lon, lat) -> Column:
+    """True when the point lies inside some polygon's outline and none of its holes.
+
+    Even-odd rule with straight edges in the longitude/latitude plane; the
+    crossings of all rings of a polygon are summed, so holes flip the parity.
+    """
+    px, py = _col(lon), _col(lat)
+    return F.exists(
+        polys,
+        lambda poly: F.aggregate(poly, F.lit(0), lambda acc, ring: acc + _ring_crossings(ring, px, py)) % 2 == 1,
+    )
+
+
+def distance_to_rings_km(polys: Column, lon, lat) -> Column:
+    """Least great-circle distance in km from a point to any edge of the polygons' rings.
+
+    Each edge is the straight segment between consecutive vertices in the
+    longitude/latitude plane. The closest point of the segment is found in a
+    local plane around the point (longitude scaled by the cosine of its
+    latitude), then measured with the haversine formula; both end points are
+    also measured, so the result is never below the true distance by more
+    than the local-plane error.
+    """
+    px, py = _col(lon), _col(lat)
+    k = F.cos(F.radians(py))
+
+    def edge_min(ring: Column) -> Column:
+        n = F.size(ring)
+
+        def step(acc, i):
+            a = F.get(ring, i)
+            b = F.get(ring, (i + 1) % n)
+            ax, ay, bx, by = F.get(a, 0), F.get(a, 1), F.get(b, 0), F.get(b, 1)
+            dx, dy = (bx - ax) * k, by - ay
+            wx, wy = (px - ax) * k, py - ay
+            len2 = dx * dx + dy * dy
+            t = F.when(len2 > 0, (wx * dx + wy * dy) / len2).otherwise(0.0)
+            t = F.when(t < 0, 0.0).when(t > 1, 1.0).otherwise(t)
+            qx, qy = ax + t * (bx - ax), ay + t * (by - ay)
+            d = F.least(haversine_km(py, px, qy, qx), haversine_km(py, px, ay, ax), haversine_km(py, px, by, bx))
+            return F.least(acc, d)
+
+        return F.when(n > 0, F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(float("inf")), step))
+
+    per_poly = F.transform(polys, lambda poly: F.array_min(F.transform(poly, edge_min)))
+    return F.array_min(per_poly)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.plans import feeds, history, views
+from aerolake.plans import feeds, history, spatial, views
 from aerolake.plans import refresh as rf
 from aerolake.session import apply_recommended_conf
 from aerolake.sources import api
@@ -459,3 +459,66 @@ def feed_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
     headers = {"x-openaip-api-key": key} if key else {}
     fetched = api.fetch_pages(api.page_requests(_pages(spark, source_dir)), headers)
     return store.write_and_read(fetched, "fetched_pages")
+
+
+# --- spatial reports ----------------------------------------------------------------------
+
+
+def airspace_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bounding box and vertex count of each processed airspace geometry."""
+    (airspaces,) = _processed_tables(spark, source_dir, "airspaces")
+    return spatial.airspace_bounds(airspaces)
+
+
+def airspace_bbox_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of airspaces whose boxes and vertical ranges overlap."""
+    (airspaces,) = _processed_tables(spark, source_dir, "airspaces")
+    return spatial.airspace_bbox_overlaps(airspaces)
+
+
+def airports_inside_airspaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airports inside an airspace polygon."""
+    airports, airspaces = _processed_tables(spark, source_dir, "airports", "airspaces")
+    return spatial.airports_inside_airspaces(airports, airspaces)
+
+
+def obstacles_inside_airspaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Obstacles inside an airspace polygon, with their height."""
+    obstacles, airspaces = _processed_tables(spark, source_dir, "obstacles", "airspaces")
+    return spatial.obstacles_inside_airspaces(obstacles, airspaces)
+
+
+def airport_airspace_outline_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airports within 30 km of an airspace outline or inside it."""
+    airports, airspaces = _processed_tables(spark, source_dir, "airports", "airspaces")
+    return spatial.airport_airspace_outline_distance(airports, airspaces)
+
+
+def nearest_obstacle_per_airport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each airport, the nearest obstacle at any distance."""
+    airports, obstacles = _processed_tables(spark, source_dir, "airports", "obstacles")
+    return spatial.nearest_obstacle_per_airport(airports, obstacles)
+
+
+def airport_knn_obstacles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each airport, its five nearest obstacles at any distance."""
+    airports, obstacles = _processed_tables(spark, source_dir, "airports", "obstacles")
+    return spatial.airport_knn_obstacles(airports, obstacles)
+
+
+def nearest_airport_per_obstacle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each obstacle, the nearest airport at any distance."""
+    airports, obstacles = _processed_tables(spark, source_dir, "airports", "obstacles")
+    return spatial.nearest_airport_per_obstacle(airports, obstacles)
+
+
+def nearest_airspace_vertex(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each airport, the airspace whose first vertex is nearest."""
+    airports, airspaces = _processed_tables(spark, source_dir, "airports", "airspaces")
+    return spatial.nearest_airspace_vertex(airports, airspaces)
+
+
+def airport_elevation_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing airport elevations estimated from the five nearest known ones."""
+    (airports,) = _processed_tables(spark, source_dir, "airports")
+    return spatial.airport_elevation_imputation(airports)

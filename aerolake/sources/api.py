@@ -8,10 +8,12 @@ its requests, the fetched responses should be written once before use.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,9 @@ def fetch_pages(requests: DataFrame, headers: dict | None = None, fetcher: Calla
     server answers 429 or 5xx; every attempt is kept, as in the page log.
     ``headers`` carries the API key, which comes from configuration.
     """
+    # Ship this module's helpers by value so executors need not have the
+    # package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     get = fetcher or http_get
     hdrs = dict(headers or {})
 
