@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.plans import feeds, history, spatial, views
+from aerolake.plans import feeds, history, learning, spatial, views
 from aerolake.plans import refresh as rf
 from aerolake.session import apply_recommended_conf
 from aerolake.sources import api
@@ -522,3 +522,24 @@ def airport_elevation_imputation(spark: SparkSession, source_dir: str) -> DataFr
     """Missing airport elevations estimated from the five nearest known ones."""
     (airports,) = _processed_tables(spark, source_dir, "airports")
     return spatial.airport_elevation_imputation(airports)
+
+
+# --- groupings and models -------------------------------------------------------------------
+
+
+def obstacle_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters of three or more obstacles linked under 500 m apart."""
+    (obstacles,) = _processed_tables(spark, source_dir, "obstacles")
+    return learning.obstacle_clusters(obstacles)
+
+
+def obstacle_hub_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Obstacle positions split into spatial hubs by spherical k-means."""
+    (obstacles,) = _processed_tables(spark, source_dir, "obstacles")
+    return learning.obstacle_hubs(obstacles)
+
+
+def obstacle_type_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Obstacle type predicted from name, height and lighting; disagreements flagged."""
+    (obstacles,) = _processed_tables(spark, source_dir, "obstacles")
+    return learning.obstacle_type_check(obstacles)
