@@ -20,6 +20,7 @@ from aerolake.plans import feeds, history, learning, spatial, views
 from aerolake.plans import refresh as rf
 from aerolake.session import apply_recommended_conf
 from aerolake.sources import api
+from aerolake.streaming import jobs as streams
 from aerolake.sources.store import Store, read_collection
 from aerolake.sources.topics import ENTITIES, TopicSource, append_messages, read_topic
 
@@ -543,3 +544,35 @@ def obstacle_type_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Obstacle type predicted from name, height and lighting; disagreements flagged."""
     (obstacles,) = _processed_tables(spark, source_dir, "obstacles")
     return learning.obstacle_type_check(obstacles)
+
+
+# --- streaming ----------------------------------------------------------------------------
+
+
+def incremental_raw_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming RAW: each topic's distinct bodies so far, kept across runs and restarts."""
+    source, store = _setup(spark, source_dir)
+    for entity in ENTITIES:
+        streams.ingest_raw_stream(spark, source, store, entity)
+    return streams.read_raw_streams(spark, store)
+
+
+def poll_window_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages per topic in six-minute event-time windows, late ones included."""
+    source, store = _setup(spark, source_dir)
+    streams.stream_window_counts(spark, source, store)
+    return streams.window_counts(spark, store)
+
+
+def stream_processed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """airports_processed kept current from the airport topic read as a stream."""
+    source, store = _setup(spark, source_dir)
+    streams.stream_processed(spark, source, store, "airports")
+    return spark.read.parquet(streams.processed_stream_path(store, "airports")).drop(*streams.ORDER)
+
+
+def stream_airport_obstacles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The airport/obstacle GOLD table kept current as both topics stream in."""
+    source, store = _setup(spark, source_dir)
+    streams.stream_gold(spark, source, store)
+    return spark.read.parquet(streams.gold_stream_path(store))

@@ -9,6 +9,7 @@ code.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,7 +102,12 @@ def stream_topic(spark: SparkSession, source: TopicSource, entity: str, max_file
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source.log_path(entity))
+    path = source.log_path(entity)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        # A log kept as one file: stream its folder, filtered to that file.
+        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
+    return reader.parquet(path)
 
 
 def append_messages(messages: DataFrame, source: TopicSource, entity: str) -> None:
