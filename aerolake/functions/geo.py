@@ -25,14 +25,15 @@ def haversine_km(lat1, lon1, lat2, lon2) -> Column:
     ``2R*asin(sqrt(h))`` with ``h = sin^2(dlat/2) + cos(lat1)cos(lat2)sin^2(dlon/2)``.
     ``h`` is clamped to [0, 1] with ``when`` so rounding can never push
     ``asin`` out of its domain, while NULL and NaN inputs stay NULL and NaN
-    (``least``/``greatest`` would turn them into 1) and so never pass a
-    distance filter. Coordinates are not range-checked.
+    (``least``/``greatest``, and a bare ``h > 1``, would turn NaN into 1) and
+    so never pass a distance filter. Coordinates are not range-checked.
     """
     lat1, lon1, lat2, lon2 = map(_col, (lat1, lon1, lat2, lon2))
     s_lat = F.sin(F.radians(lat2 - lat1) / 2)
     s_lon = F.sin(F.radians(lon2 - lon1) / 2)
     h = s_lat * s_lat + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * s_lon * s_lon
-    h = F.when(h < 0, F.lit(0.0)).when(h > 1, F.lit(1.0)).otherwise(h)
+    # Spark orders NaN above every number, so NaN is passed through first.
+    h = F.when(F.isnan(h), h).when(h < 0, F.lit(0.0)).when(h > 1, F.lit(1.0)).otherwise(h)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(h))
 
 
