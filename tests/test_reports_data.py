@@ -186,6 +186,7 @@ def test_entity_versions(spark, source, sf):
         if not isinstance(_id, str):
             continue
         versions = exp.setdefault(_id, {})
+        ts = ts.replace(tzinfo=None)
         c = _canon(json.dumps(rec))
         v = versions.setdefault(c, [len(versions) + 1, ts, ts, 0])
         v[2] = max(v[2], ts)
