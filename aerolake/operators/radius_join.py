@@ -4,7 +4,7 @@ Points are mapped to unit vectors in 3-D and bucketed into cubes whose side
 is twice the chord of the radius. Each right-hand point gets its one cube;
 each left-hand point is copied to the (at most eight) cubes its chord ball
 can reach. An equi-join on the three cube indices yields the candidate pairs,
-and the exact haversine filter keeps the true ones. A pair meets in exactly
+and a chord test on the unit vectors keeps the true ones. A pair meets in exactly
 one cube (the right point's), so no distinct is needed and repeated input
 rows keep their multiplicity. There are no special cases at the poles or the
 antimeridian.
@@ -17,18 +17,22 @@ areas) otherwise.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.geo import chord_for_radius, haversine_km, is_usable, unit_vector
+from aerolake.functions.geo import EARTH_RADIUS_KM, chord_for_radius, haversine_km, is_usable, unit_vector
 
 #: Relative padding of the chord so rounding cannot lose a pair on a cube face.
 CHORD_PAD = 1e-9
 
 _AXES = ("_cx", "_cy", "_cz")
 
+#: Longest great-circle distance on the sphere, in km.
+EARTH_HALF_CIRCUMFERENCE_KM = math.pi * EARTH_RADIUS_KM
+
 
 def cube_side(radius_km: float) -> tuple[float, float]:
     """(padded chord, cube side) for a radius in km."""
@@ -38,21 +42,42 @@ def cube_side(radius_km: float) -> tuple[float, float]:
     return c, 2 * c
 
 
-def home_cube(df: DataFrame, lat: str, lon: str, side: float) -> DataFrame:
+def _with_vector(df: DataFrame, lat: str, lon: str, prefix: str) -> DataFrame:
+    """Add the point's unit vector as ``<prefix>x``, ``<prefix>y``, ``<prefix>z``."""
+    x, y, z = unit_vector(F.col(lat), F.col(lon))
+    return df.select("*", x.alias(f"{prefix}x"), y.alias(f"{prefix}y"), z.alias(f"{prefix}z"))
+
+
+def home_cube(df: DataFrame, prefix: str, side: float) -> DataFrame:
     """Add the cube key of each point (one row per point)."""
-    xyz = unit_vector(F.col(lat), F.col(lon))
-    return df.select("*", *[F.floor(v / side).alias(a) for v, a in zip(xyz, _AXES)])
+    return df.select("*", *[F.floor(F.col(f"{prefix}{v}") / side).alias(a) for v, a in zip("xyz", _AXES)])
 
 
-def reach_cubes(df: DataFrame, lat: str, lon: str, chord: float, side: float) -> DataFrame:
+def reach_cubes(df: DataFrame, prefix: str, chord: float, side: float) -> DataFrame:
     """Copy each point to every cube its chord ball reaches (at most eight)."""
-    xyz = unit_vector(F.col(lat), F.col(lon))
     out = df
-    for v, a in zip(xyz, _AXES):
-        out = out.withColumn(a, F.explode(F.sequence(F.floor((v - chord) / side), F.floor((v + chord) / side))))
+    for v, a in zip("xyz", _AXES):
+        c = F.col(f"{prefix}{v}")
+        out = out.withColumn(a, F.explode(F.sequence(F.floor((c - chord) / side), F.floor((c + chord) / side))))
     return out
 
 
+def within_chord(radius_km: float) -> Column:
+    """The pair test ``distance < radius_km`` on the two points' unit vectors.
+
+    The great-circle distance grows with the chord, so comparing the squared
+    chord with the radius's squared chord decides the same pairs as the
+    haversine filter, up to about 1e-11 km of rounding at the bound, using
+    six products instead of a dozen trigonometric calls; the haversine is
+    then computed only for the pairs kept.
+    """
+    if radius_km > EARTH_HALF_CIRCUMFERENCE_KM:
+        return F.lit(True)
+    c = chord_for_radius(radius_km)
+    d2 = sum(((F.col(f"_l{v}") - F.col(f"_r{v}")) ** 2 for v in "xyz"), F.lit(0.0))
+    return d2 < F.lit(c * c)
+
+
 def radius_join(
     left: DataFrame,
     right: DataFrame,
@@ -70,8 +95,9 @@ def radius_join(
     degrees. Rows with a NULL or NaN coordinate never match. ``left_cols`` and
     ``right_cols`` are the output columns, taken from each side. Put the
     smaller input on the left: it is the side that is copied to up to eight
-    cubes. ``strategy="cross"`` compares every pair instead, for testing.
+    cubes. ``strategy="cross"`` compares every pair instead, for comparison.
     """
+    chord, side = cube_side(radius_km)
     lsel = [F.col(c) if isinstance(c, str) else c for c in left_cols]
     rsel = [F.col(c) if isinstance(c, str) else c for c in right_cols]
     lp = left.where(is_usable(*left_point)).select(
@@ -80,15 +106,16 @@ def radius_join(
     rp = right.where(is_usable(*right_point)).select(
         *rsel, F.col(right_point[0]).alias("_rlat"), F.col(right_point[1]).alias("_rlon")
     )
+    lp = _with_vector(lp, "_llat", "_llon", "_l")
+    rp = _with_vector(rp, "_rlat", "_rlon", "_r")
     if strategy == "cross":
         pairs = lp.crossJoin(rp)
     elif strategy == "grid":
-        chord, side = cube_side(radius_km)
-        pairs = reach_cubes(lp, "_llat", "_llon", chord, side).join(
-            home_cube(rp, "_rlat", "_rlon", side), list(_AXES)
-        )
+        pairs = reach_cubes(lp, "_l", chord, side).join(home_cube(rp, "_r", side), list(_AXES))
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
+    helpers = set(_AXES) | {"_llat", "_llon", "_rlat", "_rlon", "_lx", "_ly", "_lz", "_rx", "_ry", "_rz"}
+    names = [n for n in pairs.columns if n not in helpers]
+    kept = pairs.where(within_chord(radius_km))
     d = haversine_km("_llat", "_llon", "_rlat", "_rlon")
-    names = [n for n in pairs.columns if n not in _AXES and n not in ("_llat", "_llon", "_rlat", "_rlon")]
-    return pairs.select(*names, d.alias(distance_col)).where(F.col(distance_col) < F.lit(float(radius_km)))
+    return kept.select(*names, d.alias(distance_col))
