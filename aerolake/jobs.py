@@ -568,7 +568,7 @@ def stream_processed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """airports_processed kept current from the airport topic read as a stream."""
     source, store = _setup(spark, source_dir)
     streams.stream_processed(spark, source, store, "airports")
-    return spark.read.parquet(streams.processed_stream_path(store, "airports")).drop(*streams.ORDER)
+    return streams.read_processed_stream(spark, store, "airports")
 
 
 def stream_airport_obstacles(spark: SparkSession, source_dir: str) -> DataFrame:

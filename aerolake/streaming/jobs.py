@@ -161,27 +161,51 @@ def batch_first_records(batch: DataFrame, entity: str) -> DataFrame:
     return first_per_key(recs.select(*ORDER, *cols), ["name"], ORDER)
 
 
+#: Hash buckets of a streamed PROCESSED table; a batch rewrites only the buckets it touches.
+MERGE_BUCKETS = 64
+
+
+def _bucket(col: str = "name") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(MERGE_BUCKETS)).cast("int")
+
+
 def merge_first(spark: SparkSession, path: str, batch_rows: DataFrame) -> DataFrame:
     """Merge rows into a stored table keeping the first row per name; returns the rows that won.
 
     A name not yet stored is inserted; a row with a smaller (partition,
-    offset, pos) replaces the stored one; any other row changes nothing.
+    offset, pos) replaces the stored one; any other row changes nothing. The
+    table is partitioned by a hash bucket of the name, and only the buckets
+    holding names of this batch are read and rewritten (dynamic partition
+    overwrite), so a batch costs in proportion to what it touches.
     """
+    rows = batch_rows.withColumn("_bucket", _bucket()).checkpoint()
+    touched = [r["_bucket"] for r in rows.select("_bucket").distinct().collect()]
     if _exists(spark, path):
-        stored = spark.read.parquet(path)
-        merged = first_per_key(stored.unionByName(batch_rows), ["name"], ORDER)
+        stored = spark.read.parquet(path).where(F.col("_bucket").isin(touched))
+        merged = first_per_key(stored.unionByName(rows), ["name"], ORDER)
     else:
-        merged = batch_rows
+        stored = None
+        merged = rows
     merged = merged.checkpoint()
-    winners = merged.join(batch_rows.select(*ORDER), list(ORDER), "left_semi")
-    if _exists(spark, path):
+    winners = merged.join(rows.select(*ORDER), list(ORDER), "left_semi")
+    if stored is not None:
         # Rows that were already stored are not changes (a replayed batch).
-        winners = winners.join(spark.read.parquet(path).select(*ORDER), list(ORDER), "left_anti")
-    winners = winners.checkpoint()
-    merged.write.mode("overwrite").parquet(path)
+        winners = winners.join(stored.select(*ORDER), list(ORDER), "left_anti")
+    winners = winners.drop("_bucket").checkpoint()
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        merged.write.mode("overwrite").partitionBy("_bucket").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return winners
 
 
+def read_processed_stream(spark: SparkSession, store: Store, entity: str) -> DataFrame:
+    """A streamed PROCESSED table without its bucket and order columns."""
+    return spark.read.parquet(processed_stream_path(store, entity)).drop("_bucket", *ORDER)
+
+
 def upsert_processed(store: Store, entity: str = "airports"):
     """A ``foreachBatch`` function merging a batch into the streaming PROCESSED table."""
 
@@ -228,8 +252,8 @@ def update_gold(store: Store, radius_km: float = 5.0):
         for entity in ("airports", "obstacles"):
             rows = batch_first_records(batch.where(F.col("topic") == ENTITIES[entity][0]), entity)
             changed[entity] = merge_first(spark, processed_stream_path(store, entity), rows)
-        airports = spark.read.parquet(processed_stream_path(store, "airports")) if _exists(spark, processed_stream_path(store, "airports")) else None
-        obstacles = spark.read.parquet(processed_stream_path(store, "obstacles")) if _exists(spark, processed_stream_path(store, "obstacles")) else None
+        airports = read_processed_stream(spark, store, "airports") if _exists(spark, processed_stream_path(store, "airports")) else None
+        obstacles = read_processed_stream(spark, store, "obstacles") if _exists(spark, processed_stream_path(store, "obstacles")) else None
         if airports is None or obstacles is None:
             return
         gold_path = gold_stream_path(store)

@@ -152,7 +152,7 @@ def test_streaming_processed_equals_batch(spark, log):
     store = Store(tempfile.mkdtemp(prefix="aerolake-store-"))
     streams.stream_processed(spark, log, store, "airports")
     streams.stream_processed(spark, log, store, "airports")
-    got = {r["name"]: (r["country"], r["latitude"]) for r in spark.read.parquet(streams.processed_stream_path(store, "airports")).collect()}
+    got = {r["name"]: (r["country"], r["latitude"]) for r in streams.read_processed_stream(spark, store, "airports").collect()}
     batch = layers.processed_table(layers.raw_table(read_topic(spark, log, "airports")), "airports")
     exp = {r["name"]: (r["country"], r["latitude"]) for r in batch.collect()}
     assert {k: str(v) for k, v in got.items()} == {k: str(v) for k, v in exp.items()}
@@ -172,3 +172,38 @@ def test_merge_latest_any_batch_order(spark, log):
 
     assert rows(one) == rows(two) == rows(again)
     assert {r["name"]: r["country"] for r in one.collect()}["APT-1"] == "C2"
+
+
+def _split_log(spark, sf, folder, table, parts):
+    """Copy a message log into ``parts`` files written newest offsets first."""
+    df = spark.read.parquet(f"{sf}/{table}.parquet")
+    path = os.path.join(folder, f"{table}.parquet")
+    bounds = df.agg(F.min("offset"), F.max("offset")).first()
+    lo, hi = bounds[0], bounds[1]
+    step = (hi - lo) // parts + 1
+    for i in reversed(range(parts)):
+        chunk = df.where((F.col("offset") >= lo + i * step) & (F.col("offset") < lo + (i + 1) * step))
+        chunk.coalesce(1).write.mode("append").parquet(path)
+
+
+def test_streaming_upsert_and_gold_over_many_batches(spark, data_dir):
+    from aerolake.plans.refresh import refresh
+
+    sf = f"{data_dir}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="aerolake-split-")
+    for table in ("airport_messages", "obstacle_messages"):
+        _split_log(spark, sf, folder, table, 4)
+    source = TopicSource("parquet", folder)
+    store = Store(tempfile.mkdtemp(prefix="aerolake-store-"))
+    streams.stream_processed(spark, source, store, "airports", max_files_per_trigger=1)
+    streams.stream_gold(spark, source, store, max_files_per_trigger=1)
+    batch_store = Store(tempfile.mkdtemp(prefix="aerolake-store-"))
+    refresh(spark, TopicSource("parquet", sf), batch_store, ("airports", "obstacles"), gold=["airport_obstacles"])
+    cols = ["name", "country", "latitude", "longitude"]
+
+    def rows(df, c):
+        return sorted(str(tuple(r)) for r in df.select(c).collect())
+
+    assert rows(streams.read_processed_stream(spark, store, "airports"), cols) == rows(batch_store.read("airports_processed"), cols)
+    gold_cols = ["airport_name", "obstacle_name", "country", "type"]
+    assert rows(spark.read.parquet(streams.gold_stream_path(store)), gold_cols) == rows(batch_store.read("airport_obstacles"), gold_cols)
