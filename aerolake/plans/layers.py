@@ -68,14 +68,16 @@ def parsed_raw_table(messages: DataFrame, entity: str, schema: Sequence[tuple[st
     """Older RAW layer: records of every message, first per name, as inferred columns.
 
     No content deduplication comes first, and no field is retyped: each field
-    keeps the type inferred over all records.
+    keeps the type inferred over all records, except that the entity's
+    checked columns (:data:`PARSED_RAW_COLUMNS`) always have their listed type.
     """
     decoded = decoded_messages(messages).select("json", "partition", "offset")
     if schema is None:
         schema = infer_schema(decoded, "json")
     inferred = dict(schema)
-    for name, ddl in PARSED_RAW_COLUMNS[entity]:
-        inferred.setdefault(name, ddl)
+    # The checked columns keep their documented types whatever a given input
+    # holds; a number in a string column keeps the JSON reader's spelling.
+    inferred.update(dict(PARSED_RAW_COLUMNS[entity]))
     listed = [n for n, _ in PARSED_RAW_COLUMNS[entity]]
     records = explode_records(decoded, "json", keep=("partition", "offset"))
     cols = as_inferred_columns(records, sorted(inferred.items()), keep=ORDER, first=listed)
