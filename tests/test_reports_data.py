@@ -242,3 +242,46 @@ def test_sketches_within_bounds(spark, source, store, sf):
         for p, col in ((0.5, "q50"), (0.9, "q90"), (0.99, "q99")):
             ranks = [i + 1 for i, v in enumerate(vals) if v == r[col]]
             assert any(abs(rank - p * n) <= max(0.01 * n, 1) for rank in ranks)
+
+
+def _segment_km(lat, lon, a, b):
+    """Least distance from a point to a lon/lat segment, sampled every 0.002 degrees."""
+    span = max(abs(b[0] - a[0]), abs(b[1] - a[1]))
+    t = np.linspace(0.0, 1.0, max(50, int(span / 0.002) + 2))
+    lons = a[0] + t * (b[0] - a[0])
+    lats = a[1] + t * (b[1] - a[1])
+    return float(np.min(brute.haversine(lat, lon, lats, lons)))
+
+
+def test_outline_distance_within_tolerance(spark, store):
+    airports, airspaces = store.read("airports_processed"), store.read("airspaces_processed")
+    polys = [(r["name"], _polygons(r["geometry"])) for r in airspaces.collect() if r["geometry"] is not None]
+    polys = [(n, p) for n, p in polys if p]
+    got = {(r["airport_name"], r["airspace_name"]): r["distance_km"] for r in spatial.airport_airspace_outline_distance(airports, airspaces).collect()}
+    must, may = set(), set()
+    exact = {}
+    for name, lat, lon in _points(airports):
+        for aname, p in polys:
+            try:
+                if _inside(lon, lat, p):
+                    d = 0.0
+                else:
+                    # Every edge point lies within the rings' latitude range, so a
+                    # latitude gap over 1 degree (111 km) puts the pair out of reach.
+                    lats = [v[1] for poly in p for ring in poly for v in ring]
+                    if lat < min(lats) - 1 or lat > max(lats) + 1:
+                        continue
+                    d = min(
+                        _segment_km(lat, lon, ring[i][:2], ring[(i + 1) % len(ring)][:2])
+                        for poly in p for ring in poly for i in range(len(ring))
+                    )
+            except (TypeError, IndexError, ValueError):
+                continue
+            exact[(name, aname)] = d
+            if d < 29.9:
+                must.add((name, aname))
+            if d < 30.1:
+                may.add((name, aname))
+    assert must <= set(got) <= may
+    for key, d in got.items():
+        assert abs(d - exact[key]) <= 0.1
