@@ -396,9 +396,10 @@ def poll_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def entity_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type-2 history of airports, written to the ``airports_history`` table."""
+    """Type-2 history of airports, merged into the ``airports_history`` table."""
     _, store = _setup(spark, source_dir)
-    return store.write_and_read(history.entity_history(_topics(spark, source_dir, ("airports",))), "airports_history")
+    msgs = _topics(spark, source_dir, ("airports",))
+    return history.merge_history(spark, store.path("airports_observations"), store.path("airports_history"), msgs)
 
 
 def processed_merge_latest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -117,10 +117,15 @@ def poll_change_feed(messages: DataFrame, window: str = "6 minutes") -> DataFram
     return events.groupBy("window_start", "name", "change").agg(F.count(F.lit(1)).alias("n_events"))
 
 
-def entity_history(messages: DataFrame) -> DataFrame:
-    """Type-2 history of airports: one row per period of an unchanged record per ``_id``."""
-    occ = record_occurrences(messages).where(F.col("_id").isNotNull())
-    seq = previous_value(occ, ["_id"], _hour(), _order(), "canon", "prev")
+def history_periods(occurrences: DataFrame) -> DataFrame:
+    """Type-2 periods from record occurrences (``_id``, time-order columns, ``canon``).
+
+    A period starts at an id's first record and whenever a record differs
+    from the one before it; ``valid_to`` is the next period's start and the
+    last period is current. The typed columns come from the period's first
+    record, as airports are typed in PROCESSED.
+    """
+    seq = previous_value(occurrences, ["_id"], _hour(), _order(), "canon", "prev")
     starts = seq.where(~F.col("has_prev") | (F.col("prev") != F.col("canon")))
     # Periods per id are few (one per change), so one window per id is cheap.
     w = Window.partitionBy("_id").orderBy(_order())
@@ -144,6 +149,58 @@ def entity_history(messages: DataFrame) -> DataFrame:
     )
 
 
+def entity_history(messages: DataFrame) -> DataFrame:
+    """Type-2 history of airports: one row per period of an unchanged record per ``_id``."""
+    occ = record_occurrences(messages).where(F.col("_id").isNotNull())
+    return history_periods(occ)
+
+
+#: Hash buckets of the stored history; a merge rewrites only the buckets it touches.
+HISTORY_BUCKETS = 64
+OCCURRENCE_KEY = ("_id", "partition", "offset", "pos")
+
+
+def merge_history(spark, observations_path: str, history_path: str, messages: DataFrame) -> DataFrame:
+    """Merge the records of new messages into a stored type-2 history.
+
+    Record occurrences are kept in an observation table beside the history,
+    both partitioned by a hash bucket of ``_id``. A merge adds the new
+    occurrences (a replayed message adds nothing), then recomputes the
+    periods of the touched buckets only: new periods are inserted and the
+    open period of a changed id is closed. Late records that fall between
+    earlier ones split periods exactly as a full rebuild would. Returns the
+    whole history as stored.
+    """
+    from aerolake.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    bucket = F.pmod(F.xxhash64("_id"), F.lit(HISTORY_BUCKETS)).cast("int")
+    new = (
+        record_occurrences(messages)
+        .where(F.col("_id").isNotNull())
+        .select("_id", *TIME_ORDER, "canon")
+        .withColumn("_bucket", bucket)
+        .checkpoint()
+    )
+    touched = [r["_bucket"] for r in new.select("_bucket").distinct().collect()]
+    try:
+        stored = spark.read.parquet(observations_path).where(F.col("_bucket").isin(touched))
+        stored.limit(0).collect()
+    except Exception:
+        stored = None
+    both = new if stored is None else stored.unionByName(new)
+    observations = both.dropDuplicates(list(OCCURRENCE_KEY)).checkpoint()
+    periods = history_periods(observations.drop("_bucket")).withColumn("_bucket", bucket).checkpoint()
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        observations.write.mode("overwrite").partitionBy("_bucket").parquet(observations_path)
+        periods.write.mode("overwrite").partitionBy("_bucket").parquet(history_path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return spark.read.parquet(history_path).drop("_bucket")
+
+
 def latest_records(messages: DataFrame) -> DataFrame:
     """Airport records of every message, typed like PROCESSED, with their time-order key."""
     msgs = messages.select("timestamp", "partition", "offset", decode_payload("value").alias("json"))

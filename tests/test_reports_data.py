@@ -285,3 +285,25 @@ def test_outline_distance_within_tolerance(spark, store):
     assert must <= set(got) <= may
     for key, d in got.items():
         assert abs(d - exact[key]) <= 0.1
+
+
+def test_history_merge_in_batches_equals_rebuild(spark, source):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    msgs = read_topic(spark, source, "airports")
+    folder = tempfile.mkdtemp(prefix="aerolake-history-")
+    obs, hist = f"{folder}/obs", f"{folder}/hist"
+    # later offsets first, then the rest, then a replay of the first batch
+    late = msgs.where(F.col("offset") >= 60)
+    history.merge_history(spark, obs, hist, late)
+    history.merge_history(spark, obs, hist, msgs.where(F.col("offset") < 60))
+    merged = history.merge_history(spark, obs, hist, late)
+    rebuilt = history.entity_history(msgs)
+
+    def rows(df):
+        return sorted(str(tuple(r)) for r in df.select("_id", "valid_from", "valid_to", "is_current", "name").collect())
+
+    assert rows(merged) == rows(rebuilt)
+    assert merged.where("is_current").groupBy("_id").count().where("count > 1").count() == 0
