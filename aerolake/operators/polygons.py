@@ -20,22 +20,36 @@ from aerolake.functions.geo import (
     is_usable,
     point_in_polygons,
     polygons,
-    positions,
 )
+from aerolake.session import checkpoint_dir
 
 #: Degrees of latitude per km on the sphere.
 DEG_PER_KM = 180.0 / (3.141592653589793 * EARTH_RADIUS_KM)
 
 
-def polygon_table(areas: DataFrame, key: str, geometry: str = "geometry", keep: Sequence[str] = ()) -> DataFrame:
-    """Areas with their rings (``polys``) and bounding box; non-polygons dropped."""
-    pos = positions(geometry)
-    lon = F.transform(pos, lambda p: F.get(p, 0))
-    lat = F.transform(pos, lambda p: F.get(p, 1))
-    first = areas.select(F.col(key).alias("_key"), *keep, polygons(geometry).alias("polys"), lon.alias("_lons"), lat.alias("_lats"))
-    kept = [c for c in first.columns if c not in ("_key", "polys", "_lons", "_lats")]
+def polygon_table(areas: DataFrame, key: str, geometry: str = "geometry", keep: Sequence = ()) -> DataFrame:
+    """Areas with their rings (``polys``) and bounding box; non-polygons dropped.
+
+    The geometry text is parsed once; the box comes from the parsed rings.
+    The result is checkpointed, since both the cell list and the final test
+    read it.
+    """
+    checkpoint_dir(areas.sparkSession)
+    first = areas.select(F.col(key).alias("_key"), *keep, polygons(geometry).alias("polys"))
+    kept = [c for c in first.columns if c not in ("_key", "polys")]
+    pos = F.filter(
+        F.flatten(F.flatten(F.col("polys"))),
+        lambda p: (F.size(p) >= 2) & F.get(p, 0).isNotNull() & F.get(p, 1).isNotNull(),
+    )
+    with_pos = first.where(F.col("polys").isNotNull()).select(
+        "_key",
+        *kept,
+        "polys",
+        F.transform(pos, lambda p: F.get(p, 0)).alias("_lons"),
+        F.transform(pos, lambda p: F.get(p, 1)).alias("_lats"),
+    )
     return (
-        first.where(F.col("polys").isNotNull() & (F.size("_lons") > 0))
+        with_pos.where(F.size("_lons") > 0)
         .select(
             "_key",
             *kept,
@@ -45,6 +59,7 @@ def polygon_table(areas: DataFrame, key: str, geometry: str = "geometry", keep:
             F.array_min("_lats").alias("min_lat"),
             F.array_max("_lats").alias("max_lat"),
         )
+        .checkpoint()
     )
 
 
