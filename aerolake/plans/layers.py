@@ -127,9 +127,11 @@ def airport_obstacles(airports: DataFrame, obstacles: DataFrame, radius_km: floa
 def airspace_points(airspaces: DataFrame) -> DataFrame:
     """Airspaces with ``vertex_lat``/``vertex_lon``, the first vertex of their geometry."""
     fv = first_vertex("geometry")
-    return airspaces.withColumn("_fv", fv).select(
-        "*", F.col("_fv.lat").alias("vertex_lat"), F.col("_fv.lon").alias("vertex_lon")
-    ).drop("_fv")
+    # Emitting the vertex from a generator parses each geometry once: filters
+    # on the vertex (usable point, join keys) cannot be pushed below it, so
+    # the optimizer does not copy the parse into every predicate.
+    vertex = F.struct(fv["lat"].alias("vertex_lat"), fv["lon"].alias("vertex_lon"))
+    return airspaces.select("*", F.inline(F.array(vertex)))
 
 
 def airport_airspaces(airports: DataFrame, airspaces: DataFrame, radius_km: float = 30.0, strategy: str = "grid") -> DataFrame:
