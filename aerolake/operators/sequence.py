@@ -2,11 +2,12 @@
 
 A plain ``lag`` or running ``max`` over ``Window.partitionBy(key)`` sorts
 each key's rows in a single task; a key holding a third of the data would
-then hold up the whole job. Here each key's rows are first split by a bucket
-(a time or offset range). The scan runs inside each (key, bucket); a small
-per-bucket summary (last value, bucket maximum) is scanned across buckets and
-joined back to carry state over bucket boundaries. Results equal a single
-scan over the key.
+then hold up the whole job. :func:`previous_value` range-partitions rows on
+(key, order) so a hot key spreads over many tasks and carries the last row
+of each partition over to the next. :func:`max_before` splits each key by a
+bucket of bounded size (such as an offset range), scans inside each (key,
+bucket), and carries a per-bucket maximum across buckets. Results equal a
+single scan over the key.
 """
 
 from __future__ import annotations
@@ -17,27 +18,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def previous_value(df: DataFrame, keys: Sequence[str], bucket: Column, order: Column, value: str, out: str = "previous") -> DataFrame:
-    """Add ``out``: ``value`` of the previous row of the same key by ``order``.
+def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str = "previous", partitions: int | None = None, descending: bool = False) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row of the same key by ``order``, and ``has_<out>``.
 
-    ``bucket`` must not decrease as ``order`` grows (e.g. the hour of a
-    timestamp that leads ``order``). NULL for a key's first row.
+    With ``descending=True`` the order is reversed, giving the next row's value.
+
+    Exact copies (equal keys and order columns) are kept once. Rows are then
+    range-partitioned on (keys, order), which splits even one huge key evenly
+    across tasks; ``lag`` runs inside each range partition, and the first row
+    of a partition takes the last row of the partition before it from a
+    summary of one row per partition.
     """
-    d = df.withColumn("_b", bucket).withColumn("_o", order)
-    w_in = Window.partitionBy(*keys, "_b").orderBy("_o")
-    d = d.withColumn("_prev_in", F.lag(F.struct(F.col(value).alias("v")), 1).over(w_in)).withColumn(
-        "_first_in", F.row_number().over(w_in) == 1
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [*keys, *order]
+    sort_exprs = [F.col(k) for k in keys] + [F.col(c).desc() if descending else F.col(c) for c in order]
+    d = df.dropDuplicates(sort_cols)
+    d = d.repartitionByRange(n, *sort_exprs).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid").orderBy(*sort_exprs)
+    tagged = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)], F.col(value).alias("v"))
+    d = d.withColumn("_prev_in", F.lag(tagged, 1).over(w)).withColumn("_first_in", F.row_number().over(w) == 1)
+    if descending:
+        # The last row of a partition has its greatest key and, within that
+        # key, the least order value.
+        per_key = d.groupBy("_pid", *keys).agg(F.min_by(tagged, F.struct(*order)).alias("_last_k"))
+        last = per_key.groupBy("_pid").agg(F.max_by("_last_k", F.struct(*keys)).alias("_last"))
+    else:
+        last = d.groupBy("_pid").agg(F.max_by(tagged, F.struct(*sort_cols)).alias("_last"))
+    # One row per partition: a single ordered window over them is small.
+    carry = last.select(
+        F.col("_pid").alias("_cpid"), F.lag("_last", 1).over(Window.orderBy("_pid")).alias("_carry")
     )
-    last = d.groupBy(*keys, "_b").agg(F.max_by(F.col(value), F.col("_o")).alias("_last"))
-    w_b = Window.partitionBy(*keys).orderBy("_b")
-    carry = last.select(*keys, "_b", F.lag(F.struct(F.col("_last").alias("v")), 1).over(w_b).alias("_carry"))
-    carry = carry.withColumnsRenamed({**{k: f"_ck_{k}" for k in keys}, "_b": "_cb"})
-    on = [F.col(k).eqNullSafe(F.col(f"_ck_{k}")) for k in keys] + [F.col("_b") == F.col("_cb")]
-    j = d.join(carry, on, "left")
-    prev = F.when(F.col("_first_in"), F.col("_carry.v")).otherwise(F.col("_prev_in.v"))
-    has_prev = F.when(F.col("_first_in"), F.col("_carry").isNotNull()).otherwise(F.lit(True))
-    return j.withColumn(out, prev).withColumn(f"has_{out}", has_prev).drop(
-        "_b", "_o", "_prev_in", "_first_in", "_carry", "_cb", *[f"_ck_{k}" for k in keys]
+    j = d.join(F.broadcast(carry), F.col("_pid") == F.col("_cpid"), "left")
+    cand = F.when(F.col("_first_in"), F.col("_carry")).otherwise(F.col("_prev_in"))
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & cand[f"k{i}"].eqNullSafe(F.col(k))
+    has = cand.isNotNull() & same
+    return j.withColumn(out, F.when(has, cand["v"])).withColumn(f"has_{out}", has).drop(
+        "_pid", "_prev_in", "_first_in", "_cpid", "_carry"
     )
 
 

@@ -3,8 +3,8 @@
 Records are compared as JSON values through their canonical text (sorted
 keys, normalised numbers). Time order is (timestamp, partition, offset,
 array position). Per-key ordered scans go through
-:mod:`aerolake.operators.sequence`, which splits each key by hour so that a
-name or id carrying a large share of the records is not a single task.
+:mod:`aerolake.operators.sequence`, which range-partitions on (key, time) so
+that a name or id carrying a large share of the records is not a single task.
 """
 
 from __future__ import annotations
@@ -98,18 +98,10 @@ def entity_versions(messages: DataFrame) -> DataFrame:
     )
 
 
-def _hour(ts: str = "timestamp") -> Column:
-    return F.date_trunc("hour", F.col(ts))
-
-
-def _order() -> Column:
-    return F.struct(*[F.col(c) for c in TIME_ORDER])
-
-
 def poll_change_feed(messages: DataFrame, window: str = "6 minutes") -> DataFrame:
     """Per window and name: records that are new, or that changed from the name's previous one."""
     occ = record_occurrences(messages).where(F.col("name").isNotNull())
-    seq = previous_value(occ, ["name"], _hour(), _order(), "canon", "prev")
+    seq = previous_value(occ, ["name"], list(TIME_ORDER), "canon", "prev")
     change = F.when(~F.col("has_prev"), "new").when(F.col("prev") != F.col("canon"), "changed")
     events = seq.select(F.window("timestamp", window).start.alias("window_start"), "name", change.alias("change")).where(
         F.col("change").isNotNull()
@@ -125,13 +117,10 @@ def history_periods(occurrences: DataFrame) -> DataFrame:
     last period is current. The typed columns come from the period's first
     record, as airports are typed in PROCESSED.
     """
-    seq = previous_value(occurrences, ["_id"], _hour(), _order(), "canon", "prev")
-    starts = seq.where(~F.col("has_prev") | (F.col("prev") != F.col("canon")))
-    # Periods per id are few (one per change), so one window per id is cheap.
-    w = Window.partitionBy("_id").orderBy(_order())
-    periods = starts.withColumn("valid_to", F.lead("timestamp").over(w)).withColumn(
-        "is_current", F.lead("timestamp").over(w).isNull()
-    )
+    seq = previous_value(occurrences, ["_id"], list(TIME_ORDER), "canon", "prev")
+    starts = seq.where(~F.col("has_prev") | (F.col("prev") != F.col("canon"))).drop("prev", "has_prev")
+    nxt = previous_value(starts, ["_id"], list(TIME_ORDER), "timestamp", "valid_to", descending=True)
+    periods = nxt.withColumn("is_current", ~F.col("has_valid_to"))
     rec = F.from_json(F.col("canon"), "map<string,string>")
     typed_cols = {
         "name": field(rec, "name"),

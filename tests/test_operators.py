@@ -80,13 +80,15 @@ def test_top_k_per_group_equals_single_window(spark):
     assert got == sorted(exp)
 
 
-def test_previous_value_across_buckets(spark):
-    rows = [("k", t, f"v{t % 3}") for t in range(50)] + [("j", t, "same") for t in range(0, 50, 7)]
+def test_previous_value_across_partitions(spark):
+    # One hot key with most rows, plus repeated copies of some rows.
+    rows = [("k", t, f"v{t % 3}") for t in range(500)] + [("j", t, "same") for t in range(0, 50, 7)] + [("k", 10, "v1")] * 5
     df = spark.createDataFrame(rows, "key string, t int, v string")
-    out = previous_value(df, ["key"], F.floor(F.col("t") / 10), F.col("t"), "v", "prev").collect()
+    out = previous_value(df, ["key"], ["t"], "v", "prev", partitions=7).collect()
+    assert len(out) == len(set(rows))
     got = {(r["key"], r["t"]): (r["prev"], r["has_prev"]) for r in out}
     for key in ("k", "j"):
-        seq = sorted((t, v) for k, t, v in rows if k == key)
+        seq = sorted({(t, v) for k, t, v in rows if k == key})
         for i, (t, _) in enumerate(seq):
             assert got[(key, t)] == ((seq[i - 1][1], True) if i else (None, False))
 
@@ -112,3 +114,14 @@ def test_connected_components_long_chain(spark):
     assert {got[f"c{i:03d}"] for i in range(60)} == {"c000"}
     assert {got["t1"], got["t2"], got["t3"]} == {"t1"}
     assert got["z"] == "z"
+
+
+def test_next_value_with_descending_order(spark):
+    rows = [("k", t, t * 10) for t in range(300)] + [("j", t, t) for t in range(0, 30, 4)]
+    df = spark.createDataFrame(rows, "key string, t int, v int")
+    out = previous_value(df, ["key"], ["t"], "v", "nxt", partitions=5, descending=True).collect()
+    got = {(r["key"], r["t"]): (r["nxt"], r["has_nxt"]) for r in out}
+    for key in ("k", "j"):
+        seq = sorted((t, v) for k, t, v in rows if k == key)
+        for i, (t, _) in enumerate(seq):
+            assert got[(key, t)] == ((seq[i + 1][1], True) if i + 1 < len(seq) else (None, False))
