@@ -76,3 +76,26 @@ def max_before(df: DataFrame, keys: Sequence[str], bucket: Column, order: Column
     j = d.join(carry, on, "left")
     high = F.greatest(F.col("_max_in"), F.col("_carry"))
     return j.withColumn(out, high).drop("_b", "_o", "_max_in", "_carry", "_cb", *[f"_ck_{k}" for k in keys])
+
+
+def number_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "n", partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the 1-based position of each row within its key by ``order``.
+
+    Equal to ``row_number()`` over ``Window.partitionBy(keys).orderBy(order)``
+    when ``order`` is unique within a key, but rows are range-partitioned on
+    (keys, order) so a huge key is numbered by many tasks: each task numbers
+    its rows, then adds the count of the same key's rows in earlier partitions.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [*keys, *order]
+    d = df.repartitionByRange(n, *sort_cols).withColumn("_pid", F.spark_partition_id())
+    d = d.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order)))
+    counts = d.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    before = F.sum("_c").over(Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(*[F.col(k).alias(f"_ok_{k}") for k in keys], F.col("_pid").alias("_opid"), F.coalesce(before, F.lit(0)).alias("_before"))
+    on = [F.col(k).eqNullSafe(F.col(f"_ok_{k}")) for k in keys] + [F.col("_pid") == F.col("_opid")]
+    j = d.join(offsets, on, "left")
+    return j.withColumn(out, (F.col("_local") + F.col("_before")).cast("int")).drop(
+        "_pid", "_local", "_opid", "_before", *[f"_ok_{k}" for k in keys]
+    )

@@ -9,7 +9,7 @@ that a name or id carrying a large share of the records is not a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.records import (
@@ -22,7 +22,7 @@ from aerolake.functions.records import (
 )
 from aerolake.operators.dedup import last_per_key
 from aerolake.operators.records import AIRPORT_TYPING, explode_records, type_records
-from aerolake.operators.sequence import previous_value
+from aerolake.operators.sequence import number_in_key, previous_value
 from aerolake.plans.feeds import distinct_bodies
 
 TIME_ORDER = ("timestamp", "partition", "offset", "pos")
@@ -86,11 +86,11 @@ def entity_versions(messages: DataFrame) -> DataFrame:
         F.sum("n_messages").alias("n_records"),
         F.first("name").alias("name"),
     )
-    w = Window.partitionBy("topic", "_id").orderBy("_first")
-    return versions.select(
+    numbered = number_in_key(versions, ["topic", "_id"], ["_first"], "version")
+    return numbered.select(
         "topic",
         "_id",
-        F.row_number().over(w).alias("version"),
+        "version",
         "name",
         F.col("_first.timestamp").alias("first_seen"),
         "last_seen",

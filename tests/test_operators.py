@@ -10,7 +10,7 @@ from aerolake.operators.components import connected_components
 from aerolake.operators.dedup import dedup_content, first_per_key
 from aerolake.operators.radius_join import radius_join
 from aerolake.operators.ranking import top_k_per_group
-from aerolake.operators.sequence import max_before, previous_value
+from aerolake.operators.sequence import max_before, number_in_key, previous_value
 from tests import brute
 
 
@@ -125,3 +125,12 @@ def test_next_value_with_descending_order(spark):
         seq = sorted((t, v) for k, t, v in rows if k == key)
         for i, (t, _) in enumerate(seq):
             assert got[(key, t)] == ((seq[i + 1][1], True) if i + 1 < len(seq) else (None, False))
+
+
+def test_number_in_key_splits_a_hot_key(spark):
+    rows = [("hot", i) for i in range(1000)] + [(f"k{i % 9}", i) for i in range(90)] + [(None, 5), (None, 3)]
+    df = spark.createDataFrame(rows, "key string, o int")
+    got = {(r["key"], r["o"]): r["n"] for r in number_in_key(df, ["key"], ["o"], partitions=6).collect()}
+    for key in {k for k, _ in rows}:
+        for i, o in enumerate(sorted(o for k, o in rows if k == key)):
+            assert got[(key, o)] == i + 1
