@@ -20,7 +20,11 @@ def dedup_content(messages: DataFrame, value: str = "value", order: Sequence[str
     differently spaced texts stay distinct and NULL values form one row.
     """
     first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
-    return messages.groupBy(value).agg(first).select(value, *[F.col(f"_first.{c}").alias(c) for c in order])
+    # The aggregate is sort-based (its buffer is a struct). Grouping on a 64-bit
+    # hash ahead of the value gives the sort a decisive prefix, where message
+    # bodies often share their first bytes; the value itself keeps equality exact.
+    grouped = messages.groupBy(F.xxhash64(value).alias("_h"), value).agg(first)
+    return grouped.select(value, *[F.col(f"_first.{c}").alias(c) for c in order])
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], drop_order: bool = False) -> DataFrame:
