@@ -42,8 +42,9 @@ def obstacle_clusters(obstacles: DataFrame, link_km: float = 0.5, min_size: int
 def obstacle_hubs(obstacles: DataFrame, k: int = 16, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """Assign each obstacle with a usable point to one of ``k`` spatial hubs.
 
-    k-means runs on unit vectors, where Euclidean distance is the chord of the
-    great-circle arc; hub centres are projected back to the sphere. Columns:
+    k-means runs on unit vectors with cosine distance (spherical k-means), so
+    each obstacle's hub is the one whose centre is nearest along the great
+    circle; hub centres are projected back to latitude and longitude. Columns:
     ``obstacle_name, hub, hub_lat, hub_lon, distance_km`` (to the hub centre).
     """
     pts = obstacles.where(is_usable("latitude", "longitude")).select(
@@ -52,7 +53,9 @@ def obstacle_hubs(obstacles: DataFrame, k: int = 16, seed: int = 7, max_iter: in
     x, y, z = unit_vector(F.col("latitude"), F.col("longitude"))
     vec = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features")
     data = vec.transform(pts.withColumn("x", x).withColumn("y", y).withColumn("z", z))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="hub").fit(data)
+    model = KMeans(
+        k=k, seed=seed, maxIter=max_iter, distanceMeasure="cosine", featuresCol="features", predictionCol="hub"
+    ).fit(data)
     centres = [(i, *map(float, c)) for i, c in enumerate(model.clusterCenters())]
     cdf = obstacles.sparkSession.createDataFrame(centres, "hub int, cx double, cy double, cz double")
     norm = F.sqrt(F.col("cx") ** 2 + F.col("cy") ** 2 + F.col("cz") ** 2)
