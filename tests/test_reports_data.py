@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aerolake.plans import feeds, history, spatial
 from aerolake.plans.refresh import refresh
@@ -307,3 +308,92 @@ def test_history_merge_in_batches_equals_rebuild(spark, source):
 
     assert rows(merged) == rows(rebuilt)
     assert merged.where("is_current").groupBy("_id").count().where("count > 1").count() == 0
+
+
+def _kind(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "bool"
+    if isinstance(v, int):
+        return "int"
+    if isinstance(v, (float, Decimal)):
+        return "num"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, dict):
+        return "object"
+    return "array"
+
+
+def _merged(kinds):
+    k = set(kinds) - {"null"}
+    if not k:
+        return "string"
+    if k <= {"int"}:
+        return "bigint"
+    if k <= {"int", "num"}:
+        return "double"
+    if len(k) == 1:
+        return {"bool": "boolean", "object": "struct", "array": "array"}.get(next(iter(k)), "string")
+    return "string"
+
+
+def _raw_records(sf, table):
+    out = []
+    for body in brute.raw_rows(brute.messages(sf, table)):
+        if body is None:
+            continue
+        try:
+            text = body.decode("utf-8")
+        except UnicodeDecodeError:
+            continue
+        try:
+            json.loads(text, parse_float=Decimal)
+        except Exception:
+            continue
+        for _, rec in brute.records_of(text):
+            out.append((body, json.loads(json.dumps(rec), parse_float=Decimal)))
+    return out
+
+
+def test_infer_schema_unknown_fields_and_name_conflicts(spark, source, sf):
+    from aerolake.plans.refresh import write_raw
+    from aerolake.sources.store import Store as _Store
+
+    store = _Store.from_conf(spark)
+    raw = write_raw(spark, source, store, "airports").withColumn("topic", F.lit("feed.airports"))
+    recs = _raw_records(sf, "airport_messages")
+    kinds, counts = {}, {}
+    for _, rec in recs:
+        for k, v in rec.items():
+            kinds.setdefault(k, []).append(_kind(v))
+    exp = {k: (_merged(v), sum(x != "null" for x in v), sum(x == "null" for x in v)) for k, v in kinds.items()}
+    got = {r["field"]: (r["json_type"], r["n_records"], r["n_null"]) for r in feeds.infer_feed_schema(raw).collect()}
+    assert got == exp
+
+    used = set(feeds.USED_FIELDS["airports"])
+    exp_unknown = {}
+    for body, rec in recs:
+        for k in rec:
+            if k not in used:
+                n, bodies = exp_unknown.get(k, (0, set()))
+                bodies.add(body)
+                exp_unknown[k] = (n + 1, bodies)
+    got_unknown = {r["field"]: (r["n_records"], r["n_bodies"]) for r in feeds.unknown_fields_report(raw, {"feed.airports": "airports"}).collect()}
+    assert got_unknown == {k: (n, len(b)) for k, (n, b) in exp_unknown.items()}
+
+    msgs = read_topic(spark, source, "airports")
+    groups = {}
+    for _, rec in _records_in_time_order(sf, "airport_messages"):
+        name = rec.get("name")
+        name = name if name is None or isinstance(name, str) else json.dumps(name)
+        g = groups.setdefault(name, {"ids": set(), "n": 0, "countries": set()})
+        g["n"] += 1
+        if rec.get("_id") is not None:
+            g["ids"].add(str(rec["_id"]))
+        if rec.get("country") is not None:
+            g["countries"].add(rec["country"])
+    exp_conf = {n: (len(g["ids"]), g["n"], len(g["countries"])) for n, g in groups.items() if len(g["ids"]) >= 2}
+    got_conf = {r["name"]: (r["n_ids"], r["n_records"], r["n_countries"]) for r in feeds.name_conflicts(msgs).collect()}
+    assert got_conf == exp_conf
