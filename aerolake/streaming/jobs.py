@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from aerolake.functions.records import decode_payload
 from aerolake.operators.dedup import first_per_key
 from aerolake.operators.radius_join import radius_join
-from aerolake.operators.records import AIRPORT_TYPING, OBSTACLE_TYPING, explode_records, type_records
+from aerolake.operators.records import AIRPORT_TYPING, AIRSPACE_TYPING, OBSTACLE_TYPING, explode_records, type_records
+from aerolake.plans.layers import airspace_points
 from aerolake.session import checkpoint_dir
 from aerolake.sources.store import Store
 from aerolake.sources.topics import ENTITIES, TopicSource, stream_topic
@@ -146,11 +147,20 @@ def window_counts(spark: SparkSession, store: Store) -> DataFrame:
 ORDER = ("partition", "offset", "pos")
 AIRPORT_COLUMNS = ("name", "_id", "country", "type", "latitude", "longitude", "elevation_parsed")
 OBSTACLE_COLUMNS = ("name", "_id", "country", "type", "latitude", "longitude", "lighted", "elevation_parsed", "height_parsed")
-TYPING = {"airports": (AIRPORT_TYPING, AIRPORT_COLUMNS), "obstacles": (OBSTACLE_TYPING, OBSTACLE_COLUMNS)}
+AIRSPACE_COLUMNS = (
+    "name", "_id", "type", "icaoClass", "country", "lowerLimit_value", "lowerLimit_unit",
+    "upperLimit_value", "upperLimit_unit", "geometry",
+)
+TYPING = {
+    "airports": (AIRPORT_TYPING, AIRPORT_COLUMNS),
+    "obstacles": (OBSTACLE_TYPING, OBSTACLE_COLUMNS),
+    "airspaces": (AIRSPACE_TYPING, AIRSPACE_COLUMNS),
+}
 
 
-def processed_stream_path(store: Store, entity: str) -> str:
-    return store.path(f"stream/{entity}_processed")
+def processed_stream_path(store: Store, entity: str, scope: str = "upsert") -> str:
+    """Folder of a streamed PROCESSED table; each stream (``scope``) keeps its own."""
+    return store.path(f"stream/processed-{scope}/{entity}")
 
 
 def batch_first_records(batch: DataFrame, entity: str) -> DataFrame:
@@ -201,9 +211,9 @@ def merge_first(spark: SparkSession, path: str, batch_rows: DataFrame) -> DataFr
     return winners
 
 
-def read_processed_stream(spark: SparkSession, store: Store, entity: str) -> DataFrame:
+def read_processed_stream(spark: SparkSession, store: Store, entity: str, scope: str = "upsert") -> DataFrame:
     """A streamed PROCESSED table without its bucket and order columns."""
-    return spark.read.parquet(processed_stream_path(store, entity)).drop("_bucket", *ORDER)
+    return spark.read.parquet(processed_stream_path(store, entity, scope)).drop("_bucket", *ORDER)
 
 
 def upsert_processed(store: Store, entity: str = "airports"):
@@ -227,59 +237,76 @@ def stream_processed(spark: SparkSession, source: TopicSource, store: Store, ent
     query.awaitTermination()
 
 
-def gold_stream_path(store: Store) -> str:
-    return store.path("stream/airport_obstacles")
+def gold_stream_path(store: Store, name: str = "airport_obstacles") -> str:
+    return store.path(f"stream/gold/{name}")
 
 
-def _pairs(airports: DataFrame, obstacles: DataFrame, radius_km: float) -> DataFrame:
+def _obstacle_pairs(airports: DataFrame, obstacles: DataFrame) -> DataFrame:
     return radius_join(
-        airports, obstacles, ("latitude", "longitude"), ("latitude", "longitude"), radius_km,
+        airports, obstacles, ("latitude", "longitude"), ("latitude", "longitude"), 5.0,
         [F.col("name").alias("airport_name"), "country"], [F.col("name").alias("obstacle_name"), "type"],
     )
 
 
-def update_gold(store: Store, radius_km: float = 5.0):
-    """A ``foreachBatch`` function for the union of airport and obstacle messages.
+def _airspace_pairs(airports: DataFrame, airspaces: DataFrame) -> DataFrame:
+    return radius_join(
+        airports, airspace_points(airspaces), ("latitude", "longitude"), ("vertex_lat", "vertex_lon"), 30.0,
+        [F.col("name").alias("airport_name"), "country"], [F.col("name").alias("airspace_name"), "type"],
+    )
+
+
+#: GOLD tables kept by streams: the other entity, its name column and the pair function.
+GOLD_STREAMS = {
+    "airport_obstacles": ("obstacles", "obstacle_name", _obstacle_pairs),
+    "airport_airspaces": ("airspaces", "airspace_name", _airspace_pairs),
+}
+
+
+def update_gold(store: Store, name: str = "airport_obstacles"):
+    """A ``foreachBatch`` function for the union of airport and ``other`` messages.
 
     Each entity's PROCESSED table is merged first; then the pairs of every
     changed row are dropped from the GOLD table and recomputed against the
     current other side. Applying a batch twice gives the same tables.
     """
+    other, other_name, pairs_of = GOLD_STREAMS[name]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = {}
-        for entity in ("airports", "obstacles"):
+        for entity in ("airports", other):
             rows = batch_first_records(batch.where(F.col("topic") == ENTITIES[entity][0]), entity)
-            changed[entity] = merge_first(spark, processed_stream_path(store, entity), rows)
-        airports = read_processed_stream(spark, store, "airports") if _exists(spark, processed_stream_path(store, "airports")) else None
-        obstacles = read_processed_stream(spark, store, "obstacles") if _exists(spark, processed_stream_path(store, "obstacles")) else None
-        if airports is None or obstacles is None:
+            changed[entity] = merge_first(spark, processed_stream_path(store, entity, name), rows)
+        paths = {e: processed_stream_path(store, e, name) for e in ("airports", other)}
+        if not all(_exists(spark, p) for p in paths.values()):
+            return
+        airports = read_processed_stream(spark, store, "airports", name)
+        others = read_processed_stream(spark, store, other, name)
+        gold_path = gold_stream_path(store, name)
+        if not _exists(spark, gold_path):
+            _replace(pairs_of(airports, others), gold_path)
             return
-        gold_path = gold_stream_path(store)
-        new_pairs = _pairs(changed["airports"], obstacles, radius_km).unionByName(_pairs(airports, changed["obstacles"], radius_km))
-        new_pairs = first_per_key(new_pairs, ["airport_name", "obstacle_name"], ["distance_km"])
-        if _exists(spark, gold_path):
-            ca = changed["airports"].select(F.col("name").alias("_a"))
-            co = changed["obstacles"].select(F.col("name").alias("_o"))
-            gold = spark.read.parquet(gold_path)
-            kept = gold.join(ca, gold["airport_name"].eqNullSafe(ca["_a"]), "left_anti")
-            kept = kept.join(co, kept["obstacle_name"].eqNullSafe(co["_o"]), "left_anti")
-            _replace(kept.unionByName(new_pairs), gold_path)
-        else:
-            _replace(_pairs(airports, obstacles, radius_km), gold_path)
+        new_pairs = pairs_of(changed["airports"], others).unionByName(pairs_of(airports, changed[other]))
+        new_pairs = first_per_key(new_pairs, ["airport_name", other_name], ["distance_km"])
+        ca = changed["airports"].select(F.col("name").alias("_a"))
+        co = changed[other].select(F.col("name").alias("_o"))
+        gold = spark.read.parquet(gold_path)
+        kept = gold.join(ca, gold["airport_name"].eqNullSafe(ca["_a"]), "left_anti")
+        kept = kept.join(co, kept[other_name].eqNullSafe(co["_o"]), "left_anti")
+        _replace(kept.unionByName(new_pairs), gold_path)
 
     return apply
 
 
-def stream_gold(spark: SparkSession, source: TopicSource, store: Store, max_files_per_trigger: int | None = None) -> None:
-    """Keep the airport/obstacle GOLD table current as both topics stream in."""
+def stream_gold(spark: SparkSession, source: TopicSource, store: Store, name: str = "airport_obstacles", max_files_per_trigger: int | None = None) -> None:
+    """Keep a GOLD pair table current as airport and ``other`` messages stream in."""
+    other = GOLD_STREAMS[name][0]
     msgs = stream_topic(spark, source, "airports", max_files_per_trigger).unionByName(
-        stream_topic(spark, source, "obstacles", max_files_per_trigger)
+        stream_topic(spark, source, other, max_files_per_trigger)
     )
     query = (
-        msgs.writeStream.foreachBatch(update_gold(store))
-        .option("checkpointLocation", store.path("_checkpoints/airport_obstacles"))
+        msgs.writeStream.foreachBatch(update_gold(store, name))
+        .option("checkpointLocation", store.path(f"_checkpoints/{name}"))
         .trigger(availableNow=True)
         .start()
     )

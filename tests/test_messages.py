@@ -191,14 +191,15 @@ def test_streaming_upsert_and_gold_over_many_batches(spark, data_dir):
 
     sf = f"{data_dir}/sf0.001"
     folder = tempfile.mkdtemp(prefix="aerolake-split-")
-    for table in ("airport_messages", "obstacle_messages"):
+    for table in ("airport_messages", "obstacle_messages", "airspace_messages"):
         _split_log(spark, sf, folder, table, 4)
     source = TopicSource("parquet", folder)
     store = Store(tempfile.mkdtemp(prefix="aerolake-store-"))
     streams.stream_processed(spark, source, store, "airports", max_files_per_trigger=1)
-    streams.stream_gold(spark, source, store, max_files_per_trigger=1)
+    streams.stream_gold(spark, source, store, "airport_obstacles", max_files_per_trigger=1)
+    streams.stream_gold(spark, source, store, "airport_airspaces", max_files_per_trigger=1)
     batch_store = Store(tempfile.mkdtemp(prefix="aerolake-store-"))
-    refresh(spark, TopicSource("parquet", sf), batch_store, ("airports", "obstacles"), gold=["airport_obstacles"])
+    refresh(spark, TopicSource("parquet", sf), batch_store, ("airports", "obstacles", "airspaces"))
     cols = ["name", "country", "latitude", "longitude"]
 
     def rows(df, c):
@@ -206,4 +207,6 @@ def test_streaming_upsert_and_gold_over_many_batches(spark, data_dir):
 
     assert rows(streams.read_processed_stream(spark, store, "airports"), cols) == rows(batch_store.read("airports_processed"), cols)
     gold_cols = ["airport_name", "obstacle_name", "country", "type"]
-    assert rows(spark.read.parquet(streams.gold_stream_path(store)), gold_cols) == rows(batch_store.read("airport_obstacles"), gold_cols)
+    assert rows(spark.read.parquet(streams.gold_stream_path(store, "airport_obstacles")), gold_cols) == rows(batch_store.read("airport_obstacles"), gold_cols)
+    asp_cols = ["airport_name", "airspace_name", "country", "type"]
+    assert rows(spark.read.parquet(streams.gold_stream_path(store, "airport_airspaces")), asp_cols) == rows(batch_store.read("airport_airspaces"), asp_cols)
