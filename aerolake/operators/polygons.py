@@ -74,12 +74,12 @@ def _cells(polys: DataFrame, pad_km: float) -> DataFrame:
     pad_lon = F.when(F.lit(pad_km) > 0, pad_lon).otherwise(F.lit(0.0))
     lo_lon = F.greatest(F.col("min_lon") - pad_lon, F.lit(-180.0))
     hi_lon = F.least(F.col("max_lon") + pad_lon, F.lit(180.0))
-    return polys.select(
-        "_key",
-        F.explode(F.sequence(F.floor(lo_lon), F.floor(hi_lon))).alias("_cx"),
-        F.floor(lo_lat).alias("_lo"),
-        F.floor(hi_lat).alias("_hi"),
-    ).select("_key", "_cx", F.explode(F.sequence("_lo", "_hi")).alias("_cy"))
+    # Boxes entirely off the globe (lo > hi after clamping) get no cells.
+    lon_cells = F.when(lo_lon <= hi_lon, F.sequence(F.floor(lo_lon), F.floor(hi_lon)))
+    lat_cells = F.when(lo_lat <= hi_lat, F.sequence(F.floor(lo_lat), F.floor(hi_lat)))
+    return polys.select("_key", F.explode(lon_cells).alias("_cx"), lat_cells.alias("_lat_cells")).select(
+        "_key", "_cx", F.explode("_lat_cells").alias("_cy")
+    )
 
 
 def _candidates(points: DataFrame, lat: str, lon: str, table: DataFrame, pad_km: float) -> DataFrame:
