@@ -576,11 +576,11 @@ def stream_airport_obstacles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The airport/obstacle GOLD table kept current as both topics stream in."""
     source, store = _setup(spark, source_dir)
     streams.stream_gold(spark, source, store, "airport_obstacles")
-    return spark.read.parquet(streams.gold_stream_path(store, "airport_obstacles"))
+    return streams.read_gold_stream(spark, store, "airport_obstacles")
 
 
 def stream_airport_airspaces(spark: SparkSession, source_dir: str) -> DataFrame:
     """The airport/airspace GOLD table kept current as both topics stream in."""
     source, store = _setup(spark, source_dir)
     streams.stream_gold(spark, source, store, "airport_airspaces")
-    return spark.read.parquet(streams.gold_stream_path(store, "airport_airspaces"))
+    return streams.read_gold_stream(spark, store, "airport_airspaces")

@@ -11,7 +11,8 @@ point. Replayed micro-batches never change a result:
 * the window counts append per-batch partial counts tagged with the batch
   id and skip a batch id already present;
 * the PROCESSED upsert and the GOLD pairs are merges whose result is the
-  same however often a batch is applied.
+  same however often a batch is applied; both tables are partitioned by a
+  hash bucket of the name, and a batch rewrites only the buckets it touches.
 """
 
 from __future__ import annotations
@@ -47,16 +48,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _replace(df: DataFrame, path: str) -> None:
-    """Overwrite a table with a frame that may read that same table.
-
-    The frame is first checkpointed to the shared checkpoint folder, which
-    cuts its lineage to the old files.
-    """
-    checkpoint_dir(df.sparkSession)
-    df.checkpoint().write.mode("overwrite").parquet(path)
-
-
 # --- RAW ---------------------------------------------------------------------------------
 
 
@@ -202,12 +193,7 @@ def merge_first(spark: SparkSession, path: str, batch_rows: DataFrame) -> DataFr
         # Rows that were already stored are not changes (a replayed batch).
         winners = winners.join(stored.select(*ORDER), list(ORDER), "left_anti")
     winners = winners.drop("_bucket").checkpoint()
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("_bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    _write_buckets(merged, path)
     return winners
 
 
@@ -284,20 +270,50 @@ def update_gold(store: Store, name: str = "airport_obstacles"):
         others = read_processed_stream(spark, store, other, name)
         gold_path = gold_stream_path(store, name)
         if not _exists(spark, gold_path):
-            _replace(pairs_of(airports, others), gold_path)
+            _write_buckets(pairs_of(airports, others).withColumn("_bucket", _bucket("airport_name")), gold_path)
             return
         new_pairs = pairs_of(changed["airports"], others).unionByName(pairs_of(airports, changed[other]))
         new_pairs = first_per_key(new_pairs, ["airport_name", other_name], ["distance_km"])
+        new_pairs = new_pairs.withColumn("_bucket", _bucket("airport_name")).checkpoint()
         ca = changed["airports"].select(F.col("name").alias("_a"))
         co = changed[other].select(F.col("name").alias("_o"))
         gold = spark.read.parquet(gold_path)
-        kept = gold.join(ca, gold["airport_name"].eqNullSafe(ca["_a"]), "left_anti")
+        # Buckets to rewrite: those of changed airports, of airports paired with
+        # a changed row of the other side (old pairs), and of the new pairs.
+        old_of_other = gold.select("_bucket", other_name).join(co, F.col(other_name).eqNullSafe(F.col("_o")), "left_semi")
+        touched_df = (
+            ca.select(F.pmod(F.xxhash64("_a"), F.lit(MERGE_BUCKETS)).cast("int").alias("_bucket"))
+            .unionByName(old_of_other.select("_bucket"))
+            .unionByName(new_pairs.select("_bucket"))
+            .distinct()
+        )
+        touched = [r["_bucket"] for r in touched_df.collect()]
+        if not touched:
+            return
+        part = gold.where(F.col("_bucket").isin(touched))
+        kept = part.join(ca, part["airport_name"].eqNullSafe(ca["_a"]), "left_anti")
         kept = kept.join(co, kept[other_name].eqNullSafe(co["_o"]), "left_anti")
-        _replace(kept.unionByName(new_pairs), gold_path)
+        _write_buckets(kept.unionByName(new_pairs).checkpoint(), gold_path)
 
     return apply
 
 
+def _write_buckets(df: DataFrame, path: str) -> None:
+    """Replace the ``_bucket`` partitions present in ``df`` (dynamic partition overwrite)."""
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.write.mode("overwrite").partitionBy("_bucket").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def read_gold_stream(spark: SparkSession, store: Store, name: str = "airport_obstacles") -> DataFrame:
+    """A streamed GOLD table without its bucket column."""
+    return spark.read.parquet(gold_stream_path(store, name)).drop("_bucket")
+
+
 def stream_gold(spark: SparkSession, source: TopicSource, store: Store, name: str = "airport_obstacles", max_files_per_trigger: int | None = None) -> None:
     """Keep a GOLD pair table current as airport and ``other`` messages stream in."""
     other = GOLD_STREAMS[name][0]

@@ -207,6 +207,6 @@ def test_streaming_upsert_and_gold_over_many_batches(spark, data_dir):
 
     assert rows(streams.read_processed_stream(spark, store, "airports"), cols) == rows(batch_store.read("airports_processed"), cols)
     gold_cols = ["airport_name", "obstacle_name", "country", "type"]
-    assert rows(spark.read.parquet(streams.gold_stream_path(store, "airport_obstacles")), gold_cols) == rows(batch_store.read("airport_obstacles"), gold_cols)
+    assert rows(streams.read_gold_stream(spark, store, "airport_obstacles"), gold_cols) == rows(batch_store.read("airport_obstacles"), gold_cols)
     asp_cols = ["airport_name", "airspace_name", "country", "type"]
-    assert rows(spark.read.parquet(streams.gold_stream_path(store, "airport_airspaces")), asp_cols) == rows(batch_store.read("airport_airspaces"), asp_cols)
+    assert rows(streams.read_gold_stream(spark, store, "airport_airspaces"), asp_cols) == rows(batch_store.read("airport_airspaces"), asp_cols)
