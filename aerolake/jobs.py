@@ -452,13 +452,15 @@ def publish_responses(spark: SparkSession, source_dir: str) -> DataFrame:
 def feed_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fetch each entity's pages again, as the page log lists them, keeping status and body.
 
-    The API key comes from ``aerolake.fetch.api_key``. Responses are written
+    The API key comes from ``aerolake.fetch.api_key``, sent in the header named
+    by ``aerolake.fetch.api_key_header`` (``x-api-key`` by default). Responses are written
     once to the ``fetched_pages`` table, so task retries cannot repeat them.
     Without network access every request is recorded with a NULL status.
     """
     _, store = _setup(spark, source_dir)
     key = spark.conf.get("aerolake.fetch.api_key", None)
-    headers = {"x-openaip-api-key": key} if key else {}
+    header = spark.conf.get("aerolake.fetch.api_key_header", "x-api-key")
+    headers = {header: key} if key else {}
     fetched = api.fetch_pages(api.page_requests(_pages(spark, source_dir)), headers)
     return store.write_and_read(fetched, "fetched_pages")
 
