@@ -166,36 +166,19 @@ def point_in_polygons(polys: Column, lon, lat) -> Column:
     )
 
 
-def distance_to_rings_km(polys: Column, lon, lat) -> Column:
-    """Least great-circle distance in km from a point to any edge of the polygons' rings.
-
-    Each edge is the straight segment between consecutive vertices in the
-    longitude/latitude plane. The closest point of the segment is found in a
-    local plane around the point (longitude scaled by the cosine of its
-    latitude), then measured with the haversine formula; both end points are
-    also measured, so the result is never below the true distance by more
-    than the local-plane error.
+def segment_distance_km(lon, lat, ax, ay, bx, by) -> Column:
+    """Great-circle distance in km from a point to a straight lon/lat segment.
+
+    The closest point of the segment is found in a local plane around the
+    point (longitude scaled by the cosine of its latitude) and measured with
+    the haversine formula; both end points are measured too.
     """
-    px, py = _col(lon), _col(lat)
+    px, py, ax, ay, bx, by = map(_col, (lon, lat, ax, ay, bx, by))
     k = F.cos(F.radians(py))
-
-    def edge_min(ring: Column) -> Column:
-        n = F.size(ring)
-
-        def step(acc, i):
-            a = F.get(ring, i)
-            b = F.get(ring, (i + 1) % n)
-            ax, ay, bx, by = F.get(a, 0), F.get(a, 1), F.get(b, 0), F.get(b, 1)
-            dx, dy = (bx - ax) * k, by - ay
-            wx, wy = (px - ax) * k, py - ay
-            len2 = dx * dx + dy * dy
-            t = F.when(len2 > 0, (wx * dx + wy * dy) / len2).otherwise(0.0)
-            t = F.when(t < 0, 0.0).when(t > 1, 1.0).otherwise(t)
-            qx, qy = ax + t * (bx - ax), ay + t * (by - ay)
-            d = F.least(haversine_km(py, px, qy, qx), haversine_km(py, px, ay, ax), haversine_km(py, px, by, bx))
-            return F.least(acc, d)
-
-        return F.when(n > 0, F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(float("inf")), step))
-
-    per_poly = F.transform(polys, lambda poly: F.array_min(F.transform(poly, edge_min)))
-    return F.array_min(per_poly)
+    dx, dy = (bx - ax) * k, by - ay
+    wx, wy = (px - ax) * k, py - ay
+    len2 = dx * dx + dy * dy
+    t = F.when(len2 > 0, (wx * dx + wy * dy) / len2).otherwise(0.0)
+    t = F.when(t < 0, 0.0).when(t > 1, 1.0).otherwise(t)
+    qx, qy = ax + t * (bx - ax), ay + t * (by - ay)
+    return F.least(haversine_km(py, px, qy, qx), haversine_km(py, px, ay, ax), haversine_km(py, px, by, bx))

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.geo import (
     EARTH_RADIUS_KM,
-    distance_to_rings_km,
     is_usable,
     point_in_polygons,
     polygons,
+    segment_distance_km,
 )
 from aerolake.session import checkpoint_dir
 
@@ -97,10 +97,49 @@ def points_in_polygons(points: DataFrame, lat: str, lon: str, table: DataFrame)
     return cand.where(in_box).where(point_in_polygons(F.col("polys"), F.col(lon), F.col(lat)))
 
 
-def points_near_polygons(points: DataFrame, lat: str, lon: str, table: DataFrame, radius_km: float) -> DataFrame:
-    """Every (point, polygon) pair closer than ``radius_km``, with ``distance_km`` (0 inside)."""
-    cand = _candidates(points, lat, lon, table, radius_km * 1.01 + 1.0)
-    inside = point_in_polygons(F.col("polys"), F.col(lon), F.col(lat))
-    d = F.when(inside, F.lit(0.0)).otherwise(distance_to_rings_km(F.col("polys"), F.col(lon), F.col(lat)))
-    return cand.withColumn("distance_km", d).where(F.col("distance_km") < F.lit(float(radius_km)))
+def polygon_edges(table: DataFrame) -> DataFrame:
+    """One row per ring edge of each polygon: ``_key, ax, ay, bx, by`` (closing edge included)."""
+    rings = table.select("_key", F.explode(F.flatten("polys")).alias("ring"))
+    rings = rings.where(F.size("ring") > 0)
+    idx = rings.select("_key", "ring", F.explode(F.sequence(F.lit(0), F.size("ring") - 1)).alias("i"))
+    a = F.get(F.col("ring"), F.col("i"))
+    b = F.get(F.col("ring"), (F.col("i") + 1) % F.size("ring"))
+    edges = idx.select(
+        "_key",
+        F.get(a, 0).alias("ax"), F.get(a, 1).alias("ay"), F.get(b, 0).alias("bx"), F.get(b, 1).alias("by"),
+    )
+    return edges.where(is_usable("ax", "ay", "bx", "by"))
+
 
+def points_near_polygons(points: DataFrame, lat: str, lon: str, table: DataFrame, radius_km: float, key: str | None = None) -> DataFrame:
+    """Every (point, polygon) pair closer than ``radius_km``, with ``distance_km`` (0 inside).
+
+    Points inside a polygon get distance 0. Other distances come from an
+    edge-level join: each ring edge is listed in the one-degree cells of its
+    bounding box padded by the radius, points meet only the edges of their
+    cell, and the least edge distance per (point, polygon) is kept. ``key``
+    names a column identifying a point row (NULL allowed); without it all
+    point columns identify the row.
+    """
+    checkpoint_dir(points.sparkSession)
+    cols = [c for c in points.columns]
+    pts = points.where(is_usable(lat, lon)).checkpoint()
+    inside = points_in_polygons(pts, lat, lon, table).select(*cols, "_key").withColumn("distance_km", F.lit(0.0))
+    edges = polygon_edges(table).withColumnRenamed("_key", "_ekey")
+    boxes = edges.select(
+        "_ekey", "ax", "ay", "bx", "by",
+        F.least("ay", "by").alias("min_lat"), F.greatest("ay", "by").alias("max_lat"),
+        F.least("ax", "bx").alias("min_lon"), F.greatest("ax", "bx").alias("max_lon"),
+    ).withColumn("_key", F.monotonically_increasing_id()).checkpoint()
+    cells = _cells(boxes, radius_km * 1.01 + 1.0)
+    cand = pts.withColumn("_cx", F.floor(F.col(lon))).withColumn("_cy", F.floor(F.col(lat))).join(cells, ["_cx", "_cy"])
+    cand = cand.join(boxes.select("_key", "_ekey", "ax", "ay", "bx", "by"), "_key").drop("_key", "_cx", "_cy")
+    d = segment_distance_km(lon, lat, "ax", "ay", "bx", "by")
+    near = cand.withColumn("_d", d).where(F.col("_d") < F.lit(float(radius_km)))
+    best = near.groupBy(*cols, "_ekey").agg(F.min("_d").alias("distance_km")).withColumnRenamed("_ekey", "_key")
+    seen = inside.select(*[F.col(f"`{c}`").alias(f"_i_{c}") for c in cols], F.col("_key").alias("_i_key"))
+    on = [F.col(f"`{c}`").eqNullSafe(F.col(f"_i_{c}")) for c in cols] + [F.col("_key").eqNullSafe(F.col("_i_key"))]
+    outside = best.join(seen, on, "left_anti")
+    found = inside.unionByName(outside)
+    attrs = table.drop("polys", "min_lon", "max_lon", "min_lat", "max_lat").withColumnRenamed("_key", "_akey")
+    return found.join(attrs, F.col("_key").eqNullSafe(F.col("_akey"))).drop("_akey")
