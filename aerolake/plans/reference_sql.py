@@ -1,19 +1,25 @@
 """Reference SQL of some reports, for checking them with another engine.
 
-Each ``.sql`` file beside this module states a report over the message
-tables (``airport_messages``, ``airspace_messages``, ``obstacle_messages``)
-in plain SQL; the file name is the report's name.
+Each ``.sql`` file beside the module that computes a report states it in
+plain SQL over the same tables (``airport_messages``, ``airspace_messages``,
+``obstacle_messages``, ``api_pages``); the file name is the report's name.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
+_PACKAGE = Path(__file__).parent.parent
 
-#: Reports stated in SQL.
-NAMES = ("partition_offset_ranges", "late_messages")
+#: Reports stated in SQL, and the folder of each file.
+FOLDERS = {
+    "partition_offset_ranges": "plans",
+    "late_messages": "plans",
+    "fetch_completeness": "sources",
+    "publish_responses": "sources",
+}
+NAMES = tuple(FOLDERS)
 
 
 def reference_sql(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    return (_PACKAGE / FOLDERS[name] / f"{name}.sql").read_text()

@@ -7,13 +7,14 @@ import pytest
 
 from aerolake.plans import feeds
 from aerolake.plans.reference_sql import NAMES, reference_sql
+from aerolake.sources import api
 from aerolake.sources.topics import ENTITIES, TopicSource, read_topic
 
 
 def _duck(sf):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for _, table in ENTITIES.values():
+    for table in [t for _, t in ENTITIES.values()] + ["api_pages"]:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{sf}/{table}.parquet')")
     return con
 
@@ -23,15 +24,21 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 6)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     return v
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_report_equals_reference_sql(spark, data_dir, name):
     sf = f"{data_dir}/sf0.01"
-    source = TopicSource("parquet", sf)
-    msgs = feeds.union_topics({e: read_topic(spark, source, e) for e in ENTITIES})
-    df = getattr(feeds, name)(msgs)
+    if name in ("fetch_completeness", "publish_responses"):
+        pages = spark.read.parquet(f"{sf}/api_pages.parquet")
+        df = api.fetch_completeness(pages) if name == "fetch_completeness" else api.responses_to_publish(pages).drop("order")
+    else:
+        source = TopicSource("parquet", sf)
+        msgs = feeds.union_topics({e: read_topic(spark, source, e) for e in ENTITIES})
+        df = getattr(feeds, name)(msgs)
     got = sorted(tuple(_norm(v) for v in r) for r in df.collect())
     rel = _duck(sf).sql(reference_sql(name))
     exp = sorted(tuple(_norm(v) for v in r) for r in rel.fetchall())
