@@ -17,6 +17,7 @@ FOLDERS = {
     "late_messages": "plans",
     "fetch_completeness": "sources",
     "publish_responses": "sources",
+    "poll_window_counts": "streaming",
 }
 NAMES = tuple(FOLDERS)
 

@@ -32,7 +32,16 @@ def _norm(v):
 @pytest.mark.parametrize("name", NAMES)
 def test_report_equals_reference_sql(spark, data_dir, name):
     sf = f"{data_dir}/sf0.01"
-    if name in ("fetch_completeness", "publish_responses"):
+    if name == "poll_window_counts":
+        import tempfile
+
+        from aerolake.sources.store import Store
+        from aerolake.streaming import jobs as streams
+
+        store = Store(tempfile.mkdtemp(prefix="aerolake-windows-"))
+        streams.stream_window_counts(spark, TopicSource("parquet", sf), store)
+        df = streams.window_counts(spark, store)
+    elif name in ("fetch_completeness", "publish_responses"):
         pages = spark.read.parquet(f"{sf}/api_pages.parquet")
         df = api.fetch_completeness(pages) if name == "fetch_completeness" else api.responses_to_publish(pages).drop("order")
     else:
