@@ -405,13 +405,15 @@ def entity_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
 def processed_merge_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Airports upserted by name, keeping each name's most recent record.
 
-    The messages are merged into the stored table in offset-ordered batches
-    (any split gives the same table).
+    The messages are merged as one batch into the ``airports_latest`` table,
+    bucketed by name; later batches merge the same way, in any split or
+    order, and a repeated batch changes nothing.
     """
     _, store = _setup(spark, source_dir)
     batch = history.latest_records(_topics(spark, source_dir, ("airports",)))
-    merged = store.write_and_read(history.merge_latest(None, batch), "airports_latest")
-    return merged.drop(*history.TIME_ORDER)
+    path = store.path("airports_latest")
+    streams.merge_first(spark, path, batch, order=history.TIME_ORDER, keep="last")
+    return spark.read.parquet(path).drop("_bucket", *history.TIME_ORDER)
 
 
 # --- the paged API ------------------------------------------------------------------------

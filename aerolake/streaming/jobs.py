@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.records import decode_payload
-from aerolake.operators.dedup import first_per_key
+from aerolake.operators.dedup import first_per_key, last_per_key
 from aerolake.operators.radius_join import radius_join
 from aerolake.operators.records import AIRPORT_TYPING, AIRSPACE_TYPING, OBSTACLE_TYPING, explode_records, type_records
 from aerolake.plans.layers import airspace_points
@@ -170,29 +170,34 @@ def _bucket(col: str = "name") -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(MERGE_BUCKETS)).cast("int")
 
 
-def merge_first(spark: SparkSession, path: str, batch_rows: DataFrame) -> DataFrame:
-    """Merge rows into a stored table keeping the first row per name; returns the rows that won.
+def merge_first(spark: SparkSession, path: str, batch_rows: DataFrame, order=ORDER, keep: str = "first") -> DataFrame:
+    """Merge rows into a stored table keeping one row per name; returns the rows that won.
 
-    A name not yet stored is inserted; a row with a smaller (partition,
-    offset, pos) replaces the stored one; any other row changes nothing. The
-    table is partitioned by a hash bucket of the name, and only the buckets
-    holding names of this batch are read and rewritten (dynamic partition
-    overwrite), so a batch costs in proportion to what it touches.
+    With ``keep="first"`` a row with a smaller ``order`` replaces the stored
+    one, with ``keep="last"`` a larger one does; a name not yet stored is
+    inserted and any other row changes nothing, so the result does not depend
+    on how rows are split into batches or on their order, and a replayed
+    batch changes nothing. The table is partitioned by a hash bucket of the
+    name, and only the buckets holding names of this batch are read and
+    rewritten (dynamic partition overwrite), so a batch costs in proportion
+    to what it touches.
     """
     checkpoint_dir(spark)
-    rows = batch_rows.withColumn("_bucket", _bucket()).checkpoint()
+    order = list(order)
+    pick = first_per_key if keep == "first" else last_per_key
+    rows = pick(batch_rows, ["name"], order).withColumn("_bucket", _bucket()).checkpoint()
     touched = [r["_bucket"] for r in rows.select("_bucket").distinct().collect()]
     if _exists(spark, path):
         stored = spark.read.parquet(path).where(F.col("_bucket").isin(touched))
-        merged = first_per_key(stored.unionByName(rows), ["name"], ORDER)
+        merged = pick(stored.unionByName(rows), ["name"], order)
     else:
         stored = None
         merged = rows
     merged = merged.checkpoint()
-    winners = merged.join(rows.select(*ORDER), list(ORDER), "left_semi")
+    winners = merged.join(rows.select(*order), order, "left_semi")
     if stored is not None:
         # Rows that were already stored are not changes (a replayed batch).
-        winners = winners.join(stored.select(*ORDER), list(ORDER), "left_anti")
+        winners = winners.join(stored.select(*order), order, "left_anti")
     winners = winners.drop("_bucket").checkpoint()
     _write_buckets(merged, path)
     return winners

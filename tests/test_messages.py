@@ -210,3 +210,20 @@ def test_streaming_upsert_and_gold_over_many_batches(spark, data_dir):
     assert rows(streams.read_gold_stream(spark, store, "airport_obstacles"), gold_cols) == rows(batch_store.read("airport_obstacles"), gold_cols)
     asp_cols = ["airport_name", "airspace_name", "country", "type"]
     assert rows(streams.read_gold_stream(spark, store, "airport_airspaces"), asp_cols) == rows(batch_store.read("airport_airspaces"), asp_cols)
+
+
+def test_stored_latest_merge_in_any_batch_order(spark, log):
+    from aerolake.plans import history
+
+    recs = history.latest_records(read_topic(spark, log, "airports"))
+    a, b = recs.where(F.col("offset") < 4), recs.where(F.col("offset") >= 4)
+    one, two = (tempfile.mkdtemp(prefix="aerolake-latest-") + "/t" for _ in range(2))
+    streams.merge_first(spark, one, recs, order=history.TIME_ORDER, keep="last")
+    streams.merge_first(spark, two, b, order=history.TIME_ORDER, keep="last")
+    streams.merge_first(spark, two, a, order=history.TIME_ORDER, keep="last")
+    streams.merge_first(spark, two, b, order=history.TIME_ORDER, keep="last")
+
+    def rows(path):
+        return sorted(str(tuple(r)) for r in spark.read.parquet(path).drop("_bucket").collect())
+
+    assert rows(one) == rows(two) == sorted(str(tuple(r)) for r in history.merge_latest(None, recs).collect())
