@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from aerolake.functions.geo import haversine_km, is_usable, unit_vector
 from aerolake.operators.components import connected_components
 from aerolake.operators.radius_join import radius_join
+from aerolake.session import checkpoint_dir
 
 
 def obstacle_clusters(obstacles: DataFrame, link_km: float = 0.5, min_size: int = 3) -> DataFrame:
@@ -27,12 +28,16 @@ def obstacle_clusters(obstacles: DataFrame, link_km: float = 0.5, min_size: int
 
     ``cluster_id`` is the least member name (names are unique in PROCESSED).
     """
+    checkpoint_dir(obstacles.sparkSession)
     pts = obstacles.where(F.col("name").isNotNull() & is_usable("latitude", "longitude")).select("name", "latitude", "longitude")
     edges = radius_join(
         pts, pts, ("latitude", "longitude"), ("latitude", "longitude"), link_km,
         [F.col("name").alias("src")], [F.col("name").alias("dst")],
-    ).where(F.col("src") < F.col("dst"))
-    comp = connected_components(pts.select(F.col("name").alias("id")), edges)
+    ).where(F.col("src") < F.col("dst")).checkpoint()
+    # An obstacle without links is a component of one, never reported, so
+    # only linked obstacles take part in the label rounds.
+    linked = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+    comp = connected_components(linked, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").where(F.col("cluster_size") >= min_size).select(
         F.col("id").alias("obstacle_name"), F.col("component").alias("cluster_id"), "cluster_size"

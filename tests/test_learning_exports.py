@@ -87,3 +87,27 @@ def test_geojson_round_trips(spark, store):
         assert f["type"] == "Feature" and f["geometry"]["type"] == "Point"
         assert f["geometry"]["coordinates"] == [src["longitude"], src["latitude"]]
         assert f["properties"] == {"name": src["name"], "country": src["country"]}
+
+
+def test_clusters_equal_union_find(spark, store):
+    obstacles = store.read("obstacles_processed")
+    rows = [(r["name"], r["latitude"], r["longitude"]) for r in obstacles.collect() if r["name"] is not None]
+    edges = {(a, b) for a, b, _ in brute.pairs_within(rows, rows, 0.5) if a < b}
+    parent = {r[0]: r[0] for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    comps = {}
+    for n in parent:
+        comps.setdefault(find(n), []).append(n)
+    exp = {n: (min(v), len(v)) for v in comps.values() if len(v) >= 3 for n in v}
+    got = {r["obstacle_name"]: (r["cluster_id"], r["cluster_size"]) for r in learning.obstacle_clusters(obstacles).collect()}
+    assert exp and got == exp
