@@ -137,35 +137,6 @@ def polygons(geometry) -> Column:
     )
 
 
-def _ring_crossings(ring: Column, px: Column, py: Column) -> Column:
-    """Edges of a ring crossed by a ray from (px, py) towards +x (even-odd rule)."""
-    n = F.size(ring)
-
-    def step(acc, i):
-        a = F.get(ring, i)
-        b = F.get(ring, (i + 1) % n)
-        xi, yi, xj, yj = F.get(a, 0), F.get(a, 1), F.get(b, 0), F.get(b, 1)
-        # The straddle test guards the division: it implies yi != yj.
-        straddles = (yi > py) != (yj > py)
-        crosses = F.when(straddles, px < (xj - xi) * (py - yi) / (yj - yi) + xi)
-        return acc + F.when(crosses, 1).otherwise(0)
-
-    return F.when(n > 0, F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), step)).otherwise(0)
-
-
-def point_in_polygons(polys: Column, lon, lat) -> Column:
-    """True when the point lies inside some polygon's outline and none of its holes.
-
-    Even-odd rule with straight edges in the longitude/latitude plane; the
-    crossings of all rings of a polygon are summed, so holes flip the parity.
-    """
-    px, py = _col(lon), _col(lat)
-    return F.exists(
-        polys,
-        lambda poly: F.aggregate(poly, F.lit(0), lambda acc, ring: acc + _ring_crossings(ring, px, py)) % 2 == 1,
-    )
-
-
 def segment_distance_km(lon, lat, ax, ay, bx, by) -> Column:
     """Great-circle distance in km from a point to a straight lon/lat segment.
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from aerolake.functions.geo import (
     EARTH_RADIUS_KM,
     is_usable,
-    point_in_polygons,
     polygons,
     segment_distance_km,
 )
@@ -91,10 +90,56 @@ def _candidates(points: DataFrame, lat: str, lon: str, table: DataFrame, pad_km:
 
 
 def points_in_polygons(points: DataFrame, lat: str, lon: str, table: DataFrame) -> DataFrame:
-    """Every (point, polygon) pair with the point inside (even-odd rule, holes excluded)."""
-    cand = _candidates(points, lat, lon, table, 0.0)
+    """Every (point, polygon) pair with the point inside (even-odd rule, holes excluded).
+
+    Candidates are the points inside a polygon's bounding box. Each ring edge
+    is listed once per one-degree latitude band it spans, and a candidate
+    meets only the edges of its polygon in its own band, which are the only
+    ones a ray from the point towards +x can cross. Crossings are counted per
+    (point, polygon, part) by plain column expressions, and an odd count
+    means inside that part (holes of the part flip the parity).
+    """
+    spark = points.sparkSession
+    checkpoint_dir(spark)
+    cols = list(points.columns)
+    pts = points.where(is_usable(lat, lon)).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
+    ids = table.withColumn("_pid", F.monotonically_increasing_id()).checkpoint()
+    boxes = ids.select("_pid", "min_lon", "max_lon", "min_lat", "max_lat")
+    cells = _cells(boxes.withColumnRenamed("_pid", "_key"), 0.0).withColumnRenamed("_key", "_pid")
+    cand = pts.withColumn("_cx", F.floor(F.col(lon))).withColumn("_cy", F.floor(F.col(lat))).join(
+        cells, ["_cx", "_cy"]
+    ).drop("_cx")
+    cand = cand.join(boxes, "_pid")
     in_box = F.col(lat).between(F.col("min_lat"), F.col("max_lat")) & F.col(lon).between(F.col("min_lon"), F.col("max_lon"))
-    return cand.where(in_box).where(point_in_polygons(F.col("polys"), F.col(lon), F.col(lat)))
+    cand = cand.where(in_box).select("_rid", "_pid", "_cy", F.col(lon).alias("_px"), F.col(lat).alias("_py"))
+    edges = _part_edges(ids)
+    bands = edges.select(
+        "_pid", "_part", "ax", "ay", "bx", "by",
+        F.explode(F.sequence(F.floor(F.least("ay", "by")), F.floor(F.greatest("ay", "by")))).alias("_cy"),
+    )
+    j = cand.join(bands, ["_pid", "_cy"])
+    px, py = F.col("_px"), F.col("_py")
+    ax, ay, bx, by = F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")
+    # The straddle test guards the division: it implies ay != by.
+    straddles = (ay > py) != (by > py)
+    crosses = F.when(straddles, px < (bx - ax) * (py - ay) / (by - ay) + ax).otherwise(F.lit(False))
+    parity = j.where(crosses).groupBy("_rid", "_pid", "_part").agg(F.count(F.lit(1)).alias("_n"))
+    inside = parity.where(F.col("_n") % 2 == 1).select("_rid", "_pid").distinct()
+    out = inside.join(pts, "_rid").join(ids.drop("polys"), "_pid")
+    return out.select(*cols, *[c for c in ids.columns if c not in ("polys", "_pid") and c not in cols])
+
+
+def _part_edges(table: DataFrame) -> DataFrame:
+    """Ring edges with their polygon row (``_pid``) and part (``_part``, the polygon of a MultiPolygon)."""
+    parts = table.select("_pid", F.posexplode("polys").alias("_part", "poly"))
+    rings = parts.select("_pid", "_part", F.explode("poly").alias("ring")).where(F.size("ring") > 0)
+    idx = rings.select("_pid", "_part", "ring", F.explode(F.sequence(F.lit(0), F.size("ring") - 1)).alias("i"))
+    a = F.get(F.col("ring"), F.col("i"))
+    b = F.get(F.col("ring"), (F.col("i") + 1) % F.size("ring"))
+    edges = idx.select(
+        "_pid", "_part", F.get(a, 0).alias("ax"), F.get(a, 1).alias("ay"), F.get(b, 0).alias("bx"), F.get(b, 1).alias("by")
+    )
+    return edges.where(is_usable("ax", "ay", "bx", "by"))
 
 
 def polygon_edges(table: DataFrame) -> DataFrame:
