@@ -1,5 +1,6 @@
 """Layer jobs over the sf0.01 message logs against plain-Python oracles."""
 
+import json
 import math
 
 import pytest
@@ -123,3 +124,58 @@ def test_legacy_rows_equal_processed(spark, sf):
         return sorted((tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows), key=str)
 
     assert norm(legacy.select(cols).collect()) == norm(current.select(cols).collect())
+
+
+def _measurement(v):
+    """The measurement rule on a parsed record value: object or JSON text."""
+    if v is None or (isinstance(v, str) and v.strip() == ""):
+        return None
+    if isinstance(v, str):
+        try:
+            v = json.loads(v)
+        except Exception:
+            return (None, None, None)
+    if not isinstance(v, dict):
+        return (None, None, None)
+
+    def num(x):
+        return float(x) if isinstance(x, (int, float)) and not isinstance(x, bool) else None
+
+    def integer(x):
+        return x if isinstance(x, int) and not isinstance(x, bool) and -2**31 <= x < 2**31 else None
+
+    return (num(v.get("value")), integer(v.get("unit")), integer(v.get("referenceDatum")))
+
+
+def test_airspaces_processed_matches_oracle(refreshed, sf):
+    store, _ = refreshed
+    expected = brute.first_per_name(brute.raw_rows(brute.messages(sf, "airspace_messages")))
+    rows = {r["name"]: r for r in store.read("airspaces_processed").collect()}
+    assert set(rows) == set(expected)
+    for name, rec in expected.items():
+        row = rows[name]
+        assert _same(row["lowerLimit_value"], brute.as_double(rec.get("lowerLimit_value"))), name
+        assert _same(row["upperLimit_value"], brute.as_double(rec.get("upperLimit_value"))), name
+        for col in ("type", "icaoClass", "lowerLimit_unit", "upperLimit_unit"):
+            v = rec.get(col)
+            assert row[col] == (v if isinstance(v, int) and not isinstance(v, bool) else row[col]), (name, col)
+        g = rec.get("geometry")
+        if isinstance(g, str):
+            assert row["geometry"] == g
+        elif g is None:
+            assert row["geometry"] is None
+        else:
+            assert json.loads(row["geometry"]) == g
+
+
+def test_obstacle_measurements_match_oracle(refreshed, sf):
+    store, _ = refreshed
+    expected = brute.first_per_name(brute.raw_rows(brute.messages(sf, "obstacle_messages")))
+    rows = {r["name"]: r for r in store.read("obstacles_processed").collect()}
+    for name, rec in expected.items():
+        row = rows[name]
+        for col in ("elevation", "height"):
+            got = row[f"{col}_parsed"]
+            assert (None if got is None else tuple(got)) == _measurement(rec.get(col)), (name, col, rec.get(col))
+        lighted = rec.get("lighted")
+        assert row["lighted"] == (lighted if isinstance(lighted, bool) else row["lighted"])
