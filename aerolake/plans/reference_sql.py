@@ -15,6 +15,7 @@ _PACKAGE = Path(__file__).parent.parent
 FOLDERS = {
     "partition_offset_ranges": "plans",
     "late_messages": "plans",
+    "malformed_messages": "plans",
     "fetch_completeness": "sources",
     "publish_responses": "sources",
     "poll_window_counts": "streaming",

@@ -13,14 +13,15 @@ from pyspark.sql import SparkSession
 
 #: Settings the jobs rely on: UTC timestamps, adaptive execution (runtime
 #: broadcast of small shuffle outputs, skew-join splitting, partition
-#: coalescing) and last-wins map keys so a JSON object with a repeated key
-#: cannot fail a job.
+#: coalescing), and last-wins keys for maps and variants, so a JSON object
+#: with a repeated key is valid JSON whose last value counts.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

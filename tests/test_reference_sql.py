@@ -29,9 +29,17 @@ def _norm(v):
     return v
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_report_equals_reference_sql(spark, data_dir, name):
-    sf = f"{data_dir}/sf0.01"
+def test_report_equals_reference_sql(spark, data_dir, name, folder):
+    from aerolake.session import apply_recommended_conf
+
+    apply_recommended_conf(spark)
+    import os
+
+    sf = f"{data_dir}/{folder}"
+    if not os.path.isdir(sf):
+        pytest.skip(f"{folder} tables not present")
     if name == "poll_window_counts":
         import tempfile
 
