@@ -16,6 +16,8 @@ FOLDERS = {
     "partition_offset_ranges": "plans",
     "late_messages": "plans",
     "malformed_messages": "plans",
+    "name_conflicts": "plans",
+    "approx_heavy_names": "plans",
     "fetch_completeness": "sources",
     "publish_responses": "sources",
     "poll_window_counts": "streaming",

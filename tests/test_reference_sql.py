@@ -54,10 +54,11 @@ def test_report_equals_reference_sql(spark, data_dir, name, folder):
         df = api.fetch_completeness(pages) if name == "fetch_completeness" else api.responses_to_publish(pages).drop("order")
     else:
         source = TopicSource("parquet", sf)
-        msgs = feeds.union_topics({e: read_topic(spark, source, e) for e in ENTITIES})
+        entities = ("obstacles",) if name == "approx_heavy_names" else tuple(ENTITIES)
+        msgs = feeds.union_topics({e: read_topic(spark, source, e) for e in entities})
         df = getattr(feeds, name)(msgs)
-    got = sorted(tuple(_norm(v) for v in r) for r in df.collect())
+    got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
     rel = _duck(sf).sql(reference_sql(name))
-    exp = sorted(tuple(_norm(v) for v in r) for r in rel.fetchall())
+    exp = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=repr)
     assert len(got) > 0 and got == exp
     assert not any(isinstance(v, float) and math.isnan(v) for r in got for v in r)
