@@ -18,6 +18,8 @@ FOLDERS = {
     "malformed_messages": "plans",
     "name_conflicts": "plans",
     "approx_heavy_names": "plans",
+    "infer_feed_schema": "plans",
+    "unknown_fields_report": "plans",
     "fetch_completeness": "sources",
     "publish_responses": "sources",
     "poll_window_counts": "streaming",

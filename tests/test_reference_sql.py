@@ -49,6 +49,23 @@ def test_report_equals_reference_sql(spark, data_dir, name, folder):
         store = Store(tempfile.mkdtemp(prefix="aerolake-windows-"))
         streams.stream_window_counts(spark, TopicSource("parquet", sf), store)
         df = streams.window_counts(spark, store)
+    elif name in ("infer_feed_schema", "unknown_fields_report"):
+        import tempfile
+
+        from pyspark.sql import functions as F
+
+        from aerolake.plans.refresh import write_raw
+        from aerolake.sources.store import Store
+
+        store = Store(tempfile.mkdtemp(prefix="aerolake-raw-"))
+        source = TopicSource("parquet", sf)
+        raw = feeds.union_topics(
+            {e: write_raw(spark, source, store, e).withColumn("topic", F.lit(t)) for e, (t, _) in ENTITIES.items()}
+        )
+        if name == "infer_feed_schema":
+            df = feeds.infer_feed_schema(raw)
+        else:
+            df = feeds.unknown_fields_report(raw, {t: e for e, (t, _) in ENTITIES.items()})
     elif name in ("fetch_completeness", "publish_responses"):
         pages = spark.read.parquet(f"{sf}/api_pages.parquet")
         df = api.fetch_completeness(pages) if name == "fetch_completeness" else api.responses_to_publish(pages).drop("order")
