@@ -67,11 +67,16 @@ def processed_table(raw: DataFrame, entity: str, schema: Sequence[tuple[str, str
 def parsed_raw_table(messages: DataFrame, entity: str, schema: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Older RAW layer: records of every message, first per name, as inferred columns.
 
-    No content deduplication comes first, and no field is retyped: each field
-    keeps the type inferred over all records, except that the entity's
-    checked columns (:data:`PARSED_RAW_COLUMNS`) always have their listed type.
+    Records of every message count, with no content deduplication in the
+    result, and no field is retyped: each field keeps the type inferred over
+    all records, except that the entity's checked columns
+    (:data:`PARSED_RAW_COLUMNS`) always have their listed type.
     """
-    decoded = decoded_messages(messages).select("json", "partition", "offset")
+    # Identical bodies hold identical records and the earliest copy comes first,
+    # so the first record per name over all messages is the first record per
+    # name over the distinct bodies at their first arrival; parsing each
+    # distinct body once gives the same rows and the same inferred types.
+    decoded = raw_table(messages)
     if schema is None:
         schema = infer_schema(decoded, "json")
     inferred = dict(schema)

@@ -179,3 +179,33 @@ def test_obstacle_measurements_match_oracle(refreshed, sf):
             assert (None if got is None else tuple(got)) == _measurement(rec.get(col)), (name, col, rec.get(col))
         lighted = rec.get("lighted")
         assert row["lighted"] == (lighted if isinstance(lighted, bool) else row["lighted"])
+
+
+def test_parsed_raw_is_first_record_per_name_over_all_messages(spark, sf):
+    from aerolake.plans.layers import parsed_raw_table
+    from aerolake.sources.topics import TopicSource, read_topic
+
+    best = {}
+    for m in brute.messages(sf, "airport_messages"):
+        if m["value"] is None:
+            continue
+        try:
+            text = m["value"].decode("utf-8")
+        except UnicodeDecodeError:
+            continue
+        for pos, rec in brute.records_of(text):
+            name = rec.get("name")
+            name = name if name is None or isinstance(name, str) else json.dumps(name)
+            key = (m["partition"], m["offset"], pos)
+            if name not in best or key < best[name][0]:
+                best[name] = (key, rec)
+    got = {r["name"]: r for r in parsed_raw_table(read_topic(spark, TopicSource("parquet", sf), "airports"), "airports").collect()}
+    assert set(got) == set(best)
+    for name, (_, rec) in best.items():
+        assert got[name]["_id"] == rec.get("_id")
+        assert got[name]["country"] == rec.get("country")
+        lat = rec.get("lat")
+        if isinstance(lat, str) or lat is None:
+            assert got[name]["lat"] == lat
+        else:
+            assert float(got[name]["lat"]) == float(lat)
