@@ -59,15 +59,30 @@ def write_gold(store: Store, name: str) -> DataFrame:
 
 
 def refresh(spark: SparkSession, source: TopicSource, store: Store, entities: Iterable[str] = tuple(ENTITIES), gold: Iterable[str] = GOLD) -> None:
-    """Rebuild RAW and PROCESSED for ``entities`` and the ``gold`` tables."""
+    """Rebuild RAW and PROCESSED for ``entities`` and the ``gold`` tables.
+
+    Each entity's chain runs in its own driver thread, and each GOLD table
+    starts as soon as the two PROCESSED tables it joins are written.
+    """
     entities = list(entities)
+    gold = list(gold)
 
     def chain(entity: str) -> None:
         write_raw(spark, source, store, entity)
         write_processed(store, entity)
 
-    _parallel(chain, entities)
-    _parallel(lambda name: write_gold(store, name), list(gold))
+    with ThreadPoolExecutor(max_workers=max(1, len(entities) + len(gold))) as pool:
+        done = {e: pool.submit(chain, e) for e in entities}
+
+        def gold_after_inputs(name: str) -> None:
+            for e in GOLD_INPUTS[name]:
+                if e in done:
+                    done[e].result()
+            write_gold(store, name)
+
+        waits = [pool.submit(gold_after_inputs, name) for name in gold]
+        for f in list(done.values()) + waits:
+            f.result()
 
 
 def table_counts(spark: SparkSession, store: Store, names: Iterable[str]) -> DataFrame:
