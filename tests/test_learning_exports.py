@@ -111,3 +111,20 @@ def test_clusters_equal_union_find(spark, store):
     exp = {n: (min(v), len(v)) for v in comps.values() if len(v) >= 3 for n in v}
     got = {r["obstacle_name"]: (r["cluster_id"], r["cluster_size"]) for r in learning.obstacle_clusters(obstacles).collect()}
     assert exp and got == exp
+
+
+def test_pair_count_estimates_within_bounds(spark, store):
+    from aerolake.plans import feeds, layers
+
+    airports, obstacles = store.read("airports_processed"), store.read("obstacles_processed")
+    exact = {}
+    for r in layers.airport_obstacles(airports, obstacles).collect():
+        exact[r["country"]] = exact.get(r["country"], 0) + 1
+    est = {r["country"]: r["est_pairs"] for r in feeds.approx_pair_counts(airports, obstacles).collect()}
+    assert sum(exact.values()) > 1000
+    for country, n in exact.items():
+        e = est.get(country, 0.0)
+        if n >= 1000:
+            assert abs(e - n) <= 0.1 * n, (country, n, e)
+        else:
+            assert abs(e - n) <= 100, (country, n, e)
