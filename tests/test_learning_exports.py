@@ -128,3 +128,25 @@ def test_pair_count_estimates_within_bounds(spark, store):
             assert abs(e - n) <= 0.1 * n, (country, n, e)
         else:
             assert abs(e - n) <= 100, (country, n, e)
+
+
+def test_elevation_imputation_equals_brute_force(spark, store):
+    from aerolake.plans import spatial
+
+    rows = [r for r in store.read("airports_processed").collect() if r["latitude"] is not None and r["longitude"] is not None
+            and not math.isnan(r["latitude"]) and not math.isnan(r["longitude"])]
+
+    def value(r):
+        m = r["elevation_parsed"]
+        return None if m is None else m["value"]
+
+    known = [r for r in rows if value(r) is not None and not math.isnan(value(r)) and r["elevation_parsed"]["unit"] == 0]
+    targets = [r for r in rows if value(r) is None or math.isnan(value(r))]
+    kl = np.array([[r["latitude"], r["longitude"]] for r in known])
+    exp = {}
+    for t in targets:
+        d = brute.haversine(t["latitude"], t["longitude"], kl[:, 0], kl[:, 1])
+        order = sorted(range(len(known)), key=lambda j: (round(float(d[j]), 9), known[j]["name"] is None, known[j]["name"] or ""))[:5]
+        exp[t["name"]] = (round(sum(value(known[j]) for j in order) / len(order), 6), len(order), round(float(max(d[j] for j in order)), 6))
+    got = {r["name"]: (round(r["estimate"], 6), r["n_neighbours"], round(r["max_km"], 6)) for r in spatial.airport_elevation_imputation(store.read("airports_processed")).collect()}
+    assert targets and got == exp
