@@ -397,3 +397,18 @@ def test_infer_schema_unknown_fields_and_name_conflicts(spark, source, sf):
     exp_conf = {n: (len(g["ids"]), g["n"], len(g["countries"])) for n, g in groups.items() if len(g["ids"]) >= 2}
     got_conf = {r["name"]: (r["n_ids"], r["n_records"], r["n_countries"]) for r in feeds.name_conflicts(msgs).collect()}
     assert got_conf == exp_conf
+
+
+def test_nearest_airport_and_airspace_vertex(spark, store):
+    from aerolake.plans.layers import airspace_points
+
+    airports, obstacles = store.read("airports_processed"), store.read("obstacles_processed")
+    exp = _ranked(_points(obstacles), _points(airports), 1)
+    got = {r["obstacle_name"]: [(r["airport_name"], round(r["distance_km"], 6))] for r in spatial.nearest_airport_per_obstacle(airports, obstacles).collect()}
+    assert got == exp
+    airspaces = store.read("airspaces_processed")
+    verts = [(r["name"], r["vertex_lat"], r["vertex_lon"]) for r in airspace_points(airspaces).collect()
+             if r["vertex_lat"] is not None and r["vertex_lon"] is not None and math.isfinite(r["vertex_lat"]) and math.isfinite(r["vertex_lon"])]
+    exp = _ranked(_points(airports), verts, 1)
+    got = {r["airport_name"]: [(r["airspace_name"], round(r["distance_km"], 6))] for r in spatial.nearest_airspace_vertex(airports, airspaces).collect()}
+    assert got == exp
