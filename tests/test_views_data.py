@@ -175,3 +175,64 @@ def test_gold_reports(spark, store):
     sweep = {r["radius_km"]: r["n_pairs"] for r in views.radius_sweep(airports, obstacles).collect()}
     assert sweep[5.0] == len(gold)
     assert [sweep[k] for k in sorted(sweep)] == sorted(sweep.values())
+
+
+def test_remaining_gold_reports(spark, store):
+    from tests import brute
+
+    airports, obstacles, airspaces = (store.read(f"{e}_processed") for e in ("airports", "obstacles", "airspaces"))
+    arows = {r["name"]: r for r in airports.collect()}
+    orows = {r["name"]: r for r in obstacles.collect()}
+    gold = store.read("airport_obstacles").collect()
+    gold_asp = store.read("airport_airspaces").collect()
+
+    pts = [(n, r["latitude"], r["longitude"]) for n, r in arows.items() if n is not None]
+    close = {(a, b) for a, b, _ in brute.pairs_within(pts, pts, 1.0) if a < b}
+    assert {(r["name_a"], r["name_b"]) for r in views.close_airport_pairs(airports).collect()} == close
+
+    pairs = views.obstacle_pairs(airports, obstacles)
+    exp_tall = {}
+    for g in gold:
+        h = orows[g["obstacle_name"]]["height_parsed"]
+        if h is None or not _usable(h["value"]):
+            continue
+        exp_tall.setdefault(g["airport_name"], []).append((-h["value"], g["distance_km"], g["obstacle_name"]))
+    exp_tall = {a: [n for _, _, n in sorted(v)[:3]] for a, v in exp_tall.items()}
+    got_tall = {}
+    for r in sorted(views.tall_obstacles_near_airports(pairs).collect(), key=lambda r: r["rank"]):
+        got_tall.setdefault(r["airport_name"], []).append(r["obstacle_name"])
+    assert got_tall == exp_tall
+
+    for r in views.obstacle_clearance(pairs).collect():
+        a, o = arows[r["airport_name"]], orows[r["obstacle_name"]]
+        ae, oe, oh = a["elevation_parsed"], o["elevation_parsed"], o["height_parsed"]
+        ok = all(m is not None and m["value"] is not None for m in (ae, oe, oh)) and ae["unit"] is not None and ae["unit"] == oe["unit"] == oh["unit"]
+        if ok:
+            assert r["unit"] == ae["unit"]
+            assert r["top_above_airport"] == pytest.approx(oe["value"] + oh["value"] - ae["value"], nan_ok=True)
+        else:
+            assert r["top_above_airport"] is None and r["unit"] is None
+
+    exp_types = {}
+    for g in gold_asp:
+        k = (g["country"], g["type"])
+        n, names, mn = exp_types.get(k, (0, set(), math.inf))
+        names.add(g["airport_name"])
+        exp_types[k] = (n + 1, names, min(mn, g["distance_km"]))
+    got_types = {(r["country"], r["type"]): (r["n_pairs"], r["n_airports"], r["min_km"]) for r in views.gold_type_counts(store.read("airport_airspaces")).collect()}
+    assert got_types == {k: (n, len(names), mn) for k, (n, names, mn) in exp_types.items()}
+
+    exposed = {g["airport_name"] for g in gold}
+    exp_clear = {(n, r["country"]) for n, r in arows.items() if _usable(r["latitude"], r["longitude"]) and n not in exposed}
+    assert {(r["airport_name"], r["country"]) for r in views.airports_without_obstacles(airports, store.read("airport_obstacles")).collect()} == exp_clear
+
+    inv = {r["name"] for r in airspaces.collect() if _usable(r["lowerLimit_value"], r["upperLimit_value"])
+           and r["lowerLimit_unit"] is not None and r["lowerLimit_unit"] == r["upperLimit_unit"] and r["lowerLimit_value"] > r["upperLimit_value"]}
+    assert {r["name"] for r in views.airspace_limit_inversions(airspaces).collect()} == inv
+
+    grid = {}
+    for r in orows.values():
+        if _on_globe(r["latitude"], r["longitude"]):
+            k = (math.floor(r["latitude"]), math.floor(r["longitude"]))
+            grid[k] = grid.get(k, 0) + 1
+    assert {(r["cell_lat"], r["cell_lon"]): r["n_obstacles"] for r in views.obstacle_density_grid(obstacles).collect()} == grid
