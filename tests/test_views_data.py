@@ -234,5 +234,10 @@ def test_remaining_gold_reports(spark, store):
     for r in orows.values():
         if _on_globe(r["latitude"], r["longitude"]):
             k = (math.floor(r["latitude"]), math.floor(r["longitude"]))
-            grid[k] = grid.get(k, 0) + 1
-    assert {(r["cell_lat"], r["cell_lon"]): r["n_obstacles"] for r in views.obstacle_density_grid(obstacles).collect()} == grid
+            n, top, lit = grid.get(k, (0, None, 0))
+            h = r["height_parsed"]["value"] if r["height_parsed"] is not None else None
+            if _usable(h):
+                top = h if top is None else max(top, h)
+            grid[k] = (n + 1, top, lit + (r["lighted"] is True))
+    got = {(r["cell_lat"], r["cell_lon"]): (r["n_obstacles"], r["max_height"], r["n_lighted"]) for r in views.obstacle_density_grid(obstacles).collect()}
+    assert got == grid
