@@ -15,9 +15,14 @@ from aerolake.sources.topics import TopicSource, read_topic
 from tests import brute
 
 
-@pytest.fixture(scope="module")
-def sf(data_dir):
-    return f"{data_dir}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request, data_dir):
+    import os
+
+    path = f"{data_dir}/{request.param}"
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} tables not present")
+    return path
 
 
 @pytest.fixture(scope="module")
