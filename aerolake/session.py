@@ -6,10 +6,11 @@ for local runs and tests; on a cluster the caller's session is used as is.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs rely on: UTC timestamps, adaptive execution (runtime
 #: broadcast of small shuffle outputs, skew-join splitting, partition
@@ -52,8 +53,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only a local session without one gets a fresh folder of its own; on a
-    cluster the setting is required, since a machine-local folder would not be
+    Only a session whose driver and executors are one process (master ``local``
+    or ``local[...]``) gets a fresh folder of its own when none is set; anywhere
+    else the setting is required, since a machine-local folder would not be
     visible to executors on other hosts.
     """
     sc = spark.sparkContext
@@ -62,7 +64,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="aerolake-ckpt-")
     sc.setCheckpointDir(folder)
@@ -72,3 +74,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder, and read back.
+
+    Cuts the lineage: later steps start from files that every executor can
+    read, so a lost executor costs only its own tasks. Parquet keeps the copy
+    small and lets later steps read single columns.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -134,3 +134,20 @@ def test_number_in_key_splits_a_hot_key(spark):
     for key in {k for k, _ in rows}:
         for i, o in enumerate(sorted(o for k, o in rows if k == key)):
             assert got[(key, o)] == i + 1
+
+
+def test_components_of_a_long_shuffled_chain(spark):
+    """6,000 vertices in random order along one chain, beside a short one, stay two components."""
+    import random
+
+    from aerolake.operators.components import connected_components
+
+    names = [f"v{i:05d}" for i in range(6010)]
+    random.Random(7).shuffle(names)
+    long, short = names[:6000], names[6000:]
+    edges = [*zip(long, long[1:]), *zip(short, short[1:]), (long[0], long[0])]
+    got = connected_components(
+        spark.createDataFrame([(n,) for n in [*names, "w"]], "id string"), spark.createDataFrame(edges, "src string, dst string")
+    )
+    found = {r["id"]: r["component"] for r in got.collect()}
+    assert found == {**{n: min(long) for n in long}, **{n: min(short) for n in short}, "w": "w"}
