@@ -37,6 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.llm.spanning import least_linked
 from aerolake.llm.text_hash import mix, shingle_sets
 from aerolake.operators.components import component_stars
 from aerolake.session import stored
@@ -201,19 +202,6 @@ def _similar(sets: list[np.ndarray], ids: np.ndarray, left: np.ndarray, right: n
     return left[i], right[j]
 
 
-def _spanning(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The least member reachable from each of ``size`` members over links ``a``-``b``."""
-    label = np.arange(size)
-    while True:
-        new = label.copy()
-        np.minimum.at(new, a, label[b])
-        np.minimum.at(new, b, label[a])
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def _compare_families(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``(src, dst)`` links that connect exactly what similar pairs connect, family by family."""
     counts = families.groupBy(F.col("family").alias("of")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
@@ -227,7 +215,7 @@ def _compare_families(families: DataFrame, sets: DataFrame, percent: int) -> Dat
         low, high = int(group["low"].iloc[0]), int(group["high"].iloc[0])
         held = [np.frombuffer(x, dtype=np.uint64) for x in group["shingles"]]
         a, b = _similar(held, ids, np.flatnonzero(block == low), np.flatnonzero(block == high), percent)
-        root = _spanning(len(ids), a, b)
+        root = least_linked(len(ids), a, b)
         linked = np.flatnonzero(root != np.arange(len(ids)))
         return pd.DataFrame({"src": ids[linked], "dst": ids[root[linked]]})
 
