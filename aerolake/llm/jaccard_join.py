@@ -37,6 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.llm.labelled import select_ids
 from aerolake.llm.spanning import least_linked
 from aerolake.llm.text_hash import mix, shingle_sets
 from aerolake.operators.components import component_stars
@@ -48,8 +49,6 @@ COMMON = 32
 BLOCK = 256
 #: Shingle columns of an incidence matrix held at a time.
 COLUMNS = 8192
-#: Id lists up to this length are sent to every task instead of being shuffled.
-SMALL_IDS = 1_000_000
 
 _ORDER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -224,11 +223,8 @@ def _compare_families(families: DataFrame, sets: DataFrame, percent: int) -> Dat
 
 def _shingles_of(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
     """``(id, shingles)`` of the documents listed in ``ids``, hashed again from their texts."""
-    wanted = ids.select(F.col("id").alias("wanted"))
-    if ids.count() <= SMALL_IDS:
-        wanted = F.broadcast(wanted)
     slim = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    slim = slim.join(wanted, F.col("id") == F.col("wanted"), "left_semi")
+    slim = select_ids(slim, ids.select("id"), "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

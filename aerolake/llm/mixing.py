@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.llm.text_hash import SPACE
 from aerolake.session import stored
 
 #: Words in a block, slots in a shard, and documents numbered together in one task, about.
@@ -184,3 +185,36 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
     taken = pieces.groupBy(F.col("number").alias("of"), F.col("begin").alias("at")).agg(F.sum("words").alias("taken"))
     mine = (F.col("number") == F.col("of")) & (F.col("begin") == F.col("at")) & (F.col("size") > 0)
     return placed.join(taken, mine, "left").select("id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, block: int, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 0) -> DataFrame:
+    """The mix itself: a row for each part of a document in each slot, with all columns of ``docs``.
+
+    The text column holds the part, with the white space around its words; parts of
+    one pass put together give the document again. Blocks should be longer than most documents,
+    so that these stay whole. Ids should be unique: parts drawn for an id are
+    cut from every row that has it.
+    """
+    measured = measure(docs, id_col, text_col, source_col)
+    sources = plan_sources(measured, weights, most)
+    placed = stored(place_documents(source_table(measured, sources)), "placed")
+    pieces = mixed_pieces(placed, draw_slots(measured, sources, seed, block, most), block)
+    drawn = pieces.groupBy(F.col("id").alias("drawn_id")).agg(F.sort_array(F.collect_list(F.struct("turn", "first", "words"))).alias("drawn_parts"))
+
+    @F.pandas_udf("array<string>")
+    def cut(texts: pd.Series, first: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([cut_words(t, a, n) for t, a, n in zip(texts, first, words)])
+
+    joined = docs.join(drawn, F.col(f"`{id_col}`") == F.col("drawn_id"))
+    parts = F.explode(cut(F.col(f"`{text_col}`"), F.col("drawn_parts.first"), F.col("drawn_parts.words")))
+    return joined.withColumn(text_col, parts).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
+def cut_words(text: str, first: Sequence[int], words: Sequence[int]) -> list[str]:
+    """Parts of ``text`` of so many words from word ``first`` on; the parts of a whole text join up to it."""
+    data = text.encode()
+    inside = ~SPACE[np.frombuffer(data, dtype=np.uint8)]
+    starts = np.flatnonzero(inside & ~np.concatenate((np.zeros(1, bool), inside[:-1])))
+    bounds = np.append(starts, len(data))
+    bounds[0] = 0
+    return [data[bounds[a] : bounds[a + n]].decode() for a, n in zip(first, words)]

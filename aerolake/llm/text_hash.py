@@ -14,6 +14,7 @@ every task and every run gives the same hash for the same word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,13 @@ CHUNK_BYTES = 1 << 21
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
+
 _BASE = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
+_BYTE_VALUES = _BYTE_VALUES[LOWER]
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -71,19 +75,26 @@ def _chunks(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Hashed words of a string column, a group of rows at a time.
+class Words(NamedTuple):
+    """Words of a group of rows: those of the ``i``-th row are ``bounds[i]`` to ``bounds[i + 1]``, in text order."""
 
-    Yields ``(first row, hashes, bounds)``: the words of the group's ``i``-th row
-    are ``hashes[bounds[i]:bounds[i + 1]]``, in text order.
-    """
+    bounds: np.ndarray
+    hashes: np.ndarray
+    #: The first four bytes, lower-cased, and the last two, as numbers; shorter words are filled up with zeros.
+    beginnings: np.ndarray
+    endings: np.ndarray
+
+
+def words_of(texts: pa.Array, edges: bool = False) -> Iterator[Words]:
+    """The words of a string column, a group of rows at a time; beginnings and endings only with ``edges``."""
     data, bounds = text_buffer(texts)
     for first, last in _chunks(bounds):
         start, end = int(bounds[first]), int(bounds[last])
         rows = bounds[first : last + 1] - start
         part = data[start:end]
         if not len(part):
-            yield first, np.zeros(0, np.uint64), np.zeros(last - first + 1, np.int64)
+            none = np.zeros(0, np.uint64)
+            yield Words(np.zeros(last - first + 1, np.int64), none, none, none)
             continue
         inside = ~SPACE[part]
         cut = np.zeros(len(part) + 1, dtype=bool)
@@ -96,7 +107,16 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUES[part] * _power_table(_BASE, len(part))[: len(part)], out=sums[1:])
         hashes = mix((sums[stop] - sums[begin]) * _power_table(_INVERSE, len(part))[begin])
-        yield first, hashes, np.searchsorted(begin, rows)
+        places = np.searchsorted(begin, rows)
+        if not edges:
+            yield Words(places, hashes, hashes[:0], hashes[:0])
+            continue
+        lower = np.concatenate((LOWER[part], np.zeros(4, np.uint8)))
+        beginnings = np.zeros(len(begin), dtype=np.uint64)
+        for k in range(4):
+            beginnings = beginnings * np.uint64(256) + np.where(begin + k < stop, lower[begin + k], 0).astype(np.uint64)
+        endings = lower[stop - 1].astype(np.uint64) * np.uint64(256) + np.where(stop - 2 >= begin, lower[stop - 2], 0).astype(np.uint64)
+        yield Words(places, hashes, beginnings, endings)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -106,7 +126,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     without words has none.
     """
     factors = [np.uint64(pow(0xD6E8FEB86659FD93, k + 1, 1 << 64)) for k in range(width)]
-    for _, words, bounds in word_hashes(texts):
+    for bounds, words, _, _ in words_of(texts):
         joined = np.zeros(max(len(words) - width + 1, 0), dtype=np.uint64)
         for k, factor in enumerate(factors):
             joined += words[k : k + len(joined)] * factor

@@ -85,3 +85,17 @@ def test_mix_comes_near_its_targets_and_reruns_agree(spark):
     again = mixing.mixture(df.repartition(7)).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, got))
     assert mixing.mixture(df.limit(0)).count() == 0
+
+
+def test_mixed_documents_hold_whole_parts(spark):
+    rows = [(i, f" é{i}\n" + "w\t\u00a0x " * (i % 40) + "end ", "ab"[i % 2], 9) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    got = mixing.mixed_documents(df, block=64).collect()
+    parts = defaultdict(list)
+    for r in got:
+        assert r["text"] in rows[r["doc_id"]][1] and r["source"] == rows[r["doc_id"]][2]
+        parts[r["doc_id"]].append(r["text"])
+    whole = sum("".join(parts[i][: k + 1]) == rows[i][1] for i in parts for k in range(len(parts[i])))
+    assert whole > 150
+    words = sum(len(r["text"].split()) for r in got)
+    assert words == pytest.approx(sum(len(r[1].split()) for r in rows), rel=0.05)
