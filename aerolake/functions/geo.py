@@ -145,6 +145,9 @@ def segment_distance_km(lon, lat, ax, ay, bx, by) -> Column:
     the haversine formula; both end points are measured too.
     """
     px, py, ax, ay, bx, by = map(_col, (lon, lat, ax, ay, bx, by))
+    # The segment is moved by whole turns so that it starts within half a turn of the point.
+    turn = F.round((px - ax) / 360) * 360
+    ax, bx = ax + turn, bx + turn
     k = F.cos(F.radians(py))
     dx, dy = (bx - ax) * k, by - ay
     wx, wy = (px - ax) * k, py - ay

@@ -39,6 +39,18 @@ def first_char(text) -> Column:
     return F.regexp_extract(_col(text), r"^\s*(\S)", 1)
 
 
+def parse_json(text) -> Column:
+    """A text that is exactly one JSON value, as a variant; NULL for any other text.
+
+    The parser stops after the first value. Text after it, or a second value, cannot
+    stand both inside an array and inside an object, so both are tried.
+    """
+    text = _col(text)
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when((F.size(listed) == 1) & named.isNotNull(), F.get(listed, 0))
+
+
 def body_records(body, value_type: str = RECORD_MAP) -> Column:
     """Array of the records a body holds, NULL elements marking non-objects.
 
@@ -48,12 +60,8 @@ def body_records(body, value_type: str = RECORD_MAP) -> Column:
     ``variant`` to keep each value's JSON kind.
     """
     body = _col(body)
-    head = F.when(F.is_valid_utf8(body), first_char(body))
-    as_array = F.transform(F.from_json(body, "array<string>"), lambda e: F.from_json(e, value_type))
-    return (
-        F.when(head == "[", as_array)
-        .when(head == "{", F.array(F.from_json(body, value_type)))
-    )
+    texts = F.when(first_char(body) == "[", F.from_json(body, "array<string>")).otherwise(F.array(body))
+    return F.zip_with(texts, record_variants(body), lambda text, record: F.when(record.isNotNull(), F.from_json(text, value_type)))
 
 
 def field(record, name: str) -> Column:
@@ -103,7 +111,7 @@ def canonical_json(text) -> Column:
     1.0) get the same text. Numbers written with an exponent are held as
     doubles; a trailing ``.0`` is removed from those outside strings.
     """
-    return canonical_variant(F.try_parse_json(_col(text)))
+    return canonical_variant(parse_json(text))
 
 
 def canonical_variant(v) -> Column:
@@ -120,7 +128,7 @@ def record_variants(body) -> Column:
     Positions match :func:`body_records`.
     """
     body = _col(body)
-    v = F.try_parse_json(F.when(F.is_valid_utf8(body), body))
+    v = parse_json(F.when(F.is_valid_utf8(body), body))
     elems = F.coalesce(
         F.try_variant_get(v, "$", "array<variant>"),
         F.when(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.array(v)),

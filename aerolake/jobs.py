@@ -21,7 +21,7 @@ from aerolake.plans import refresh as rf
 from aerolake.session import apply_recommended_conf
 from aerolake.sources import api
 from aerolake.streaming import jobs as streams
-from aerolake.sources.store import Store, read_collection
+from aerolake.sources.store import SERVED, Store, read_collection
 from aerolake.sources.topics import ENTITIES, TopicSource, append_messages, read_topic
 
 
@@ -142,8 +142,14 @@ def obstacles_raw_parsed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def collection_scan(spark: SparkSession, source_dir: str, collection: str = "airport_obstacles") -> DataFrame:
     """Every row of one published collection as the latest full refresh stored it."""
+    return _published(spark, source_dir, collection)
+
+
+def _published(spark: SparkSession, source_dir: str, collection: str) -> DataFrame:
+    """A collection of the configured store; a full refresh runs first only where the store has no such table."""
     source, store = _setup(spark, source_dir)
-    rf.full_refresh(spark, source, store)
+    if collection in SERVED and not store.has(collection):
+        rf.full_refresh(spark, source, store)
     return read_collection(store, collection)
 
 
@@ -189,9 +195,7 @@ def preview(spark: SparkSession, source_dir: str, collection: str = "airport_obs
         "airspaces_processed": ["name"],
         "obstacles_processed": ["name"],
     }
-    source, store = _setup(spark, source_dir)
-    rf.full_refresh(spark, source, store)
-    return views.preview(read_collection(store, collection), orders[collection], n)
+    return views.preview(_published(spark, source_dir, collection), orders[collection], n)
 
 
 def airport_geojson_export(spark: SparkSession, source_dir: str) -> DataFrame:

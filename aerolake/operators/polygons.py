@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.geo import (
@@ -71,33 +71,40 @@ def _cells(polys: DataFrame, pad_km: float) -> DataFrame:
     cosw = F.cos(F.radians(widest))
     pad_lon = F.when(cosw > 1e-6, F.lit(pad_lat) / cosw).otherwise(F.lit(360.0))
     pad_lon = F.when(F.lit(pad_km) > 0, pad_lon).otherwise(F.lit(0.0))
-    lo_lon = F.greatest(F.col("min_lon") - pad_lon, F.lit(-180.0))
-    hi_lon = F.least(F.col("max_lon") + pad_lon, F.lit(180.0))
-    # Boxes entirely off the globe (lo > hi after clamping) get no cells.
-    lon_cells = F.when(lo_lon <= hi_lon, F.sequence(F.floor(lo_lon), F.floor(hi_lon)))
+    # Cells go round the globe; boxes entirely off it get none.
+    lo_lon = F.greatest(F.col("min_lon"), F.lit(-180.0)) - pad_lon
+    hi_lon = F.least(F.col("max_lon"), F.lit(180.0)) + pad_lon
+    on_globe = (F.col("min_lon") <= 180) & (F.col("max_lon") >= -180)
+    some = F.array_distinct(F.transform(F.sequence(F.floor(lo_lon), F.floor(hi_lon)), _around))
+    every = F.sequence(F.lit(-180).cast("long"), F.lit(179).cast("long"))
+    lon_cells = F.when(on_globe & (hi_lon - lo_lon < 359), some).when(on_globe, every)
     lat_cells = F.when(lo_lat <= hi_lat, F.sequence(F.floor(lo_lat), F.floor(hi_lat)))
     return polys.select("_key", F.explode(lon_cells).alias("_cx"), lat_cells.alias("_lat_cells")).select(
         "_key", "_cx", F.explode("_lat_cells").alias("_cy")
     )
 
 
-def _candidates(points: DataFrame, lat: str, lon: str, table: DataFrame, pad_km: float) -> DataFrame:
-    """Point rows joined to the polygon rows whose padded box cell they fall in."""
-    pts = points.where(is_usable(lat, lon)).withColumn("_cx", F.floor(F.col(lon))).withColumn("_cy", F.floor(F.col(lat)))
-    # Longitudes outside [-180, 180] never meet a clamped cell, like points off the globe.
-    pairs = pts.join(_cells(table, pad_km), ["_cx", "_cy"]).drop("_cx", "_cy")
-    return pairs.join(table, pairs["_key"].eqNullSafe(table["_key"])).drop(table["_key"])
+def _around(cell: Column) -> Column:
+    """A longitude cell as one of -180 to 179."""
+    return F.pmod(cell + 180, F.lit(360)) - 180
+
+
+def _point_cell(points: DataFrame, lat: str, lon: str) -> DataFrame:
+    """Points on the globe with their one-degree cell."""
+    on_globe = points.where(F.col(lon).between(-180, 180))
+    return on_globe.withColumn("_cx", _around(F.floor(F.col(lon)))).withColumn("_cy", F.floor(F.col(lat)))
 
 
 def points_in_polygons(points: DataFrame, lat: str, lon: str, table: DataFrame) -> DataFrame:
-    """Every (point, polygon) pair with the point inside (even-odd rule, holes excluded).
+    """Every (point, polygon) pair with the point inside (even-odd rule per ring, holes excluded).
 
     Candidates are the points inside a polygon's bounding box. Each ring edge
     is listed once per one-degree latitude band it spans, and a candidate
     meets only the edges of its polygon in its own band, which are the only
     ones a ray from the point towards +x can cross. Crossings are counted per
-    (point, polygon, part) by plain column expressions, and an odd count
-    means inside that part (holes of the part flip the parity).
+    (point, polygon, part, ring) by plain column expressions, and an odd count
+    means inside that ring. A point is inside a part when it is inside the
+    outline and in none of the holes.
     """
     spark = points.sparkSession
     checkpoint_dir(spark)
@@ -106,16 +113,14 @@ def points_in_polygons(points: DataFrame, lat: str, lon: str, table: DataFrame)
     ids = table.withColumn("_pid", F.monotonically_increasing_id()).checkpoint()
     boxes = ids.select("_pid", "min_lon", "max_lon", "min_lat", "max_lat")
     cells = _cells(boxes.withColumnRenamed("_pid", "_key"), 0.0).withColumnRenamed("_key", "_pid")
-    cand = pts.withColumn("_cx", F.floor(F.col(lon))).withColumn("_cy", F.floor(F.col(lat))).join(
-        cells, ["_cx", "_cy"]
-    ).drop("_cx")
+    cand = _point_cell(pts, lat, lon).join(cells, ["_cx", "_cy"]).drop("_cx")
     cand = cand.join(boxes, "_pid")
     in_box = F.col(lat).between(F.col("min_lat"), F.col("max_lat")) & F.col(lon).between(F.col("min_lon"), F.col("max_lon"))
     cand = cand.where(in_box).select("_rid", "_pid", "_cy", F.col(lon).alias("_px"), F.col(lat).alias("_py"))
     edges = _part_edges(ids)
     bands = edges.select(
-        "_pid", "_part", "ax", "ay", "bx", "by",
-        F.explode(F.sequence(F.floor(F.least("ay", "by")), F.floor(F.greatest("ay", "by")))).alias("_cy"),
+        "_pid", "_part", "_ring", "ax", "ay", "bx", "by",
+        F.explode(F.sequence(_band(F.least("ay", "by")), _band(F.greatest("ay", "by")))).alias("_cy"),
     )
     j = cand.join(bands, ["_pid", "_cy"])
     px, py = F.col("_px"), F.col("_py")
@@ -123,21 +128,28 @@ def points_in_polygons(points: DataFrame, lat: str, lon: str, table: DataFrame)
     # The straddle test guards the division: it implies ay != by.
     straddles = (ay > py) != (by > py)
     crosses = F.when(straddles, px < (bx - ax) * (py - ay) / (by - ay) + ax).otherwise(F.lit(False))
-    parity = j.where(crosses).groupBy("_rid", "_pid", "_part").agg(F.count(F.lit(1)).alias("_n"))
-    inside = parity.where(F.col("_n") % 2 == 1).select("_rid", "_pid").distinct()
+    parity = j.where(crosses).groupBy("_rid", "_pid", "_part", "_ring").agg(F.count(F.lit(1)).alias("_n"))
+    around = parity.where(F.col("_n") % 2 == 1).groupBy("_rid", "_pid", "_part").agg(F.max("_ring").alias("_last"))
+    # The outline is ring 0; a hole around the point has a greater number.
+    inside = around.where(F.col("_last") == 0).select("_rid", "_pid").distinct()
     out = inside.join(pts, "_rid").join(ids.drop("polys"), "_pid")
     return out.select(*cols, *[c for c in ids.columns if c not in ("polys", "_pid") and c not in cols])
 
 
+def _band(lat: Column) -> Column:
+    """The one-degree latitude band of a vertex; those off the globe share the band beyond each pole."""
+    return F.floor(F.greatest(F.least(lat, F.lit(91.0)), F.lit(-91.0)))
+
+
 def _part_edges(table: DataFrame) -> DataFrame:
-    """Ring edges with their polygon row (``_pid``) and part (``_part``, the polygon of a MultiPolygon)."""
+    """Ring edges with their polygon row (``_pid``), part (``_part``, the polygon of a MultiPolygon) and ring."""
     parts = table.select("_pid", F.posexplode("polys").alias("_part", "poly"))
-    rings = parts.select("_pid", "_part", F.explode("poly").alias("ring")).where(F.size("ring") > 0)
-    idx = rings.select("_pid", "_part", "ring", F.explode(F.sequence(F.lit(0), F.size("ring") - 1)).alias("i"))
+    rings = parts.select("_pid", "_part", F.posexplode("poly").alias("_ring", "ring")).where(F.size("ring") > 0)
+    idx = rings.select("_pid", "_part", "_ring", "ring", F.explode(F.sequence(F.lit(0), F.size("ring") - 1)).alias("i"))
     a = F.get(F.col("ring"), F.col("i"))
     b = F.get(F.col("ring"), (F.col("i") + 1) % F.size("ring"))
     edges = idx.select(
-        "_pid", "_part", F.get(a, 0).alias("ax"), F.get(a, 1).alias("ay"), F.get(b, 0).alias("bx"), F.get(b, 1).alias("by")
+        "_pid", "_part", "_ring", F.get(a, 0).alias("ax"), F.get(a, 1).alias("ay"), F.get(b, 0).alias("bx"), F.get(b, 1).alias("by")
     )
     return edges.where(is_usable("ax", "ay", "bx", "by"))
 
@@ -156,15 +168,14 @@ def polygon_edges(table: DataFrame) -> DataFrame:
     return edges.where(is_usable("ax", "ay", "bx", "by"))
 
 
-def points_near_polygons(points: DataFrame, lat: str, lon: str, table: DataFrame, radius_km: float, key: str | None = None) -> DataFrame:
+def points_near_polygons(points: DataFrame, lat: str, lon: str, table: DataFrame, radius_km: float) -> DataFrame:
     """Every (point, polygon) pair closer than ``radius_km``, with ``distance_km`` (0 inside).
 
     Points inside a polygon get distance 0. Other distances come from an
     edge-level join: each ring edge is listed in the one-degree cells of its
     bounding box padded by the radius, points meet only the edges of their
-    cell, and the least edge distance per (point, polygon) is kept. ``key``
-    names a column identifying a point row (NULL allowed); without it all
-    point columns identify the row.
+    cell, and the least edge distance per (point, polygon) is kept. Both go
+    round the antimeridian. All point columns identify a point row.
     """
     checkpoint_dir(points.sparkSession)
     cols = [c for c in points.columns]
@@ -177,7 +188,7 @@ def points_near_polygons(points: DataFrame, lat: str, lon: str, table: DataFrame
         F.least("ax", "bx").alias("min_lon"), F.greatest("ax", "bx").alias("max_lon"),
     ).withColumn("_key", F.monotonically_increasing_id()).checkpoint()
     cells = _cells(boxes, radius_km * 1.01 + 1.0)
-    cand = pts.withColumn("_cx", F.floor(F.col(lon))).withColumn("_cy", F.floor(F.col(lat))).join(cells, ["_cx", "_cy"])
+    cand = _point_cell(pts, lat, lon).join(cells, ["_cx", "_cy"])
     cand = cand.join(boxes.select("_key", "_ekey", "ax", "ay", "bx", "by"), "_key").drop("_key", "_cx", "_cy")
     d = segment_distance_km(lon, lat, "ax", "ay", "bx", "by")
     near = cand.withColumn("_d", d).where(F.col("_d") < F.lit(float(radius_km)))

@@ -181,12 +181,25 @@ OBSTACLE_TYPING = EntityTyping(
 TYPINGS = {"airports": AIRPORT_TYPING, "airspaces": AIRSPACE_TYPING, "obstacles": OBSTACLE_TYPING}
 
 
+def free_names(names: Sequence[str], taken: Sequence[str]) -> dict[str, str]:
+    """A column name for each field. Column names ignore case, so a field whose name is taken gets a number: ``Name_2``."""
+    used, found = {t.lower() for t in taken}, {}
+    for name in names:
+        n, free = 1, name
+        while free.lower() in used:
+            n, free = n + 1, f"{name}_{n + 1}"
+        used.add(free.lower())
+        found[name] = free
+    return found
+
+
 def type_records(records: DataFrame, typing: EntityTyping, extra: Sequence[tuple[str, str]] = (), keep: Sequence[str] = ("partition", "offset", "pos"), record: str = "record") -> DataFrame:
-    """Typed columns of each record, then ``extra`` pass-through fields with their types."""
+    """Typed columns of each record, then ``extra`` pass-through fields with their types (see :func:`free_names`)."""
     r = F.col(record)
     cols = [builder(r).alias(name) for name, builder in typing.columns]
-    taken = set(typing.names) | set(typing.consumed) | set(keep)
-    cols += [typed(field(r, name), ddl).alias(name) for name, ddl in extra if name not in taken]
+    passed = {name: ddl for name, ddl in extra if name not in typing.names and name not in typing.consumed}
+    names = free_names(list(passed), [*typing.names, *keep])
+    cols += [typed(field(r, name), ddl).alias(names[name]) for name, ddl in passed.items()]
     return records.select(*keep, *cols)
 
 
@@ -195,4 +208,5 @@ def as_inferred_columns(records: DataFrame, schema: Sequence[tuple[str, str]], k
     r = F.col(record)
     order = [n for n in first if n in dict(schema)] + [n for n, _ in schema if n not in first]
     types = dict(schema)
-    return records.select(*keep, *[typed(field(r, n), types[n]).alias(n) for n in order])
+    names = free_names(order, keep)
+    return records.select(*keep, *[typed(field(r, n), types[n]).alias(names[n]) for n in order])

@@ -4,7 +4,9 @@ A plain ``lag`` or running ``max`` over ``Window.partitionBy(key)`` sorts
 each key's rows in a single task; a key holding a third of the data would
 then hold up the whole job. :func:`previous_value` range-partitions rows on
 (key, order) so a hot key spreads over many tasks and carries the last row
-of each partition over to the next. :func:`max_before` splits each key by a
+of each partition over to the next. Partition bounds are sampled, so the partitioned
+rows are checkpointed before anything is summarised from them: every step sees the
+same partitions. :func:`max_before` splits each key by a
 bucket of bounded size (such as an offset range), scans inside each (key,
 bucket), and carries a per-bucket maximum across buckets. Results equal a
 single scan over the key.
@@ -17,6 +19,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.session import checkpoint_dir
+
+
+def _in_ranges(df: DataFrame, partitions: int, order: Sequence) -> DataFrame:
+    """``df`` cut into ranges of ``order``, numbered in ``_pid``, and checkpointed."""
+    checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str = "previous", partitions: int | None = None, descending: bool = False) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same key by ``order``, and ``has_<out>``.
@@ -34,7 +44,7 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
     sort_cols = [*keys, *order]
     sort_exprs = [F.col(k) for k in keys] + [F.col(c).desc() if descending else F.col(c) for c in order]
     d = df.dropDuplicates(sort_cols)
-    d = d.repartitionByRange(n, *sort_exprs).withColumn("_pid", F.spark_partition_id())
+    d = _in_ranges(d, n, sort_exprs)
     w = Window.partitionBy("_pid").orderBy(*sort_exprs)
     tagged = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)], F.col(value).alias("v"))
     d = d.withColumn("_prev_in", F.lag(tagged, 1).over(w)).withColumn("_first_in", F.row_number().over(w) == 1)
@@ -89,7 +99,7 @@ def number_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], out:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [*keys, *order]
-    d = df.repartitionByRange(n, *sort_cols).withColumn("_pid", F.spark_partition_id())
+    d = _in_ranges(df, n, sort_cols)
     d = d.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order)))
     counts = d.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
     before = F.sum("_c").over(Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.geo import is_usable
-from aerolake.functions.records import RECORD_KINDS, canonical_json, decode_payload, field
+from aerolake.functions.records import RECORD_KINDS, canonical_json, decode_payload, field, parse_json
 from aerolake.operators.radius_join import radius_join
 from aerolake.operators.records import explode_records, field_statistics
 from aerolake.operators.sequence import max_before
@@ -59,7 +59,7 @@ def rejection_reason(value) -> F.Column:
     """Why a message body is not a record or an array of records, NULL if it is."""
     v = F.col(value) if isinstance(value, str) else value
     text = decode_payload(v)
-    parsed = F.try_parse_json(text)
+    parsed = parse_json(text)
     is_object = F.try_variant_get(parsed, "$", "map<string,variant>").isNotNull()
     elems = F.try_variant_get(parsed, "$", "array<variant>")
     has_object = F.exists(elems, lambda e: F.try_variant_get(e, "$", "map<string,variant>").isNotNull())

@@ -24,6 +24,7 @@ from aerolake.operators.dedup import last_per_key
 from aerolake.operators.records import AIRPORT_TYPING, explode_records, type_records
 from aerolake.operators.sequence import number_in_key, previous_value
 from aerolake.plans.feeds import distinct_bodies
+from aerolake.session import table_exists
 
 TIME_ORDER = ("timestamp", "partition", "offset", "pos")
 
@@ -160,7 +161,7 @@ def merge_history(spark, observations_path: str, history_path: str, messages: Da
     earlier ones split periods exactly as a full rebuild would. Returns the
     whole history as stored.
     """
-    from aerolake.session import checkpoint_dir
+    from aerolake.session import checkpoint_dir, table_exists
 
     checkpoint_dir(spark)
     bucket = F.pmod(F.xxhash64("_id"), F.lit(HISTORY_BUCKETS)).cast("int")
@@ -172,11 +173,9 @@ def merge_history(spark, observations_path: str, history_path: str, messages: Da
         .checkpoint()
     )
     touched = [r["_bucket"] for r in new.select("_bucket").distinct().collect()]
-    try:
+    stored = None
+    if table_exists(spark, observations_path):
         stored = spark.read.parquet(observations_path).where(F.col("_bucket").isin(touched))
-        stored.limit(0).collect()
-    except Exception:
-        stored = None
     both = new if stored is None else stored.unionByName(new)
     observations = both.dropDuplicates(list(OCCURRENCE_KEY)).checkpoint()
     periods = history_periods(observations.drop("_bucket")).withColumn("_bucket", bucket).checkpoint()

@@ -10,6 +10,7 @@ import re
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs rely on: UTC timestamps, adaptive execution (runtime
@@ -71,6 +72,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table is stored at ``path``. Only a missing path means no; other errors are raised."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -66,7 +66,11 @@ def fetch_pages(requests: DataFrame, headers: dict | None = None, fetcher: Calla
                         break
             yield pd.DataFrame(rows, columns=["entity", "url", "page", "attempt", "fetched_at", "status", "content_type", "body"])
 
-    return requests.select("entity", "url", F.col("page").cast("int")).mapInPandas(run, RESPONSE_SCHEMA)
+    # Dealt out on purpose: requests are few and small, but each one waits for a reply.
+    spark = requests.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt = requests.select("entity", "url", F.col("page").cast("int")).repartition(tasks, "url", "page")
+    return dealt.mapInPandas(run, RESPONSE_SCHEMA)
 
 
 def page_requests(pages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.session import scratch_path
+from aerolake.session import scratch_path, table_exists
 
 #: Collections served to readers (RAW tables are not served).
 SERVED = (
@@ -74,6 +74,10 @@ class Store:
             return reader.option(self.name_option, name).load()
         return reader.load(self.path(name))
 
+    def has(self, name: str) -> bool:
+        """Whether collection ``name`` is stored. Connectors that create collections on demand always have it."""
+        return bool(self.name_option) or table_exists(SparkSession.active(), self.path(name))
+
     def write_and_read(self, df: DataFrame, name: str) -> DataFrame:
         """Write a collection and return it read back, cutting the lineage."""
         self.write(df, name)

@@ -24,6 +24,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from aerolake.session import table_exists
+
 #: Columns of a topic as a Kafka reader returns them.
 MESSAGE_SCHEMA = StructType(
     [
@@ -128,11 +130,8 @@ def append_messages(messages: DataFrame, source: TopicSource, entity: str) -> No
         return
     spark = messages.sparkSession
     path = source.log_path(entity)
-    try:
-        start = spark.read.parquet(path).agg(F.max("offset")).first()[0]
-        start = -1 if start is None else start
-    except Exception:
-        start = -1
+    start = spark.read.parquet(path).agg(F.max("offset")).first()[0] if table_exists(spark, path) else None
+    start = -1 if start is None else start
     # A global sort (range-partitioned, so no single task holds everything)
     # followed by monotonically increasing ids gives unique offsets that grow
     # in append order; unlike Kafka they may leave gaps.

@@ -17,6 +17,8 @@ point. Replayed micro-batches never change a result:
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from aerolake.operators.dedup import first_per_key, last_per_key
 from aerolake.operators.radius_join import radius_join
 from aerolake.operators.records import AIRPORT_TYPING, AIRSPACE_TYPING, OBSTACLE_TYPING, explode_records, type_records
 from aerolake.plans.layers import airspace_points
-from aerolake.session import checkpoint_dir
+from aerolake.session import checkpoint_dir, table_exists
 from aerolake.sources.store import Store
 from aerolake.sources.topics import ENTITIES, TopicSource, stream_topic
 
@@ -40,14 +42,6 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 # --- RAW ---------------------------------------------------------------------------------
 
 
@@ -94,7 +88,7 @@ def update_window_counts(store: Store, window: str = "6 minutes"):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _exists(spark, path) and not spark.read.parquet(path).where(F.col("batch_id") == batch_id).isEmpty():
+        if table_exists(spark, path) and not spark.read.parquet(path).where(F.col("batch_id") == batch_id).isEmpty():
             return
         part = batch.groupBy(
             "topic", F.window("timestamp", window).alias("w"), F.sha2("value", 256).alias("body_key")
@@ -187,7 +181,7 @@ def merge_first(spark: SparkSession, path: str, batch_rows: DataFrame, order=ORD
     pick = first_per_key if keep == "first" else last_per_key
     rows = pick(batch_rows, ["name"], order).withColumn("_bucket", _bucket()).checkpoint()
     touched = [r["_bucket"] for r in rows.select("_bucket").distinct().collect()]
-    if _exists(spark, path):
+    if table_exists(spark, path):
         stored = spark.read.parquet(path).where(F.col("_bucket").isin(touched))
         merged = pick(stored.unionByName(rows), ["name"], order)
     else:
@@ -257,33 +251,39 @@ GOLD_STREAMS = {
 def update_gold(store: Store, name: str = "airport_obstacles"):
     """A ``foreachBatch`` function for the union of airport and ``other`` messages.
 
-    Each entity's PROCESSED table is merged first; then the pairs of every
-    changed row are dropped from the GOLD table and recomputed against the
-    current other side. Applying a batch twice gives the same tables.
+    Each entity's PROCESSED table is merged first; then the pairs of every name
+    in the batch are dropped from the GOLD table and recomputed from the stored rows
+    of both sides. Names come from the batch, not from what the merge changed, so a batch
+    repeated after a stop between the two writes still brings GOLD up to date.
     """
     other, other_name, pairs_of = GOLD_STREAMS[name]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = {}
+        named = {}
         for entity in ("airports", other):
-            rows = batch_first_records(batch.where(F.col("topic") == ENTITIES[entity][0]), entity)
-            changed[entity] = merge_first(spark, processed_stream_path(store, entity, name), rows)
+            rows = batch_first_records(batch.where(F.col("topic") == ENTITIES[entity][0]), entity).checkpoint()
+            named[entity] = rows.select(F.col("name").alias("_named"))
+            merge_first(spark, processed_stream_path(store, entity, name), rows)
         paths = {e: processed_stream_path(store, e, name) for e in ("airports", other)}
-        if not all(_exists(spark, p) for p in paths.values()):
+        if not all(table_exists(spark, p) for p in paths.values()):
             return
         airports = read_processed_stream(spark, store, "airports", name)
         others = read_processed_stream(spark, store, other, name)
         gold_path = gold_stream_path(store, name)
-        if not _exists(spark, gold_path):
-            _write_buckets(pairs_of(airports, others).withColumn("_bucket", _bucket("airport_name")), gold_path)
+        if not table_exists(spark, gold_path):
+            _write_gold(pairs_of(airports, others).withColumn("_bucket", _bucket("airport_name")), range(MERGE_BUCKETS), gold_path)
             return
+        changed = {
+            entity: rows.join(named[entity], rows["name"].eqNullSafe(F.col("_named")), "left_semi")
+            for entity, rows in (("airports", airports), (other, others))
+        }
         new_pairs = pairs_of(changed["airports"], others).unionByName(pairs_of(airports, changed[other]))
         new_pairs = first_per_key(new_pairs, ["airport_name", other_name], ["distance_km"])
         new_pairs = new_pairs.withColumn("_bucket", _bucket("airport_name")).checkpoint()
         ca = changed["airports"].select(F.col("name").alias("_a"))
         co = changed[other].select(F.col("name").alias("_o"))
-        gold = spark.read.parquet(gold_path)
+        gold = spark.read.parquet(gold_path).where("_filled").drop("_filled")
         # Buckets to rewrite: those of changed airports, of airports paired with
         # a changed row of the other side (old pairs), and of the new pairs.
         old_of_other = gold.select("_bucket", other_name).join(co, F.col(other_name).eqNullSafe(F.col("_o")), "left_semi")
@@ -299,11 +299,18 @@ def update_gold(store: Store, name: str = "airport_obstacles"):
         part = gold.where(F.col("_bucket").isin(touched))
         kept = part.join(ca, part["airport_name"].eqNullSafe(ca["_a"]), "left_anti")
         kept = kept.join(co, kept[other_name].eqNullSafe(co["_o"]), "left_anti")
-        _write_buckets(kept.unionByName(new_pairs).checkpoint(), gold_path)
+        _write_gold(kept.unionByName(new_pairs).checkpoint(), touched, gold_path)
 
     return apply
 
 
+def _write_gold(pairs: DataFrame, buckets: Iterable[int], path: str) -> None:
+    """Replace the given buckets. Each also gets a row that holds no pair (``_filled`` false), so
+    that a bucket left without pairs is replaced too."""
+    marks = pairs.sparkSession.createDataFrame([(b, False) for b in buckets], "_bucket int, _filled boolean")
+    _write_buckets(pairs.withColumn("_filled", F.lit(True)).unionByName(marks, allowMissingColumns=True), path)
+
+
 def _write_buckets(df: DataFrame, path: str) -> None:
     """Replace the ``_bucket`` partitions present in ``df`` (dynamic partition overwrite)."""
     spark = df.sparkSession
@@ -317,7 +324,7 @@ def _write_buckets(df: DataFrame, path: str) -> None:
 
 def read_gold_stream(spark: SparkSession, store: Store, name: str = "airport_obstacles") -> DataFrame:
     """A streamed GOLD table without its bucket column."""
-    return spark.read.parquet(gold_stream_path(store, name)).drop("_bucket")
+    return spark.read.parquet(gold_stream_path(store, name)).where("_filled").drop("_bucket", "_filled")
 
 
 def stream_gold(spark: SparkSession, source: TopicSource, store: Store, name: str = "airport_obstacles", max_files_per_trigger: int | None = None) -> None:

@@ -65,14 +65,15 @@ def test_nearest_and_knn(spark, store):
 
 def _inside(px, py, polys):
     for poly in polys:
-        crossings = 0
+        around = []
         for ring in poly:
-            n = len(ring)
+            n, crossings = len(ring), 0
             for i in range(n):
                 (xi, yi), (xj, yj) = ring[i][:2], ring[(i + 1) % n][:2]
                 if (yi > py) != (yj > py) and px < (xj - xi) * (py - yi) / (yj - yi) + xi:
                     crossings += 1
-        if crossings % 2 == 1:
+            around.append(crossings % 2 == 1)
+        if around and around[0] and not any(around[1:]):
             return True
     return False
 
