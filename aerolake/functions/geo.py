@@ -145,8 +145,10 @@ def segment_distance_km(lon, lat, ax, ay, bx, by) -> Column:
     the haversine formula; both end points are measured too.
     """
     px, py, ax, ay, bx, by = map(_col, (lon, lat, ax, ay, bx, by))
-    # The segment is moved by whole turns so that it starts within half a turn of the point.
-    turn = F.round((px - ax) / 360) * 360
+    # The segment is moved by the whole turn, if any, that brings its range of longitudes closest to the point.
+    low, high = F.least(ax, bx), F.greatest(ax, bx)
+    gap, west, east = (F.greatest(low + t - px, px - high - t, F.lit(0.0)) for t in (0, -360, 360))
+    turn = F.when(gap <= F.least(west, east), 0).when(west < east, -360).otherwise(360)
     ax, bx = ax + turn, bx + turn
     k = F.cos(F.radians(py))
     dx, dy = (bx - ax) * k, by - ay
