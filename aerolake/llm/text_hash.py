@@ -80,8 +80,9 @@ class Words(NamedTuple):
 
     bounds: np.ndarray
     hashes: np.ndarray
-    #: The first four bytes, lower-cased, and the last two, as numbers; shorter words are filled up with zeros.
+    #: Per word, a number for each beginning of 4, 5, 6 and 7 bytes, lower-cased; 0 where the word is no longer than that.
     beginnings: np.ndarray
+    #: The last two bytes, lower-cased, as a number.
     endings: np.ndarray
 
 
@@ -94,7 +95,7 @@ def words_of(texts: pa.Array, edges: bool = False) -> Iterator[Words]:
         part = data[start:end]
         if not len(part):
             none = np.zeros(0, np.uint64)
-            yield Words(np.zeros(last - first + 1, np.int64), none, none, none)
+            yield Words(np.zeros(last - first + 1, np.int64), none, none.reshape(0, 4), none)
             continue
         inside = ~SPACE[part]
         cut = np.zeros(len(part) + 1, dtype=bool)
@@ -111,10 +112,13 @@ def words_of(texts: pa.Array, edges: bool = False) -> Iterator[Words]:
         if not edges:
             yield Words(places, hashes, hashes[:0], hashes[:0])
             continue
-        lower = np.concatenate((LOWER[part], np.zeros(4, np.uint8)))
-        beginnings = np.zeros(len(begin), dtype=np.uint64)
-        for k in range(4):
-            beginnings = beginnings * np.uint64(256) + np.where(begin + k < stop, lower[begin + k], 0).astype(np.uint64)
+        lower = np.concatenate((LOWER[part], np.zeros(7, np.uint8)))
+        beginnings = np.zeros((len(begin), 4), dtype=np.uint64)
+        number = np.zeros(len(begin), dtype=np.uint64)
+        for k in range(7):
+            number = number * np.uint64(256) + lower[begin + k]
+            if k >= 3:
+                beginnings[:, k - 3] = np.where(stop - begin > k + 1, number, 0)
         endings = lower[stop - 1].astype(np.uint64) * np.uint64(256) + np.where(stop - 2 >= begin, lower[stop - 2], 0).astype(np.uint64)
         yield Words(places, hashes, beginnings, endings)
 

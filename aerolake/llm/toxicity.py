@@ -1,8 +1,8 @@
 """Toxicity of texts by their nearest labelled examples.
 
-Texts become TF-IDF vectors over stems (the first four bytes of a word, which
-leaves out endings in any language) that occur clearly more often in toxic
-examples. A text is scored by the examples of greatest cosine, each voting for its
+Texts become TF-IDF vectors over stems that occur clearly and many times more often
+in toxic examples. Stems are whole words, and beginnings of 4 to 7 bytes of longer
+words, which leaves out endings in any language. A text is scored by the examples of greatest cosine, each voting for its
 label with its cosine as weight; votes are mapped to probabilities by a logistic
 curve fitted on the examples themselves, each scored without its own vote. The
 nearest example is returned as evidence.
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.labelled import labelled_sample
-from aerolake.llm.text_hash import words_of
+from aerolake.llm.text_hash import Words, words_of
 from aerolake.session import stored
 
 #: Labelled texts in the index at most, and how many of the nearest vote.
@@ -35,25 +35,34 @@ EXAMPLES = 4000
 NEIGHBOURS = 10
 #: Standard errors by which a stem must be more frequent in toxic examples.
 CLEARLY = 5.0
+#: How many times more frequent it must be.
+TIMES = 9
 BLOCK = 64
 
 
+def _stems(words: Words) -> np.ndarray:
+    """A row of stems per word; 0 stands for none."""
+    return np.concatenate((words.hashes[:, None], words.beginnings), axis=1)
+
+
 def stem_counts(texts: pa.Array, stems: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For every text, places in the sorted ``stems`` of those it has, and how often it has them."""
-    for bounds, _, beginnings, _ in words_of(texts, edges=True):
-        place = np.minimum(np.searchsorted(stems, beginnings), max(len(stems) - 1, 0))
-        hits = np.flatnonzero(stems[place] == beginnings) if len(stems) else np.zeros(0, np.int64)
-        cuts = np.searchsorted(hits, bounds)
+    for words in words_of(texts, edges=True):
+        found = _stems(words).ravel()
+        place = np.minimum(np.searchsorted(stems, found), max(len(stems) - 1, 0))
+        hits = np.flatnonzero(stems[place] == found) if len(stems) else np.zeros(0, np.int64)
+        cuts = np.searchsorted(hits, words.bounds * 5)
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             yield np.unique(place[hits[a:b]], return_counts=True)
 
 
 def toxic_stems(texts: list[str], toxic: np.ndarray) -> np.ndarray:
-    """Stems found in clearly more toxic than other texts, sorted."""
+    """Stems found in clearly and ``TIMES`` times more toxic than other texts, sorted."""
     held, labels, row = [], [], 0
-    for bounds, _, beginnings, _ in words_of(pa.array(texts, pa.string()), edges=True):
-        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            held.append(np.unique(beginnings[a:b]))
+    for words in words_of(pa.array(texts, pa.string()), edges=True):
+        found = _stems(words)
+        for a, b in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
+            held.append(np.unique(found[a:b]))
             labels.append(np.full(len(held[-1]), toxic[row]))
             row += 1
     if not 0 < toxic.sum() < len(toxic):
@@ -64,7 +73,8 @@ def toxic_stems(texts: list[str], toxic: np.ndarray) -> np.ndarray:
     n, m = toxic.sum(), len(toxic) - toxic.sum()
     share = (inside + outside) / (n + m)
     error = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n + 1 / m))
-    return stems[inside / n - outside / m > CLEARLY * error]
+    chosen = (inside / n - outside / m > CLEARLY * error) & (inside / n > TIMES * outside / m)
+    return stems[chosen & (stems > 0)]
 
 
 class ExampleIndex:
