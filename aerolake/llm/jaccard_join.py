@@ -34,7 +34,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.labelled import select_ids
@@ -46,7 +46,7 @@ from aerolake.session import stored
 #: Sets that a signature may join before it counts as common.
 COMMON = 32
 #: Members of a family in one block; a task compares two blocks.
-BLOCK = 256
+BLOCK = 512
 #: Shingle columns of an incidence matrix held at a time.
 COLUMNS = 8192
 
@@ -140,16 +140,23 @@ def _describe(docs: DataFrame, id_col: str, text_col: str, width: int, percent:
     return slim.mapInArrow(run, "id long, n long, digest binary, signatures array<long>")
 
 
+def _most_differences(sizes: Column, percent: int) -> Column:
+    """In how many shingles two similar sets can differ, from the sum of their sizes."""
+    return F.floor((100 - percent) * sizes / (100 + percent))
+
+
 def _shared_signatures(described: DataFrame, percent: int) -> DataFrame:
-    """``(signature, id, size, first, commons, spare)``: signatures worth joining on.
+    """``(signature, id, size, first, n, commons, segments)``: signatures worth joining on.
 
-    Only signatures of two or more sets stay. A similar pair has over ``spare``
-    equal ones, so a set with fewer shared ones has no partner. A set with at most
-    ``spare`` common signatures leaves those out: one that is not common is left
-    for every partner. Sets with more common ones keep them all, as their partners
-    then do.
+    Only signatures of two or more sets stay. A set of ``n`` shingles has a known number of
+    equal ones with every similar set, so a set with fewer shared ones has no
+    partner. A set whose common signatures are fewer than that leaves them out:
+    one that is not common is left for every partner. Sets with more common ones keep them
+    all, as their partners then do. ``segments`` is 0 for bands indexed by deletions, where one equal signature will do.
     """
-    spare = F.array(*[F.lit(b.spare) for b in plan_bands(percent)])
+    bands = plan_bands(percent)
+    segments = F.array(*[F.lit(0 if b.deletions else b.segments) for b in bands])
+    largest = F.array(*[F.lit(b.size) for b in bands])
     band = F.col("signature").bitwiseAND(63).cast("int")
     rows = described.select("id", F.explode("signatures").alias("signature"))
     holders = Window.partitionBy("signature")
@@ -158,22 +165,28 @@ def _shared_signatures(described: DataFrame, percent: int) -> DataFrame:
     per_set = shared.groupBy(F.col("id").alias("of"), band.alias("band")).agg(
         F.count(F.lit(1)).alias("shared"), F.count_if(F.col("size") > COMMON).alias("commons")
     )
-    per_set = per_set.withColumn("spare", spare[F.col("band")]).where(F.col("shared") > F.col("spare"))
+    per_set = per_set.join(described.select(F.col("id").alias("set_id"), "n"), F.col("of") == F.col("set_id"))
+    partner = F.least(largest[F.col("band")], F.floor(100 * F.col("n") / percent))
+    equal = F.greatest(F.lit(1), segments[F.col("band")] - _most_differences(F.col("n") + partner, percent))
+    per_set = per_set.withColumns({"segments": segments[F.col("band")], "equal": equal}).where(F.col("shared") >= F.col("equal"))
     joined = shared.join(per_set, (F.col("id") == F.col("of")) & (band == F.col("band")))
-    joined = joined.where((F.col("size") <= COMMON) | (F.col("commons") > F.col("spare")))
-    return joined.select("signature", "id", "size", "first", "commons", "spare")
+    joined = joined.where((F.col("size") <= COMMON) | (F.col("commons") >= F.col("equal")))
+    return joined.select("signature", "id", "size", "first", "n", "commons", "segments")
 
 
-def _candidate_links(shared: DataFrame) -> DataFrame:
-    """``(src, dst)``: the pairs of small signature groups that share enough, and
-    the members of large groups linked to the group's first."""
+def _candidate_links(shared: DataFrame, percent: int) -> DataFrame:
+    """``(src, dst)``: the pairs of small signature groups that have enough equal segments for
+    their sizes, and the members of large groups linked to the group's first."""
     small = shared.where(F.col("size") <= COMMON)
-    other = small.select(F.col("signature").alias("same"), F.col("id").alias("dst"), F.col("commons").alias("dst_commons"))
+    other = small.select(F.col("signature").alias("same"), F.col("id").alias("dst"), F.col("commons").alias("dst_commons"), F.col("n").alias("dst_n"))
     pairs = small.join(other, (F.col("signature") == F.col("same")) & (F.col("id") < F.col("dst")))
+    pairs = pairs.where(100 * F.least("n", "dst_n") >= percent * F.greatest("n", "dst_n"))
     pairs = pairs.groupBy(F.col("id").alias("src"), "dst", F.col("signature").bitwiseAND(63).alias("band")).agg(
-        F.count(F.lit(1)).alias("equal"), F.min("spare").alias("spare"), F.min(F.least("commons", "dst_commons")).alias("left_out")
+        F.count(F.lit(1)).alias("equal"),
+        F.min(F.col("segments") - _most_differences(F.col("n") + F.col("dst_n"), percent)).alias("needed"),
+        F.min(F.least("commons", "dst_commons")).alias("left_out"),
     )
-    pairs = pairs.where(F.col("equal") + F.col("left_out") > F.col("spare")).select("src", "dst")
+    pairs = pairs.where(F.col("equal") + F.col("left_out") >= F.col("needed")).select("src", "dst")
     return pairs.unionByName(shared.where(F.col("size") > COMMON).select(F.col("first").alias("src"), F.col("id").alias("dst")))
 
 
@@ -250,7 +263,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     filled = described.where((F.col("n") > 0) & F.col("id").isNotNull())
     equal = filled.groupBy("digest").agg(F.min("id").alias("first")).withColumnRenamed("digest", "of")
     first = filled.join(equal.select("first").distinct(), F.col("id") == F.col("first"), "left_semi")
-    candidates = component_stars(_candidate_links(_shared_signatures(first, percent)))
+    candidates = component_stars(_candidate_links(_shared_signatures(first, percent), percent))
     roots = candidates.select(F.col("dst").alias("id"), F.col("dst").alias("family")).distinct()
     families = stored(candidates.select(F.col("src").alias("id"), F.col("dst").alias("family")).unionByName(roots), "families")
     sets = _shingles_of(docs, families, id_col, text_col, width)
