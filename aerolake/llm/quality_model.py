@@ -62,19 +62,15 @@ def merits(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
 
 def fit_grades(texts: list[str | None], grades: np.ndarray, steps: int = STEPS) -> GradeModel:
     """Fit weights and thresholds by Adam on the log-likelihood; grades run from 0 up."""
-    found, owner, scale, row = [], [], [], 0
-    for features, bounds in text_features(pa.array(texts, pa.string())):
+    parts, row = [], 0
+    for features, bounds in text_features(pa.array(texts, pa.string())):  # each group of texts is counted on its own, which keeps memory low
         n = np.diff(bounds)
-        found.append(features.ravel())
-        owner.append(np.repeat(np.arange(row, row + len(n)), 3 * n))
-        scale.append(1 / np.maximum(n, 1))
+        cell, count = np.unique(np.repeat(np.arange(len(n)), 3 * n) * FEATURES + features.ravel(), return_counts=True)
+        cell, count = cell[cell % FEATURES > 0], count[cell % FEATURES > 0]
+        parts.append(((row + cell // FEATURES).astype(np.int32), (cell % FEATURES).astype(np.int32), (count / n[cell // FEATURES]).astype(np.float32)))
         row += len(n)
-    cell = np.concatenate(owner).astype(np.int64) * FEATURES + np.concatenate(found)
-    cell, count = np.unique(cell, return_counts=True)
-    rows, columns = cell // FEATURES, cell % FEATURES
-    values = count * np.concatenate(scale)[rows]
-    keep = columns > 0
-    rows, columns, values = rows[keep], columns[keep], values[keep]
+    rows, columns, values = (np.concatenate(p) for p in zip(*parts))
+    del parts
 
     above = grades[:, None] > np.arange(grades.max())[None, :]
     share = np.clip(above.mean(axis=0), 0.01, 0.99)

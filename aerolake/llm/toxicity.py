@@ -58,18 +58,20 @@ def stem_counts(texts: pa.Array, stems: np.ndarray) -> Iterator[tuple[np.ndarray
 
 def toxic_stems(texts: list[str], toxic: np.ndarray) -> np.ndarray:
     """Stems found in clearly and ``TIMES`` times more toxic than other texts, sorted."""
-    held, labels, row = [], [], 0
+    parts, row = [], 0
     for words in words_of(pa.array(texts, pa.string()), edges=True):
-        found = _stems(words)
+        found, held = _stems(words), []
         for a, b in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
             held.append(np.unique(found[a:b]))
-            labels.append(np.full(len(held[-1]), toxic[row]))
-            row += 1
+        labels = np.repeat(toxic[row : row + len(held)], [len(h) for h in held])
+        stems, place = np.unique(np.concatenate(held), return_inverse=True)
+        parts.append((stems, np.bincount(place, labels, minlength=len(stems)), np.bincount(place, minlength=len(stems))))
+        row += len(held)
     if not 0 < toxic.sum() < len(toxic):
         return np.zeros(0, np.uint64)
-    stems, place = np.unique(np.concatenate(held), return_inverse=True)
-    inside = np.bincount(place, np.concatenate(labels), minlength=len(stems))
-    outside = np.bincount(place, minlength=len(stems)) - inside
+    stems, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+    inside, total = (np.bincount(place, np.concatenate([p[k] for p in parts]), minlength=len(stems)) for k in (1, 2))
+    outside = total - inside
     n, m = toxic.sum(), len(toxic) - toxic.sum()
     share = (inside + outside) / (n + m)
     error = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n + 1 / m))
