@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs rely on: UTC timestamps, adaptive execution (runtime
 #: broadcast of small shuffle outputs, skew-join splitting, partition
-#: coalescing), and last-wins keys for maps and variants, so a JSON object
-#: with a repeated key is valid JSON whose last value counts.
+#: coalescing), last-wins keys for maps and variants, so a JSON object
+#: with a repeated key is valid JSON whose last value counts, and Arrow batches
+#: of whole documents that leave a Python worker small.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
 
