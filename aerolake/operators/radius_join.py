@@ -9,10 +9,11 @@ one cube (the right point's), so no distinct is needed and repeated input
 rows keep their multiplicity. There are no special cases at the poles or the
 antimeridian.
 
-The equi-join is an ordinary shuffle join on the cube key: adaptive execution
-turns it into a broadcast join at runtime when one side's actual shuffle
-output is under the broadcast threshold, and splits skewed cubes (dense
-areas) otherwise.
+Dense cubes are split into blocks of bounded size on both sides, and each pair of
+blocks is a join key of its own, so a crowded area is spread over many tasks.
+The equi-join is an ordinary shuffle join: adaptive execution turns it into a
+broadcast join at runtime when one side's actual shuffle output is under the
+broadcast threshold.
 """
 
 from __future__ import annotations
@@ -28,7 +29,11 @@ from aerolake.functions.geo import EARTH_RADIUS_KM, chord_for_radius, haversine_
 #: Relative padding of the chord so rounding cannot lose a pair on a cube face.
 CHORD_PAD = 1e-9
 
+#: Points of one side that a join key holds, about; denser cubes are split.
+CUBE_ROWS = 4096
+
 _AXES = ("_cx", "_cy", "_cz")
+_BLOCKS = ("_lb", "_rb")
 
 #: Longest great-circle distance on the sphere, in km.
 EARTH_HALF_CIRCUMFERENCE_KM = math.pi * EARTH_RADIUS_KM
@@ -62,6 +67,28 @@ def reach_cubes(df: DataFrame, prefix: str, chord: float, side: float) -> DataFr
     return out
 
 
+def split_hot_cubes(left: DataFrame, right: DataFrame, rows: int = CUBE_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Deal the points of dense cubes into blocks, so that no join key holds more than about ``rows`` of a side.
+
+    Both sides get the key columns ``_lb`` and ``_rb``, a block of the left and one of the
+    right side. A point is copied once per block of the other side, so every pair of a cube still
+    meets exactly once. Points of other cubes are in block 0 and not copied.
+    """
+    one, none = F.lit(1), F.lit(0)
+    counts = left.select(*_AXES, one.alias("_nl"), none.alias("_nr")).unionByName(right.select(*_AXES, none.alias("_nl"), one.alias("_nr")))
+    counts = counts.groupBy(*_AXES).agg(*[F.ceil(F.sum(n) / rows).cast("int").alias(n) for n in ("_nl", "_nr")])
+    hot = counts.where((F.col("_nl") > 0) & (F.col("_nr") > 0) & (F.col("_nl") + F.col("_nr") > 2))
+
+    def deal(side: DataFrame, own: str, other: str) -> DataFrame:
+        hashed = [f"`{f.name}`" for f in side.schema if not any(t in f.dataType.simpleString() for t in ("map<", "variant"))]
+        dealt = side.withColumn("_row", F.xxhash64(*hashed)).join(hot, list(_AXES), "left")
+        mine = F.pmod("_row", F.coalesce(f"_n{own}", F.lit(1))).cast("int")
+        copies = F.sequence(F.lit(0), F.coalesce(f"_n{other}", F.lit(1)) - 1)
+        return dealt.withColumns({f"_{own}b": mine, f"_{other}b": F.explode(copies)}).drop("_row", "_nl", "_nr")
+
+    return deal(left, "l", "r"), deal(right, "r", "l")
+
+
 def within_chord(radius_km: float) -> Column:
     """The pair test ``distance < radius_km`` on the two points' unit vectors.
 
@@ -88,6 +115,7 @@ def radius_join(
     right_cols: Sequence[str | Column],
     strategy: str = "grid",
     distance_col: str = "distance_km",
+    cube_rows: int = CUBE_ROWS,
 ) -> DataFrame:
     """Every (left, right) pair strictly closer than ``radius_km``, with the distance.
 
@@ -95,7 +123,8 @@ def radius_join(
     degrees. Rows with a NULL or NaN coordinate never match. ``left_cols`` and
     ``right_cols`` are the output columns, taken from each side. Put the
     smaller input on the left: it is the side that is copied to up to eight
-    cubes. ``strategy="cross"`` compares every pair instead, for comparison.
+    cubes. Cubes with over ``cube_rows`` points of a side are split.
+    ``strategy="cross"`` compares every pair instead, for comparison.
     """
     chord, side = cube_side(radius_km)
     lsel = [F.col(c) if isinstance(c, str) else c for c in left_cols]
@@ -111,10 +140,11 @@ def radius_join(
     if strategy == "cross":
         pairs = lp.crossJoin(rp)
     elif strategy == "grid":
-        pairs = reach_cubes(lp, "_l", chord, side).join(home_cube(rp, "_r", side), list(_AXES))
+        lp, rp = split_hot_cubes(reach_cubes(lp, "_l", chord, side), home_cube(rp, "_r", side), cube_rows)
+        pairs = lp.join(rp, [*_AXES, *_BLOCKS])
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
-    helpers = set(_AXES) | {"_llat", "_llon", "_rlat", "_rlon", "_lx", "_ly", "_lz", "_rx", "_ry", "_rz"}
+    helpers = set(_AXES) | set(_BLOCKS) | {"_llat", "_llon", "_rlat", "_rlon", "_lx", "_ly", "_lz", "_rx", "_ry", "_rz"}
     names = [n for n in pairs.columns if n not in helpers]
     kept = pairs.where(within_chord(radius_km))
     d = haversine_km("_llat", "_llon", "_rlat", "_rlon")

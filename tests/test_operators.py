@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aerolake.operators.components import connected_components
 from aerolake.operators.dedup import dedup_content, first_per_key
-from aerolake.operators.radius_join import radius_join
+from aerolake.operators.radius_join import home_cube, radius_join, split_hot_cubes
 from aerolake.operators.ranking import top_k_per_group
 from aerolake.operators.sequence import max_before, number_in_key, previous_value
 from tests import brute
@@ -46,6 +46,22 @@ def test_grid_join_equals_all_pairs(spark, radius):
     assert len(grid) == len(expected) + 2 * len(dups)
 
 
+def test_crowded_cube_is_split_without_losing_pairs(spark):
+    rnd = random.Random(5)
+    crowd = [(f"c{i}", rnd.uniform(48.0, 48.1), rnd.uniform(11.0, 11.1)) for i in range(600)]
+    rows = crowd + _points(6, 300) + [("same", 48.05, 11.05)] * 3
+    left = spark.createDataFrame(rows, "a string, lat double, lon double")
+    right = spark.createDataFrame(rows, "b string, lat double, lon double")
+    kwargs = dict(left_point=("lat", "lon"), right_point=("lat", "lon"), radius_km=5.0, left_cols=["a"], right_cols=["b"])
+    grid = sorted(tuple(r) for r in radius_join(left, right, cube_rows=50, **kwargs).select("a", "b").collect())
+    assert grid == sorted(tuple(r) for r in radius_join(left, right, strategy="cross", **kwargs).select("a", "b").collect())
+
+    cubes = [home_cube(side.selectExpr("*", "1.0D x", "1.0D y", "1.0D z"), "", 1.0) for side in (left, right)]
+    keys = ["_cx", "_cy", "_cz", "_lb", "_rb"]
+    for side in split_hot_cubes(*cubes, rows=50):  # all points are in one cube here
+        assert side.groupBy(*keys).count().agg(F.max("count")).first()[0] < 100
+
+
 def test_radius_is_strict(spark):
     df = spark.createDataFrame([("a", 0.0, 0.0)], "k string, lat double, lon double")
     other = spark.createDataFrame([("b", 0.045, 0.0)], "k string, lat double, lon double")
