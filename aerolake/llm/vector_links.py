@@ -1,6 +1,7 @@
 """Near-duplicate embeddings through a pivot-permutation index.
 
-A bounded sample of vectors serves as pivots. Every vector is described by its
+Pivots come from a bounded sample of vectors. They lie apart, so a large group of near
+copies has one pivot, not many between which its members would scatter. Every vector is described by its
 ``NEAREST`` nearest pivots in order, and is entered in the inverted list of each of them. Vectors
 closer than the threshold see the pivots in nearly the same order, so they share
 several lists: a pair is a candidate when it shares at least ``SHARED`` pivots, and
@@ -8,7 +9,8 @@ its cosine is then computed in double precision. Only vectors with the same
 label and number of components are compared.
 
 A list is compared inside a task, long ones block against block. A pair that
-shares several lists is counted in the list of its lowest shared pivot alone. Tasks return a
+shares several lists is counted in the list of its lowest shared pivot alone; pivots of crowded places are the
+lowest, so a large group meets itself in one list and is not compared again in others. Tasks return a
 count per vector and the links that keep its neighbours connected, not every pair, so
 thousands of near copies stay cheap to store and shuffle. Equal vectors are collapsed first.
 """
@@ -31,7 +33,7 @@ from aerolake.session import stored
 #: Pivots that describe a vector, and how many a candidate pair shares.
 NEAREST = 10
 SHARED = 2
-#: The least and greatest number of pivots; between them, twice the square root of the number of vectors.
+#: The least and greatest size of the sample for pivots; between them, twice the square root of the number of vectors.
 FEWEST_PIVOTS, MOST_PIVOTS = 64, 8192
 #: Vectors of a list in one block; a task compares two blocks.
 BLOCK = 1024
@@ -60,14 +62,27 @@ def _unit(vectors: list[bytes]) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _choose_pivots(classes: DataFrame, count: int) -> dict[int, np.ndarray]:
-    """Sampled pivots by their number of bytes. The rows with the least hashes are taken, so reruns agree."""
+def _apart(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """Unit vectors of ``sample`` more than twice the angle of ``threshold`` apart, those in crowded places first."""
+    free, chosen, crowd = np.ones(len(sample), dtype=bool), [], []
+    for k in range(len(sample)):
+        if free[k]:
+            near = free & (sample @ sample[k] >= 2 * threshold**2 - 1)
+            near[k] = True
+            free &= ~near
+            chosen.append(k)
+            crowd.append(near.sum())
+    return sample[np.array(chosen)[np.argsort(-np.array(crowd), kind="stable")]]
+
+
+def _choose_pivots(classes: DataFrame, count: int, threshold: float) -> dict[int, np.ndarray]:
+    """Pivots by their number of bytes. The rows with the least hashes are sampled, so reruns agree."""
     wanted = int(min(MOST_PIVOTS, max(FEWEST_PIVOTS, 2 * math.sqrt(count))))
     rows = classes.select("vector").orderBy(F.xxhash64("vector", F.lit(1)), "vector").limit(wanted).collect()
     by_size: dict[int, list[bytes]] = {}
     for r in rows:
         by_size.setdefault(len(r["vector"]), []).append(bytes(r["vector"]))
-    return {size: _unit(found) for size, found in by_size.items()}
+    return {size: _apart(_unit(found), threshold) for size, found in by_size.items()}
 
 
 def _postings(classes: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
@@ -92,6 +107,30 @@ def _postings(classes: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
     return described.withColumn("pivot", F.explode("nearest"))
 
 
+def _deal_blocks(postings: DataFrame) -> DataFrame:
+    """``postings`` once for each pair of blocks ``low`` and ``high`` that a vector's ``block`` is in.
+
+    Vectors of a list whose lowest pivot is the same form blocks of their own where they fill one. Such
+    blocks are compared with each other only in the list of that pivot.
+    """
+    key = ["label", "bytes", "pivot"]
+    postings = postings.withColumns({"bytes": F.length("vector"), "home": F.array_min("nearest")})
+    homes = postings.groupBy(*key, "home").agg(F.count(F.lit(1)).alias("n"))
+    crowds = homes.groupBy(*key, F.when(F.col("n") > BLOCK, F.col("home")).otherwise(-1).alias("crowd")).agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
+    lists = crowds.groupBy(F.col("label").alias("of"), F.col("bytes").alias("size"), F.col("pivot").alias("at")).agg(
+        F.map_from_entries(F.collect_list(F.struct("crowd", "blocks"))).alias("blocks")
+    )
+    dealt = postings.join(lists, (F.col("label") == F.col("of")) & (F.col("bytes") == F.col("size")) & (F.col("pivot") == F.col("at")))
+    dealt = dealt.withColumn("crowd", F.when(F.map_contains_key("blocks", F.col("home")), F.col("home")).otherwise(-1))
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("id"), F.col("blocks")[F.col("crowd")]))
+    dealt = dealt.select("*", F.explode("blocks").alias("other_crowd", "other_blocks"))
+    dealt = dealt.where((F.col("crowd") != F.col("other_crowd")) | (F.col("crowd") == -1) | (F.col("crowd") == F.col("pivot")))
+    dealt = dealt.withColumn("other_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_blocks") - 1)))
+    number = lambda crowd, part: (F.col(crowd) + 1) * F.lit(1 << 32) + F.col(part)
+    dealt = dealt.withColumns({"block": number("crowd", "part"), "other": number("other_crowd", "other_part")})
+    return dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+
 def _links_of(left: np.ndarray, right: np.ndarray, unit: np.ndarray, near: np.ndarray, pivot: int, threshold: float) -> np.ndarray:
     """Which pairs ``left`` x ``right`` are candidates, belong to this list and reach the threshold."""
     names, place = np.unique(near, return_inverse=True)
@@ -118,15 +157,9 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "v
     usable = stored(_usable(vectors, id_col, vector_col, label_col), "vectors")
     classes = usable.where(F.col("vector").isNotNull()).groupBy("label", "vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     classes = stored(classes.where(F.col("first").isNotNull()).select(F.col("first").alias("id"), "label", "copies", "vector"), "vector-classes")
-    postings = stored(_postings(classes, _choose_pivots(classes, classes.count())), "pivot-lists")
-
-    key = ["label", F.length("vector").alias("bytes"), "pivot"]
-    lists = postings.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    lists = lists.select(F.col("label").alias("of"), "bytes", F.col("pivot").alias("at"), "blocks")
-    dealt = postings.join(lists, (F.col("label") == F.col("of")) & (F.length("vector") == F.col("bytes")) & (F.col("pivot") == F.col("at")))
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    postings = stored(_postings(classes, _choose_pivots(classes, classes.count(), threshold)), "pivot-lists")
+
+    dealt = _deal_blocks(postings)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         ids, copies, block = (group[c].to_numpy() for c in ("id", "copies", "block"))

@@ -1,6 +1,7 @@
 """The vector index against all pairs, on random vectors made up for the test."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aerolake.llm import vector_links
@@ -53,5 +54,18 @@ def test_links_equal_all_pairs(spark, monkeypatch, block):
     assert [(g[0], g[2]) for g in got] == [(e[0], e[2]) for e in exp]
 
 
+def test_a_third_of_all_vectors_in_one_group(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(21_000, 64))
+    x[::3] = x[0] + rng.normal(size=(7000, 64)) * 0.13 * np.linalg.norm(x[0]) / 8
+    df = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": list(x), "label": np.ones(len(x), int)}))
+    got = {r["id"]: r["n_links"] for r in vector_links.linked_vectors(df).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    there = np.concatenate([(part @ unit.T >= 0.98).sum(axis=1) - 1 for part in np.split(unit, 21)])
+    found = np.array([got[i] for i in range(len(x))])
+    assert (found <= there).all() and there.sum() > 10_000_000
+    assert found.sum() >= 0.99 * there.sum(), found.sum() / there.sum()
+
+
 def test_empty_table(spark):
     assert vector_links.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
