@@ -87,10 +87,10 @@ def permuted(places: np.ndarray, size: int, key: Sequence[int]) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``(id, source, size)``: the number of words of every document; NULL texts have none."""
+def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *others: str) -> DataFrame:
+    """``(id, source, size)`` and the columns ``others``: the number of words of every document; NULL texts have none."""
     size = F.coalesce(F.regexp_count(F.col(f"`{text_col}`"), F.lit(WORD)), F.lit(0)).cast("long")
-    return stored(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"), size.alias("size")), "sizes")
+    return stored(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"), size.alias("size"), *others), "sizes")
 
 
 def plan_sources(measured: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3) -> list[Source]:
@@ -111,14 +111,15 @@ def place_documents(documents: DataFrame) -> DataFrame:
     """Add ``begin``: how many words of its source come before a document.
 
     Documents are numbered in runs of bounded size, so a source that holds most
-    rows is spread over many tasks. Needs ``id``, ``number`` and ``size``.
+    rows is spread over many tasks. Needs ``id``, ``number`` and ``size``; equal ids and sizes
+    go by ``row`` where there is one.
     """
     runs = documents.count() // RUN + 1
     dealt = documents.withColumn("run", F.pmod(F.xxhash64("id"), F.lit(runs)))
     before = Window.partitionBy("number").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     starts = dealt.groupBy("number", "run").agg(F.sum("size").alias("words"))
     starts = starts.select(F.col("number").alias("of"), F.col("run").alias("at"), F.coalesce(F.sum("words").over(before), F.lit(0)).alias("first"))
-    inside = Window.partitionBy("number", "run").orderBy("id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy("number", "run").orderBy(*[c for c in ("id", "size", "row") if c in documents.columns]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = dealt.withColumn("begin", F.sum("size").over(inside) - F.col("size"))
     placed = placed.join(starts, (F.col("number") == F.col("of")) & (F.col("run") == F.col("at")))
     return placed.withColumn("begin", F.col("begin") + F.col("first")).drop("run", "of", "at", "first")
@@ -192,22 +193,23 @@ def mixed_documents(docs: DataFrame, block: int, id_col: str = "doc_id", text_co
 
     The text column holds the part, with the white space around its words; parts of
     one pass put together give the document again. Blocks should be longer than most documents,
-    so that these stay whole. Ids should be unique: parts drawn for an id are
-    cut from every row that has it.
+    so that these stay whole. Rows with NULL or repeated ids are documents of their own.
     """
-    measured = measure(docs, id_col, text_col, source_col)
+    columns = docs.columns
+    docs = stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    measured = measure(docs, id_col, text_col, source_col, "row")
     sources = plan_sources(measured, weights, most)
     placed = stored(place_documents(source_table(measured, sources)), "placed")
-    pieces = mixed_pieces(placed, draw_slots(measured, sources, seed, block, most), block)
-    drawn = pieces.groupBy(F.col("id").alias("drawn_id")).agg(F.sort_array(F.collect_list(F.struct("turn", "first", "words"))).alias("drawn_parts"))
+    pieces = mixed_pieces(placed.withColumn("id", F.col("row")), draw_slots(measured, sources, seed, block, most), block)
+    drawn = pieces.groupBy(F.col("id").alias("drawn_row")).agg(F.sort_array(F.collect_list(F.struct("turn", "first", "words"))).alias("drawn_parts"))
 
     @F.pandas_udf("array<string>")
     def cut(texts: pd.Series, first: pd.Series, words: pd.Series) -> pd.Series:
         return pd.Series([cut_words(t, a, n) for t, a, n in zip(texts, first, words)])
 
-    joined = docs.join(drawn, F.col(f"`{id_col}`") == F.col("drawn_id"))
+    joined = docs.join(drawn, F.col("row") == F.col("drawn_row"))
     parts = F.explode(cut(F.col(f"`{text_col}`"), F.col("drawn_parts.first"), F.col("drawn_parts.words")))
-    return joined.withColumn(text_col, parts).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return joined.withColumn(text_col, parts).select(*[F.col(f"`{c}`") for c in columns])
 
 
 def cut_words(text: str, first: Sequence[int], words: Sequence[int]) -> list[str]:
