@@ -157,11 +157,11 @@ class ExampleIndex:
         return float(p), int(self.order[places[0]]), float(cosines[0])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", examples: int = EXAMPLES) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", examples: int = EXAMPLES, row_col: str | None = None) -> DataFrame:
     """``(id, score, nearest_text, cosine)`` for every row of ``docs``; ``score`` is the probability of label 1.
 
     ``labels`` has the ids and labels (0 or 1) of documents that may serve as examples; at
-    most ``examples`` of them do.
+    most ``examples`` of them do. The result's ``id`` is ``row_col`` where given, else ``id_col``.
     ``nearest_text`` is the start of the nearest example. Texts that are NULL, empty
     or share no stem with any example get the toxic rate of such examples. Repeated rows
     score alike; other columns are ignored.
@@ -177,7 +177,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             lists = [pa.array([f[k] for f in found], pa.list_(pa.int32())) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["id", "stems", "counts"])
 
-    slim = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    slim = docs.select(F.col(f"`{row_col or id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     vectors = stored(slim.mapInArrow(count, "id long, stems array<int>, counts array<int>"), "stem-counts")
     # At most one row per chosen stem comes back.
     frequency = np.zeros(len(stems))

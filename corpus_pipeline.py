@@ -19,27 +19,38 @@ from aerolake.session import apply_recommended_conf, stored
 MIX_BLOCK = 1024
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a unique ``row``: ids may be NULL or repeated, so stages decide by row."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+
+
+def _without(docs: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    return select_ids(docs, stored(rows.select("id"), label), "row", keep=False).drop("row")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier clean than toxic."""
     apply_recommended_conf(spark)
-    scores = toxicity.score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return select_ids(docs, stored(scores.where(F.col("score") >= 0.5).select("id"), "toxic"), "doc_id", keep=False)
+    docs = _numbered(docs)
+    scores = toxicity.score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), row_col="row")
+    return _without(docs, scores.where(F.col("score") >= 0.5), "toxic")
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier readable than junk."""
     apply_recommended_conf(spark)
+    docs = _numbered(docs)
     ratings = spark.read.parquet(f"{sf_dir}/labels.parquet").withColumn("grade", jobs.grade())
-    scores = quality_model.score_grades(docs, quality_model.train_grades(docs, ratings))
-    junk = scores.where(F.get("tails", F.lit(0)) < 0.5).select("id")
-    return select_ids(docs, stored(junk, "junk"), "doc_id", keep=False)
+    scores = quality_model.score_grades(docs, quality_model.train_grades(docs, ratings), id_col="row")
+    return _without(docs, scores.where(F.get("tails", F.lit(0)) < 0.5), "junk")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, of the least id, of each group linked by a similarity of 0.8 over five-word shingles."""
+    """The first document of each group linked by a similarity of 0.8 over five-word shingles."""
     apply_recommended_conf(spark)
-    found = jaccard_join.jaccard_components(docs, width=5, percent=80)
-    return select_ids(docs, stored(found.where(F.col("id") != F.col("component")).select("id"), "copies"), "doc_id", keep=False)
+    docs = _numbered(docs)
+    found = jaccard_join.jaccard_components(docs, id_col="row", width=5, percent=80)
+    return _without(docs, found.where(F.col("id") != F.col("component")), "copies")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
