@@ -2,9 +2,9 @@
 
 Each source is one long run of words, its documents in order of id, cut into
 blocks of ``BLOCK`` words. The mix is a sequence of slots for blocks, grouped in shards.
-Every shard draws how many slots each source gets from a multinomial
-distribution: the whole part of its expected share is certain and only the rest is drawn,
-which keeps the mix close to its targets. A source's slots are numbered through all shards, and
+A source gets as many slots as its target holds blocks of its mean length, since the
+last block of a source is short, and the only one of a small source. They are spread evenly over the
+shards; only the fraction of a slot that is left over is drawn. A source's slots are numbered through all shards, and
 slot ``j`` takes the block at place ``j`` of a pseudorandom permutation of the
 source's blocks, a new one for each pass. So a source is used up before any
 block comes again, no shard needs to know another one's draws, and reruns agree.
@@ -15,6 +15,7 @@ One row per source reaches the driver; everything else grows with the data and s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -46,6 +47,10 @@ class Source:
     def blocks(self, block: int) -> int:
         return -(-self.size // block)
 
+    def slots(self, block: int) -> float:
+        """Slots that give the target on average."""
+        return round(self.target * self.blocks(block) / self.size, 6) if self.size else 0.0
+
 
 def targets(sizes: dict[str | None, int], weights: Sequence[float], most: float) -> dict[str | None, float]:
     """Words each source should give so that all targets sum to the total size.
@@ -127,35 +132,23 @@ def place_documents(documents: DataFrame) -> DataFrame:
 
 def draw_slots(measured: DataFrame, sources: list[Source], seed: int = 0, block: int = BLOCK, most: int = 3) -> DataFrame:
     """``(shard, number, turn, block)``: the block in every slot of the mix; ``turn`` counts the source's slots."""
-    spark = measured.sparkSession
-    words = sum(s.size for s in sources)
-    slots = -(-words // block)
-    shares = np.array([s.target for s in sources]) / max(words, 1)
     blocks = [s.blocks(block) for s in sources]
-
-    def draw(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for shard in frame["id"].tolist():
-                here = min(SHARD, slots - shard * SHARD)
-                sure = np.floor(here * shares).astype(np.int64)
-                rest = here * shares - sure
-                rng = np.random.Generator(np.random.PCG64([seed, shard]))
-                extra = rng.multinomial(here - sure.sum(), rest / rest.sum()) if rest.sum() > 0 else 0
-                yield pd.DataFrame({"shard": shard, "number": np.arange(len(shares)), "slots": sure + extra})
+    wanted = np.array([s.slots(block) for s in sources])
+    shards = math.ceil(wanted.sum() / SHARD)
+    start = np.random.Generator(np.random.PCG64(seed)).random(len(sources))
 
     def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for shard, number, count, first in frame[["shard", "number", "slots", "first"]].itertuples(index=False):
-                turns = np.arange(first, min(first + count, most * blocks[number]))
-                for turn in np.unique(turns // max(blocks[number], 1)):
-                    mine = turns[turns // blocks[number] == turn]
-                    places = permuted(mine % blocks[number], blocks[number], [seed, number, int(turn)])
-                    yield pd.DataFrame({"shard": shard, "number": number, "turn": mine, "block": places})
-
-    counts = spark.range(-(-slots // SHARD)).mapInPandas(draw, "shard long, number int, slots long")
-    before = Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("first", F.coalesce(F.sum("slots").over(before), F.lit(0)))
-    return counts.where(F.col("slots") > 0).mapInPandas(fill, "shard long, number int, turn long, block long")
+            for shard in frame["id"].tolist():
+                first, last = (np.floor(wanted * (k / shards) + start).astype(np.int64) for k in (shard, shard + 1))
+                for number in np.flatnonzero(last > first).tolist():
+                    turns = np.arange(first[number], min(last[number], most * blocks[number]))
+                    for turn in np.unique(turns // blocks[number]):
+                        mine = turns[turns // blocks[number] == turn]
+                        places = permuted(mine % blocks[number], blocks[number], [seed, number, int(turn)])
+                        yield pd.DataFrame({"shard": shard, "number": number, "turn": mine, "block": places})
+
+    return measured.sparkSession.range(shards).mapInPandas(fill, "shard long, number int, turn long, block long")
 
 
 def mixed_pieces(placed: DataFrame, slots: DataFrame, block: int = BLOCK) -> DataFrame:

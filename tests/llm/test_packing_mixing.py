@@ -87,6 +87,17 @@ def test_mix_comes_near_its_targets_and_reruns_agree(spark):
     assert mixing.mixture(df.limit(0)).count() == 0
 
 
+def test_sources_smaller_than_a_block_reach_their_targets(spark):
+    sizes = {"big": 60_000} | {f"s{i:02}": (20, 130, 300)[i % 3] for i in range(60)}
+    rows = [(i, "w " * n, name) for i, (name, n) in enumerate(sizes.items())]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mixture(df).collect()
+    small = [r for r in got if r["size"] < 1000]
+    assert len(small) == 60 and all(r["target"] == 3 * r["size"] == r["taken"] for r in small)
+    parts = mixing.mixed_documents(df, block=1024).groupBy("source").count().collect()
+    assert all(r["count"] == 3 for r in parts if r["source"] != "big") and len(parts) == 61
+
+
 def test_mixed_documents_hold_whole_parts(spark):
     rows = [(i, f" é{i}\n" + "w\t\u00a0x " * (i % 40) + "end ", "ab"[i % 2], 9) for i in range(400)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
