@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm import jaccard_join, mixing, packing, quality_model, toxicity, vector_links
-from aerolake.session import apply_recommended_conf
+from aerolake.session import apply_recommended_conf, stored
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -56,9 +56,10 @@ def embedding_links(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens."""
-    packed = packing.pack_documents(_table(spark, source_dir, "documents"), tokenizer_json(), 1024)
-    return packed.withColumnRenamed("id", "doc_id")
+    """The places of all documents in sequences of 1024 tokens, with a checksum of each piece's token ids."""
+    pieces = packing.token_pieces(_table(spark, source_dir, "documents"), tokenizer_json(), 1024)
+    pieces = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
+    return packing.pack_pieces(pieces, 1024).withColumnRenamed("id", "doc_id")
 
 
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ A group ends with few sequences that are not full, so groups cost next to no spa
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,11 +31,11 @@ NONE = -(1 << 40)
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, piece, start, length, ids_crc32)``: every document's token ids, cut to ``capacity``.
+    """``(id, piece, start, length, ids)``: every document's token ids, cut to ``capacity``.
 
     A document is its text's ids and then ``end_id``; NULL texts are empty. Only
     longer documents are cut: their first piece takes what does not fill whole pieces.
-    ``ids_crc32`` is the checksum of the piece's ids as little-endian 32-bit numbers.
+    ``ids`` holds the piece's ids as little-endian 32-bit numbers.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,14 +46,14 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end
                 ids = np.append(encoder.encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
                 first = len(ids) % capacity or capacity
                 bounds = [0, *range(first, len(ids) + 1, capacity)]
-                rows += [(doc, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
-            names = ["id", "piece", "start", "length", "ids_crc32"]
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+                rows += [(doc, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+            names = ["id", "piece", "start", "length", "ids"]
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
             columns = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     slim = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    return slim.mapInArrow(run, "id long, piece int, start long, length long, ids_crc32 long")
+    return slim.mapInArrow(run, "id long, piece int, start long, length long, ids binary")
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +103,9 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, i
     """Every document's pieces (see :func:`token_pieces`) with their sequence and offset.
 
     NULL ids stay NULL; repeated rows are packed as documents of their own; other columns are ignored.
+    The token ids are not packed with the pieces but joined to their places.
     """
     pieces = token_pieces(docs, tokenizer_json, capacity, id_col=id_col, text_col=text_col)
-    return pack_pieces(stored(pieces, "pieces"), capacity)
+    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    packed = pack_pieces(pieces.drop("ids"), capacity)
+    return packed.join(pieces.select("row", "ids"), "row").select("id", "piece", "start", "length", "ids", "sequence_id", "offset")

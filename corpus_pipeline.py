@@ -60,7 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's pieces and their places in sequences of 1024 tokens."""
+    """Every document's pieces, their token ids and their places in sequences of 1024 tokens."""
     apply_recommended_conf(spark)
     return packing.pack_documents(docs, jobs.tokenizer_json(), 1024).withColumnRenamed("id", "doc_id")
 

@@ -1,7 +1,6 @@
 """Packing and mixing on small tables made up for the tests."""
 
 import os
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -30,7 +29,7 @@ def test_packed_pieces_hold_every_token_once(spark, tokenizer_json):
         ids = np.array([*plain.encode(t or "", add_special_tokens=False).ids, 2], "<u4")
         first = len(ids) % 128 or 128
         for k, (a, b) in enumerate(zip([0, *range(first, len(ids), 128)], range(first, len(ids) + 1, 128))):
-            expected.append((i, k, a, b - a, zlib.crc32(ids[a:b].tobytes())))
+            expected.append((i, k, a, b - a, ids[a:b].tobytes()))
     assert sorted(tuple(r)[:5] for r in got) == sorted(expected)
     places = defaultdict(list)
     for r in got:
