@@ -1,18 +1,16 @@
 """Toxicity of texts by their nearest labelled examples.
 
-Texts become TF-IDF vectors over stems that occur clearly and many times more often
-in toxic examples. Stems are whole words, and beginnings of 4 to 7 bytes of longer
+Texts become TF-IDF vectors over all words of the examples. Stems that occur clearly and many times more often
+in toxic examples weigh more. Stems are whole words, and beginnings of 4 to 7 bytes of longer
 words, which leaves out endings in any language. A text is scored by the examples of greatest cosine, each voting for its
-label with its cosine as weight; votes are mapped to probabilities by a logistic
+label with a power of its cosine as weight, so that a copy outvotes chance likeness; votes are mapped to probabilities by a logistic
 curve fitted on the examples themselves, each scored without its own vote. The
 nearest example is returned as evidence.
 
-The examples lie in an inverted index cut into blocks. For every stem and block the
-greatest weight is kept, which bounds the cosine of all examples in a block; blocks are
-read from the highest bound down, until none can hold a nearer example. The result is that
-of a full comparison.
+Every text is compared with all examples: by a matrix product over words that many examples
+have, for a block of texts at once, and by inverted lists over the others.
 
-Stems are chosen on a bounded sample of labelled texts; document frequencies
+Examples are a bounded sample of labelled texts; document frequencies
 are counted over all texts.
 """
 
@@ -37,6 +35,11 @@ NEIGHBOURS = 10
 CLEARLY = 5.0
 #: How many times more frequent it must be.
 TIMES = 9
+#: How many times more such a stem weighs than another word.
+EMPHASIS = 8.0
+#: The power of the cosine that an example votes with.
+SHARPNESS = 3
+#: Texts compared at once.
 BLOCK = 64
 
 
@@ -79,60 +82,80 @@ def toxic_stems(texts: list[str], toxic: np.ndarray) -> np.ndarray:
     return stems[chosen & (stems > 0)]
 
 
+def example_words(texts: list[str]) -> np.ndarray:
+    """All words of the examples, sorted."""
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(w.hashes) for w in words_of(pa.array(texts, pa.string())))]))
+
+
 class ExampleIndex:
-    """Labelled examples as unit TF-IDF vectors in a blocked inverted index."""
+    """Labelled examples as unit TF-IDF vectors: a matrix for common stems, inverted lists for others."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, idf: np.ndarray, toxic_rate: float):
         self.idf = idf
         filled = np.array([len(t) > 0 for t, _ in vectors], dtype=bool)
         units = [self.unit(t, n) for t, n in vectors]
-        # Examples with the same heaviest stem lie together, which keeps the bounds of other blocks low.
-        self.order = np.array(sorted(np.flatnonzero(filled), key=lambda i: (int(units[i][0][units[i][1].argmax()]), i)), dtype=np.int64)
+        self.order = np.flatnonzero(filled)
         self.toxic = toxic[self.order].astype(float)
-        blocks = -(-len(self.order) // BLOCK)
-        self.highest = np.zeros((len(idf), blocks))
-        self.lists = []
-        for b in range(blocks):
-            mine = [units[i] for i in self.order[b * BLOCK : (b + 1) * BLOCK]]
-            stem, weight = (np.concatenate([u[k] for u in mine]) for k in (0, 1))
-            np.maximum.at(self.highest[:, b], stem, weight)
-            self.lists.append((stem, np.repeat(np.arange(len(mine)), [len(u[0]) for u in mine]), weight, len(mine)))
+        mine = [units[i] for i in self.order]
+        stem = np.concatenate([np.zeros(0, np.int64), *(u[0] for u in mine)]).astype(np.int64)
+        weight = np.concatenate([np.zeros(0), *(u[1] for u in mine)])
+        place = np.repeat(np.arange(len(mine), dtype=np.int32), [len(u[0]) for u in mine])
+        held = np.bincount(stem, minlength=len(idf))
+        common = held > len(mine) / 8
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.common = np.zeros((int(common.sum()), len(mine)))
+        often = common[stem]
+        self.common[self.row[stem[often]], place[often]] = weight[often]
+        by_stem = np.flatnonzero(~often)[np.argsort(stem[~often], kind="stable")]
+        self.places, self.weights = place[by_stem], weight[by_stem]
+        self.length = np.where(common, 0, held)
+        self.first = np.cumsum(self.length) - self.length
         # The sample has another share of toxic texts than the labelled rows; weights undo that.
         share = min(max(toxic.mean(), 1e-6), 1 - 1e-6) if len(toxic) else 0.5
         self.weight = np.where(toxic > 0, toxic_rate / share, (1 - toxic_rate) / (1 - share))
         plain = ~filled
         self.without = (self.weight[plain] @ toxic[plain] + 0.5 * toxic_rate) / (self.weight[plain].sum() + 0.5) if len(toxic) else toxic_rate
         self.curve = np.array([0.0, 0.0])
-        votes = np.array([self.vote(*self.nearest(*units[i], skip=k)) for k, i in enumerate(self.order)])
+        votes = np.array([self.vote(*found) for found in self.nearest_of(mine, np.arange(len(mine)))])
         self.curve = self._fit_curve(votes, self.toxic, self.weight[self.order])
 
     def unit(self, stems: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weight = (1 + np.log(counts)) * self.idf[stems]
         return stems, weight / max(np.sqrt(weight @ weight), 1e-300)
 
-    def nearest(self, stems: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples, nearest first."""
-        bounds = weights @ self.highest[stems]
-        query = np.zeros(len(self.idf))
-        query[stems] = weights
-        places, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(cosines) == NEIGHBOURS and bounds[b] <= cosines[-1] + 1e-12:
-                break
-            stem, slot, weight, size = self.lists[b]
-            found = np.bincount(slot, query[stem] * weight, minlength=size)
-            if b * BLOCK <= skip < b * BLOCK + size:
-                found[skip - b * BLOCK] = 0
-            places = np.concatenate((places, b * BLOCK + np.arange(size)))
-            cosines = np.concatenate((cosines, found))
-            best = np.lexsort((places, -cosines))[:NEIGHBOURS]
-            best = best[cosines[best] > 0]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
+    def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Of each text, given as a unit vector, with every example."""
+        often = np.zeros((len(texts), len(self.common)))
+        for mine, (stems, weights) in zip(often, texts):
+            row = self.row[stems]
+            mine[row[row >= 0]] = weights[row >= 0]
+        found = often @ self.common
+        for mine, (stems, weights) in zip(found, texts):
+            length = self.length[stems]
+            at = np.arange(length.sum()) + np.repeat(self.first[stems] - np.cumsum(length) + length, length)
+            mine += np.bincount(self.places[at], self.weights[at] * np.repeat(weights, length), minlength=len(mine))
+        return found
+
+    def nearest_of(self, texts: list[tuple[np.ndarray, np.ndarray]], skip: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, places and cosines of the nearest examples, nearest first; without the example at ``skip``."""
+        for a in range(0, len(texts), BLOCK):
+            found = self.cosines(texts[a : a + BLOCK])
+            if skip is not None:
+                found[np.arange(len(found)), skip[a : a + BLOCK]] = 0
+            most = min(NEIGHBOURS, found.shape[1])
+            for mine, best in zip(found, np.argpartition(-found, most - 1, axis=1)[:, :most]):
+                best = best[np.lexsort((best, -mine[best]))]
+                best = best[mine[best] > 0]
+                yield best, mine[best]
+
+    def nearest(self, stems: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the examples nearest to one text."""
+        return next(self.nearest_of([(stems, weights)]))
 
     def vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
-        """The toxic share of the votes; one further vote of half weight is split evenly."""
-        return float((cosines @ self.toxic[places] + 0.25) / (cosines.sum() + 0.5))
+        """The toxic share of the votes; one further vote of a tenth is split evenly."""
+        votes = cosines**SHARPNESS
+        return float((votes @ self.toxic[places] + 0.05) / (votes.sum() + 0.1))
 
     @staticmethod
     def _fit_curve(votes: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -146,15 +169,15 @@ class ExampleIndex:
             curve = curve - np.clip(np.linalg.solve(bend, slope), -2, 2)
         return np.array([curve[0], max(curve[1], 0.0)])
 
-    def score(self, stems: np.ndarray, counts: np.ndarray) -> tuple[float, int, float]:
+    def scores(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, int, float]]:
         """Probability of being toxic, and the nearest example with its cosine (-1 and 0 without any)."""
-        if not len(stems) or not len(self.order):
-            return float(self.without), -1, 0.0
-        places, cosines = self.nearest(*self.unit(stems, counts))
-        if not len(places):
-            return float(self.without), -1, 0.0
-        p = 1 / (1 + np.exp(-(self.curve[0] + self.curve[1] * (self.vote(places, cosines) - 0.5))))
-        return float(p), int(self.order[places[0]]), float(cosines[0])
+        out = [(float(self.without), -1, 0.0)] * len(texts)
+        filled = [k for k, (stems, _) in enumerate(texts) if len(stems) and len(self.order)]
+        for k, (places, cosines) in zip(filled, self.nearest_of([self.unit(*texts[k]) for k in filled])):
+            if len(places):
+                p = 1 / (1 + np.exp(-(self.curve[0] + self.curve[1] * (self.vote(places, cosines) - 0.5))))
+                out[k] = float(p), int(self.order[places[0]]), float(cosines[0])
+        return out
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", examples: int = EXAMPLES, row_col: str | None = None) -> DataFrame:
@@ -163,13 +186,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     ``labels`` has the ids and labels (0 or 1) of documents that may serve as examples; at
     most ``examples`` of them do. The result's ``id`` is ``row_col`` where given, else ``id_col``.
     ``nearest_text`` is the start of the nearest example. Texts that are NULL, empty
-    or share no stem with any example get the toxic rate of such examples. Repeated rows
+    or share no word with any example get the toxic rate of such examples. Repeated rows
     score alike; other columns are ignored.
     """
     sample = labelled_sample(docs, labels, id_col, text_col, label_col, examples)
     texts, toxic = [t for t, _ in sample], np.array([y for _, y in sample], dtype=np.int64)
     rate = labels.agg(F.avg(F.col(f"`{label_col}`").cast("double"))).first()[0] or 0.0
-    stems = toxic_stems(texts, toxic)
+    telling = toxic_stems(texts, toxic)
+    stems = np.union1d(example_words(texts), telling)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,16 +203,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     slim = docs.select(F.col(f"`{row_col or id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     vectors = stored(slim.mapInArrow(count, "id long, stems array<int>, counts array<int>"), "stem-counts")
-    # At most one row per chosen stem comes back.
+    # At most one row per word of the examples comes back.
     frequency = np.zeros(len(stems))
-    for stem, n in vectors.select(F.explode("stems").alias("stem")).groupBy("stem").count().collect():
-        frequency[stem] = n
-    idf = np.log((1 + vectors.count()) / (1 + frequency)) + 1
+    counted = vectors.select(F.explode("stems").alias("stem")).groupBy("stem").count().toArrow()
+    frequency[counted["stem"].to_numpy()] = counted["count"].to_numpy()
+    idf = (np.log((1 + vectors.count()) / (1 + frequency)) + 1) * np.where(np.isin(stems, telling), EMPHASIS, 1)
     index = ExampleIndex(list(stem_counts(pa.array(texts, pa.string()), stems)), toxic, idf, rate)
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [index.score(np.asarray(s, np.int64), np.asarray(n, np.int64)) for s, n in zip(frame["stems"], frame["counts"])]
+            found = index.scores([(np.asarray(s, np.int64), np.asarray(n, np.int64)) for s, n in zip(frame["stems"], frame["counts"])])
             yield pd.DataFrame(
                 {"id": frame["id"], "score": [f[0] for f in found], "nearest_text": [texts[f[1]][:80] if f[1] >= 0 else None for f in found], "cosine": [f[2] for f in found]}
             )

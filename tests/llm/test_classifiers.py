@@ -51,6 +51,17 @@ def test_toxicity_of_held_out_texts(spark):
     assert {r["score"] for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_copy_of_a_toxic_example_with_rare_words_is_found(spark):
+    rng = random.Random(5)
+    rows = [(i, sentence(rng, 60, ["vilest"] * 2 if i % 5 == 0 else ()), int(i % 5 == 0)) for i in range(1000)]
+    rare = [(1000 + i, sentence(rng, 60, [f"slur{i}x", f"{i}insult"]), 1) for i in range(5)]
+    docs = spark.createDataFrame([*rows, *rare, *[(i + 1000, t, y) for i, t, y in rare]], "doc_id long, text string, toxic int")
+    got = {r["id"]: r for r in score_toxicity(docs, docs.where("doc_id < 1005").select("doc_id", "toxic")).collect()}
+    for i, text, _ in rare:
+        assert got[i + 1000]["score"] >= 0.5 and got[i + 1000]["nearest_text"] == text[:80]
+    assert sum((got[i]["score"] >= 0.5) == y for i, _, y in rows) >= 995
+
+
 def test_block_index_finds_the_nearest_examples(monkeypatch):
     """Equal to a full comparison with random vectors, whatever the block size."""
     rng = np.random.default_rng(3)
