@@ -2,13 +2,33 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.session import stored
+
 #: Lists of up to so many ids are sent to every task; longer ones are joined by a shuffle.
 SMALL_IDS = 1_000_000
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number ``row``, the same each time it is read, as ids may be NULL or repeated.
+
+    Rows of files are numbered by file and place, so texts are not copied. Other tables are stored
+    first. Each row of ``docs`` must be one row of a file, not one of several made from it.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = stored(docs, "rows")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_index"))
+    names = sorted(r["row_file"] for r in placed.select("row_file").distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(names)), "file_number long, file_name string")
+    placed = placed.join(F.broadcast(files), F.col("row_file") == F.col("file_name"))
+    return placed.select(*[F.col(f"`{c}`") for c in docs.columns], (F.col("file_number") * F.lit(1 << 40) + F.col("row_index")).alias("row"))
+
+
 def select_ids(docs: DataFrame, ids: DataFrame, id_col: str, keep: bool = True) -> DataFrame:
     """Rows of ``docs`` whose id is in ``ids`` (one column), or with ``keep=False`` those whose id is not.
 

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.llm.labelled import numbered
 from aerolake.llm.text_hash import SPACE
 from aerolake.session import stored
 
@@ -189,7 +190,7 @@ def mixed_documents(docs: DataFrame, block: int, id_col: str = "doc_id", text_co
     so that these stay whole. Rows with NULL or repeated ids are documents of their own.
     """
     columns = docs.columns
-    docs = stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    docs = numbered(docs)
     measured = measure(docs, id_col, text_col, source_col, "row")
     sources = plan_sources(measured, weights, most)
     placed = stored(place_documents(source_table(measured, sources)), "placed")

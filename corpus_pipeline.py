@@ -12,18 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm import jaccard_join, jobs, mixing, packing, quality_model, toxicity
-from aerolake.llm.labelled import select_ids
+from aerolake.llm.labelled import numbered, select_ids
 from aerolake.session import apply_recommended_conf, stored
 
 #: Words in a block of the mix: most documents are shorter and stay whole.
 MIX_BLOCK = 1024
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with a unique ``row``: ids may be NULL or repeated, so stages decide by row."""
-    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
-
-
 def _without(docs: DataFrame, rows: DataFrame, label: str) -> DataFrame:
     return select_ids(docs, stored(rows.select("id"), label), "row", keep=False).drop("row")
 
@@ -31,7 +26,7 @@ def _without(docs: DataFrame, rows: DataFrame, label: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier clean than toxic."""
     apply_recommended_conf(spark)
-    docs = _numbered(docs)
+    docs = numbered(docs)
     scores = toxicity.score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), row_col="row")
     return _without(docs, scores.where(F.col("score") >= 0.5), "toxic")
 
@@ -39,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier readable than junk."""
     apply_recommended_conf(spark)
-    docs = _numbered(docs)
+    docs = numbered(docs)
     ratings = spark.read.parquet(f"{sf_dir}/labels.parquet").withColumn("grade", jobs.grade())
     scores = quality_model.score_grades(docs, quality_model.train_grades(docs, ratings), id_col="row")
     return _without(docs, scores.where(F.get("tails", F.lit(0)) < 0.5), "junk")
@@ -48,7 +43,7 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group linked by a similarity of 0.8 over five-word shingles."""
     apply_recommended_conf(spark)
-    docs = _numbered(docs)
+    docs = numbered(docs)
     found = jaccard_join.jaccard_components(docs, id_col="row", width=5, percent=80)
     return _without(docs, found.where(F.col("id") != F.col("component")), "copies")
 
