@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import jaccard_join, mixing, packing, quality_model, toxicity, vector_links
+from aerolake.llm import cost_packing, drift_clusters, jaccard_join, mixing, packing, quality_model, source_divergence, toxicity, vector_links
 from aerolake.session import apply_recommended_conf, stored
 
 
@@ -71,3 +71,19 @@ def shingle_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.85 over four-word shingles."""
     found = jaccard_join.jaccard_components(_table(spark, source_dir, "documents"), width=4, percent=85)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Divergence of every source from the others of its language, and the 200 terms that set it apart most."""
+    return source_divergence.source_divergence(_table(spark, source_dir, "documents"))
+
+
+def balanced_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The places of all documents in sequences of 2048 tokens of about equal cost, with a checksum of each piece's ids."""
+    packed = cost_packing.pack_by_cost(_table(spark, source_dir, "documents"), tokenizer_json("word_bpe_49k.json"))
+    return packed.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embeddings in 40 clusters after five rounds, with each cluster's inertia and a digest of its centroid."""
+    return drift_clusters.drift_clusters(_table(spark, source_dir, "embeddings")).withColumnRenamed("id", "vec_id")
