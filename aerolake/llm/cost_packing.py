@@ -38,15 +38,25 @@ WORD_BYTES = 64
 
 
 class WordEncoder(dict):
-    """Token ids of words, encoded once each, for tokenizers that never join text across white space."""
+    """Token ids of words, encoded once each.
+
+    For tokenizers that lower-case, drop white space, and take each run of letters for itself, so
+    that only other words need their rules.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if word.isalpha():
+            ids = b"".join(t.id.to_bytes(4, "little") for t in self.model.tokenize(word.lower().decode()))
+        elif word[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
         if len(word) <= WORD_BYTES and len(self) < KNOWN_WORDS:
             self[word] = ids
         return ids
