@@ -132,7 +132,11 @@ def place_documents(documents: DataFrame) -> DataFrame:
 
 
 def draw_slots(measured: DataFrame, sources: list[Source], seed: int = 0, block: int = BLOCK, most: int = 3) -> DataFrame:
-    """``(shard, number, turn, block)``: the block in every slot of the mix; ``turn`` counts the source's slots."""
+    """``(shard, number, turn, block)``: the block in every slot of the mix; ``turn`` counts the source's slots.
+
+    Slots grow with the input but are drawn from a short list of shards. They are stored, so that a join
+    knows their real size.
+    """
     blocks = [s.blocks(block) for s in sources]
     wanted = np.array([s.slots(block) for s in sources])
     shards = math.ceil(wanted.sum() / SHARD)
@@ -149,7 +153,7 @@ def draw_slots(measured: DataFrame, sources: list[Source], seed: int = 0, block:
                         places = permuted(mine % blocks[number], blocks[number], [seed, number, int(turn)])
                         yield pd.DataFrame({"shard": shard, "number": number, "turn": mine, "block": places})
 
-    return measured.sparkSession.range(shards).mapInPandas(fill, "shard long, number int, turn long, block long")
+    return stored(measured.sparkSession.range(shards).mapInPandas(fill, "shard long, number int, turn long, block long"), "slots")
 
 
 def mixed_pieces(placed: DataFrame, slots: DataFrame, block: int = BLOCK) -> DataFrame:

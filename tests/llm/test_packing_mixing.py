@@ -109,3 +109,18 @@ def test_mixed_documents_hold_whole_parts(spark):
     assert whole > 150
     words = sum(len(r["text"].split()) for r in got)
     assert words == pytest.approx(sum(len(r[1].split()) for r in rows), rel=0.05)
+
+
+def test_slots_are_broadcast_only_by_their_real_size(spark):
+    df = spark.createDataFrame([(i, "w " * 900, "ab"[i % 2]) for i in range(2000)], "doc_id long, text string, source string")
+    measured = mixing.measure(df)
+    sources = mixing.plan_sources(measured)
+    slots = mixing.draw_slots(measured, sources)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2000")
+    try:
+        placed = mixing.stored(mixing.place_documents(mixing.source_table(measured, sources)), "placed")
+        plan = mixing.mixed_pieces(placed, slots)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert slots.count() > 12_000 and "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
