@@ -117,12 +117,7 @@ def points_in_polygons(points: DataFrame, lat: str, lon: str, table: DataFrame)
     cand = cand.join(boxes, "_pid")
     in_box = F.col(lat).between(F.col("min_lat"), F.col("max_lat")) & F.col(lon).between(F.col("min_lon"), F.col("max_lon"))
     cand = cand.where(in_box).select("_rid", "_pid", "_cy", F.col(lon).alias("_px"), F.col(lat).alias("_py"))
-    edges = _part_edges(ids)
-    bands = edges.select(
-        "_pid", "_part", "_ring", "ax", "ay", "bx", "by",
-        F.explode(F.sequence(_band(F.least("ay", "by")), _band(F.greatest("ay", "by")))).alias("_cy"),
-    )
-    j = cand.join(bands, ["_pid", "_cy"])
+    j = cand.join(banded_edges(ids), ["_pid", "_cy"])
     px, py = F.col("_px"), F.col("_py")
     ax, ay, bx, by = F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")
     # The straddle test guards the division: it implies ay != by.
@@ -141,6 +136,14 @@ def _band(lat: Column) -> Column:
     return F.floor(F.greatest(F.least(lat, F.lit(91.0)), F.lit(-91.0)))
 
 
+def banded_edges(table: DataFrame) -> DataFrame:
+    """Ring edges of each polygon row (``_pid``), once for each latitude band (``_cy``) that they touch."""
+    return _part_edges(table).select(
+        "_pid", "_part", "_ring", "ax", "ay", "bx", "by",
+        F.explode(F.sequence(_band(F.least("ay", "by")), _band(F.greatest("ay", "by")))).alias("_cy"),
+    )
+
+
 def _part_edges(table: DataFrame) -> DataFrame:
     """Ring edges with their polygon row (``_pid``), part (``_part``, the polygon of a MultiPolygon) and ring."""
     parts = table.select("_pid", F.posexplode("polys").alias("_part", "poly"))
