@@ -13,12 +13,15 @@ Jobs that write tables return what they wrote, read back from the store.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.plans import feeds, history, learning, spatial, views
+from aerolake.plans import changes, conflicts, feeds, history, learning, reconcile, spatial, views
 from aerolake.plans import refresh as rf
-from aerolake.session import apply_recommended_conf
+from aerolake.session import apply_recommended_conf, table_exists
 from aerolake.sources import api
 from aerolake.streaming import jobs as streams
 from aerolake.sources.store import SERVED, Store, read_collection
@@ -153,6 +156,13 @@ def _published(spark: SparkSession, source_dir: str, collection: str) -> DataFra
     return read_collection(store, collection)
 
 
+def gold_changes(spark: SparkSession, source_dir: str, since: datetime = datetime(2026, 3, 8, tzinfo=timezone.utc)) -> DataFrame:
+    """Airport pairs that appeared, vanished or moved since the messages before ``since``."""
+    source, _ = _setup(spark, source_dir)
+    topics = {e: read_topic(spark, source, e) for e in ENTITIES}
+    return changes.gold_changes(topics, since, {"airport_airspaces": ("airspaces", 30.0), "airport_obstacles": ("obstacles", 5.0)})
+
+
 # --- views and reports over PROCESSED and GOLD ------------------------------------
 
 
@@ -275,6 +285,13 @@ def close_airport_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.close_airport_pairs(airports)
 
 
+def airport_dossiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One document per airport with all its airspaces and obstacles; replaces the ``airport_dossiers`` table."""
+    store = _built(spark, source_dir, ENTITIES, rf.GOLD)
+    documents = views.airport_dossiers(store.read(rf.PROCESSED["airports"]), *[store.read(name) for name in rf.GOLD])
+    return store.write_and_read(documents, "airport_dossiers")
+
+
 def obstacle_density_grid(spark: SparkSession, source_dir: str) -> DataFrame:
     """Obstacle counts per one-degree cell."""
     (obstacles,) = _processed_tables(spark, source_dir, "obstacles")
@@ -455,20 +472,41 @@ def publish_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     return msgs.select("page_id", "topic", "key", "value")
 
 
+def _upstream(spark: SparkSession, source_dir: str) -> Callable[[DataFrame], DataFrame]:
+    """How pages are requested: from the server, or from ``upstream_replies.parquet`` where the folder has recorded replies."""
+    recorded = f"{source_dir}/upstream_replies.parquet"
+    if table_exists(spark, recorded):
+        return api.recorded_upstream(spark.read.parquet(recorded))
+    key = spark.conf.get("aerolake.fetch.api_key", None)
+    header = spark.conf.get("aerolake.fetch.api_key_header", "x-api-key")
+    return lambda requests: api.fetch_pages(requests, {header: key} if key else {}, attempts=api.ATTEMPTS)
+
+
 def feed_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fetch each entity's pages again, as the page log lists them, keeping status and body.
+    """Every page of the listings in ``feed_endpoints``, with all attempts, kept as the ``fetched_pages`` table.
 
     The API key comes from ``aerolake.fetch.api_key``, sent in the header named
-    by ``aerolake.fetch.api_key_header`` (``x-api-key`` by default). Responses are written
-    once to the ``fetched_pages`` table, so task retries cannot repeat them.
-    Without network access every request is recorded with a NULL status.
+    by ``aerolake.fetch.api_key_header`` (``x-api-key`` by default).
     """
     _, store = _setup(spark, source_dir)
-    key = spark.conf.get("aerolake.fetch.api_key", None)
-    header = spark.conf.get("aerolake.fetch.api_key_header", "x-api-key")
-    headers = {header: key} if key else {}
-    fetched = api.fetch_pages(api.page_requests(_pages(spark, source_dir)), headers)
-    return store.write_and_read(fetched, "fetched_pages")
+    endpoints = spark.read.parquet(f"{source_dir}/feed_endpoints.parquet")
+    return store.write_and_read(api.poll_listings(endpoints, _upstream(spark, source_dir)), "fetched_pages")
+
+
+def poll_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole cycle: fetch every listing, publish its records, and rebuild the eight tables from them; row counts.
+
+    Records go to Kafka where that is the source, else to message logs of their own in the store.
+    """
+    source, store = _setup(spark, source_dir)
+    topics = source if source.format == "kafka" else TopicSource("parquet", store.path("polled_topics"))
+    return rf.poll_refresh(spark, feed_fetch(spark, source_dir), topics, store)
+
+
+def upstream_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entities that only the upstream or only the topics have, and fields in which they differ."""
+    listed = api.listed_records(feed_fetch(spark, source_dir))
+    return reconcile.upstream_reconciliation(listed, _topics(spark, source_dir))
 
 
 # --- spatial reports ----------------------------------------------------------------------
@@ -486,6 +524,18 @@ def airspace_bbox_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return spatial.airspace_bbox_overlaps(airspaces)
 
 
+def airspace_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of airspaces that share ground and heights, with the heights they share."""
+    (airspaces,) = _processed_tables(spark, source_dir, "airspaces")
+    return conflicts.airspace_conflicts(airspaces)
+
+
+def airspace_obstacle_heights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per airspace, the tallest obstacle inside it and whether it reaches the lower limit."""
+    obstacles, airspaces = _processed_tables(spark, source_dir, "obstacles", "airspaces")
+    return conflicts.airspace_obstacle_heights(obstacles, airspaces)
+
+
 def airports_inside_airspaces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Airports inside an airspace polygon."""
     airports, airspaces = _processed_tables(spark, source_dir, "airports", "airspaces")

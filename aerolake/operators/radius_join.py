@@ -9,7 +9,7 @@ one cube (the right point's), so no distinct is needed and repeated input
 rows keep their multiplicity. There are no special cases at the poles or the
 antimeridian.
 
-Dense cubes are split into blocks of bounded size on both sides, and each pair of
+In large joins, dense cubes are split into blocks of bounded size on both sides, and each pair of
 blocks is a join key of its own, so a crowded area is spread over many tasks.
 The equi-join is an ordinary shuffle join: adaptive execution turns it into a
 broadcast join at runtime when one side's actual shuffle output is under the
@@ -32,6 +32,10 @@ CHORD_PAD = 1e-9
 #: Points of one side that a join key holds, about; denser cubes are split.
 CUBE_ROWS = 4096
 
+#: Joins with fewer pairs in all than this many full cubes are not searched for dense ones, which costs more
+#: than it saves there.
+SMALL_JOIN = 64
+
 _AXES = ("_cx", "_cy", "_cz")
 _BLOCKS = ("_lb", "_rb")
 
@@ -123,7 +127,8 @@ def radius_join(
     degrees. Rows with a NULL or NaN coordinate never match. ``left_cols`` and
     ``right_cols`` are the output columns, taken from each side. Put the
     smaller input on the left: it is the side that is copied to up to eight
-    cubes. Cubes with over ``cube_rows`` points of a side are split.
+    cubes. Cubes with over ``cube_rows`` points of a side are split, unless both inputs together
+    are small; to know that, their rows are counted, which is cheap for stored tables.
     ``strategy="cross"`` compares every pair instead, for comparison.
     """
     chord, side = cube_side(radius_km)
@@ -140,8 +145,10 @@ def radius_join(
     if strategy == "cross":
         pairs = lp.crossJoin(rp)
     elif strategy == "grid":
-        lp, rp = split_hot_cubes(reach_cubes(lp, "_l", chord, side), home_cube(rp, "_r", side), cube_rows)
-        pairs = lp.join(rp, [*_AXES, *_BLOCKS])
+        lp, rp, keys = reach_cubes(lp, "_l", chord, side), home_cube(rp, "_r", side), list(_AXES)
+        if left.count() * right.count() > SMALL_JOIN * cube_rows**2:
+            (lp, rp), keys = split_hot_cubes(lp, rp, cube_rows), [*_AXES, *_BLOCKS]
+        pairs = lp.join(rp, keys)
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
     helpers = set(_AXES) | set(_BLOCKS) | {"_llat", "_llon", "_rlat", "_rlon", "_lx", "_ly", "_lz", "_rx", "_ry", "_rz"}

@@ -25,7 +25,7 @@ from aerolake.functions.records import (
 )
 
 
-def explode_records(df: DataFrame, body: str = "json", keep: Sequence[str] = ("partition", "offset"), value_type: str = RECORD_MAP) -> DataFrame:
+def explode_records(df: DataFrame, body: str = "json", keep: Sequence[str] = ("partition", "offset"), value_type: str = RECORD_MAP, keep_spelling: bool = False) -> DataFrame:
     """One row per record of each body: ``keep`` columns, ``pos`` and ``record``.
 
     ``record`` is ``map<string,string>`` (or ``map<string,variant>`` with
@@ -33,7 +33,7 @@ def explode_records(df: DataFrame, body: str = "json", keep: Sequence[str] = ("p
     objects give no rows, and non-object array elements are skipped while
     keeping the positions of the others.
     """
-    exploded = df.select(*keep, F.posexplode(body_records(body, value_type)).alias("pos", "record"))
+    exploded = df.select(*keep, F.posexplode(body_records(body, value_type, keep_spelling)).alias("pos", "record"))
     return exploded.where(F.col("record").isNotNull())
 
 

@@ -88,8 +88,8 @@ def max_before(df: DataFrame, keys: Sequence[str], bucket: Column, order: Column
     return j.withColumn(out, high).drop("_b", "_o", "_max_in", "_carry", "_cb", *[f"_ck_{k}" for k in keys])
 
 
-def number_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "n", partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the 1-based position of each row within its key by ``order``.
+def number_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "n", partitions: int | None = None, kind: str = "int") -> DataFrame:
+    """Add ``out``, of type ``kind``: the 1-based position of each row within its key by ``order``.
 
     Equal to ``row_number()`` over ``Window.partitionBy(keys).orderBy(order)``
     when ``order`` is unique within a key, but rows are range-partitioned on
@@ -106,6 +106,6 @@ def number_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], out:
     offsets = counts.select(*[F.col(k).alias(f"_ok_{k}") for k in keys], F.col("_pid").alias("_opid"), F.coalesce(before, F.lit(0)).alias("_before"))
     on = [F.col(k).eqNullSafe(F.col(f"_ok_{k}")) for k in keys] + [F.col("_pid") == F.col("_opid")]
     j = d.join(offsets, on, "left")
-    return j.withColumn(out, (F.col("_local") + F.col("_before")).cast("int")).drop(
+    return j.withColumn(out, (F.col("_local") + F.col("_before")).cast(kind)).drop(
         "_pid", "_local", "_opid", "_before", *[f"_ok_{k}" for k in keys]
     )

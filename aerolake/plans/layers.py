@@ -81,10 +81,10 @@ def parsed_raw_table(messages: DataFrame, entity: str, schema: Sequence[tuple[st
         schema = infer_schema(decoded, "json")
     inferred = dict(schema)
     # The checked columns keep their documented types whatever a given input
-    # holds; a number in a string column keeps the JSON reader's spelling.
+    # holds; a number in a string column keeps its spelling.
     inferred.update(dict(PARSED_RAW_COLUMNS[entity]))
     listed = [n for n, _ in PARSED_RAW_COLUMNS[entity]]
-    records = explode_records(decoded, "json", keep=("partition", "offset"))
+    records = explode_records(decoded, "json", keep=("partition", "offset"), keep_spelling=True)
     cols = as_inferred_columns(records, sorted(inferred.items()), keep=ORDER, first=listed)
     return first_per_key(cols, ["name"], ORDER, drop_order=True)
 

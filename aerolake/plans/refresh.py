@@ -13,10 +13,13 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolake.plans import layers
+from aerolake.session import stored
+from aerolake.sources import api
 from aerolake.sources.store import Store
-from aerolake.sources.topics import ENTITIES, TopicSource, read_topic
+from aerolake.sources.topics import ENTITIES, TopicSource, append_messages, read_topic
 
 RAW = {e: f"{e}_raw" for e in ENTITIES}
 PARSED_RAW = {e: f"{e}_raw_parsed" for e in ENTITIES}
@@ -98,6 +101,13 @@ def full_refresh(spark: SparkSession, source: TopicSource, store: Store) -> Data
     return table_counts(spark, store, FULL_REFRESH_TABLES)
 
 
+def poll_refresh(spark: SparkSession, replies: DataFrame, topics: TopicSource, store: Store) -> DataFrame:
+    """Publish the records on polled pages to ``topics`` and rebuild the eight tables from there, with row counts."""
+    messages = stored(api.records_to_publish(api.listed_records(replies)), "records")
+    _parallel(lambda entity: append_messages(messages.where(F.col("entity") == entity), topics, entity), ENTITIES)
+    return full_refresh(spark, topics, store)
+
+
 def legacy_refresh(spark: SparkSession, source: TopicSource, store: Store) -> DataFrame:
     """Older batch job: parsed RAW as columns, then PROCESSED; no GOLD. Row counts."""
 

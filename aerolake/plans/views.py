@@ -295,3 +295,33 @@ def airspace_limit_inversions(airspaces: DataFrame) -> DataFrame:
     lo, hi = F.col("lowerLimit_value"), F.col("upperLimit_value")
     cond = is_usable(lo, hi) & F.col("lowerLimit_unit").isNotNull() & (F.col("lowerLimit_unit") == F.col("upperLimit_unit")) & (lo > hi)
     return airspaces.where(cond).select("name", "lowerLimit_value", "upperLimit_value", F.col("lowerLimit_unit").alias("unit"))
+
+
+# --- documents ---------------------------------------------------------------------
+
+
+#: Distances closer than this many km are ties.
+TIE_KM = 1e-9
+
+
+def _nearest_first(pairs: DataFrame, name: str) -> DataFrame:
+    """``(of, found)``: each airport's partners as one list, ordered by distance and, among ties, by name.
+
+    A list is part of its airport's document, so an airport's pairs are ordered in one task.
+    """
+    nearer = Window.partitionBy("airport_name").orderBy("distance_km")
+    apart = F.coalesce((F.col("distance_km") - F.lag("distance_km").over(nearer) > TIE_KM).cast("int"), F.lit(0))
+    ranked = pairs.withColumn("_apart", apart).withColumn("_rank", F.sum("_apart").over(nearer.rowsBetween(Window.unboundedPreceding, 0)))
+    element = F.struct("_rank", F.col(name).isNull().alias("_last"), F.col(name).alias("name"), "type", F.round("distance_km", 3).alias("distance_km"))
+    lists = ranked.groupBy(F.col("airport_name").alias("of")).agg(F.array_sort(F.collect_list(element)).alias("found"))
+    return lists.withColumn("found", F.transform("found", lambda e: F.struct(e["name"].alias("name"), e["type"].alias("type"), e["distance_km"].alias("distance_km"))))
+
+
+def airport_dossiers(airports: DataFrame, airport_airspaces: DataFrame, airport_obstacles: DataFrame) -> DataFrame:
+    """One document per airport with all its airspaces and obstacles, nearest first; both lists may be empty."""
+    out = airports.select("name", "country", "latitude", "longitude", "elevation_parsed")
+    for column, pairs, name in (("airspaces", airport_airspaces, "airspace_name"), ("obstacles", airport_obstacles, "obstacle_name")):
+        found = _nearest_first(pairs, name)
+        joined = out.join(found, F.col("name").eqNullSafe(F.col("of")), "left")
+        out = joined.select(*out.columns, F.coalesce("found", F.array().cast(found.schema["found"].dataType)).alias(column))
+    return out

@@ -1,5 +1,9 @@
 """The paged HTTP API of the feed service: fetching, flattening and publishing pages.
 
+A listing is read in rounds. The first asks for page 1 of every listing, and the replies tell which
+pages to ask for next, until no reply mentions a page that is still unread: listings can grow while
+they are read.
+
 Fetching runs on executors with ``mapInPandas`` so pages are requested in
 parallel; the HTTP client is a small per-request helper and can be replaced
 (for instance in tests) by passing ``fetcher``. Since a task retry repeats
@@ -8,15 +12,19 @@ its requests, the fetched responses should be written once before use.
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Callable
 from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.functions.records import canonical_variant, parse_json, plain_numbers
+from aerolake.session import stored
+
 #: Columns of one fetched page, as in the page log.
 RESPONSE_SCHEMA = (
     "entity string, url string, page int, attempt int, fetched_at timestamp, "
@@ -26,6 +34,9 @@ RESPONSE_SCHEMA = (
 #: Seconds allowed to open a connection.
 CONNECT_TIMEOUT_S = 30.0
 
+#: How often a poll requests a page before it gives it up.
+ATTEMPTS = 8
+
 
 def http_get(url: str, headers: dict, timeout: float = CONNECT_TIMEOUT_S) -> tuple[int | None, str | None, str | None]:
     """GET one URL: (status, content type, body), or NULLs when no response came."""
@@ -42,11 +53,22 @@ def http_get(url: str, headers: dict, timeout: float = CONNECT_TIMEOUT_S) -> tup
         return None, None, None
 
 
+def _settled(status: int | None, body: str | None) -> bool:
+    """Whether another attempt is pointless: the reply is a whole page, or an error of the request itself."""
+    if status != 200:
+        return status is not None and 400 <= status < 500 and status != 429
+    try:
+        page = json.loads(body or "")
+    except ValueError:
+        return False
+    return isinstance(page, dict) and isinstance(page.get("items"), list)
+
+
 def fetch_pages(requests: DataFrame, headers: dict | None = None, fetcher: Callable | None = None, attempts: int = 3) -> DataFrame:
     """Fetch every ``entity, url, page`` request on the executors.
 
-    A request is retried up to ``attempts`` times while it times out or the
-    server answers 429 or 5xx; every attempt is kept, as in the page log.
+    A request is retried up to ``attempts`` times while it times out, the
+    server answers 429 or 5xx, or the reply is no whole page; every attempt is kept, as in the page log.
     ``headers`` carries the API key, which comes from configuration.
     """
     # Ship this module's helpers by value so executors need not have the
@@ -62,7 +84,7 @@ def fetch_pages(requests: DataFrame, headers: dict | None = None, fetcher: Calla
                 for attempt in range(1, attempts + 1):
                     status, ctype, body = get(url, hdrs)
                     rows.append((entity, url, int(page), attempt, datetime.now(timezone.utc), status, ctype, body))
-                    if status is not None and status != 429 and status < 500:
+                    if _settled(status, body):
                         break
             yield pd.DataFrame(rows, columns=["entity", "url", "page", "attempt", "fetched_at", "status", "content_type", "body"])
 
@@ -73,9 +95,63 @@ def fetch_pages(requests: DataFrame, headers: dict | None = None, fetcher: Calla
     return dealt.mapInPandas(run, RESPONSE_SCHEMA)
 
 
-def page_requests(pages: DataFrame) -> DataFrame:
-    """The distinct (entity, url, page) requests of a page log, to fetch again."""
-    return pages.select("entity", "url", "page").distinct()
+def page_items(body="body") -> Column:
+    """The ``items`` of a page as variants with exact numbers; NULL for anything but a whole page."""
+    return F.try_variant_get(parse_json(plain_numbers(body)), "$.items", "array<variant>")
+
+
+def recorded_upstream(replies: DataFrame, attempts: int = ATTEMPTS) -> Callable[[DataFrame], DataFrame]:
+    """Fetches from recorded ``url, attempt, status, content_type, body`` replies, as :func:`fetch_pages` does from a server.
+
+    An address without a recorded reply times out once.
+    """
+
+    def fetch(requests: DataFrame) -> DataFrame:
+        found = requests.join(replies.select("url", "attempt", "status", "content_type", "body").where(F.col("attempt") <= attempts), "url", "left")
+        whole = (F.col("status") == 200) & page_items().isNotNull()
+        refused = F.col("status").between(400, 499) & (F.col("status") != 429)
+        last = F.min(F.when(whole | refused, F.col("attempt"))).over(Window.partitionBy("entity", "url"))
+        made = found.withColumn("last", last).where(F.col("last").isNull() | F.col("attempt").isNull() | (F.col("attempt") <= F.col("last")))
+        attempt = F.coalesce("attempt", F.lit(1)).alias("attempt")
+        return made.select("entity", "url", F.col("page").cast("int"), attempt, F.current_timestamp().alias("fetched_at"), "status", "content_type", "body")
+
+    return fetch
+
+
+def poll_listings(endpoints: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Every reply to the requests that read all pages of the ``entity, url`` listings, with its ``listing``.
+
+    A listing whose first page never comes is left after that page; a missing page in between costs only
+    itself. Each round's replies are stored once, so no request is repeated by a later step.
+    """
+    requests = endpoints.select("entity", F.col("url").alias("listing"), F.lit(1).alias("page")).distinct()
+    replies = None
+    while replies is None or not requests.isEmpty():
+        address = F.concat("listing", F.lit("&page="), F.col("page").cast("string"))
+        fetched = fetch(requests.select("entity", address.alias("url"), "page"))
+        listing = F.regexp_replace("url", r"&page=\d+$", "")
+        fetched = stored(fetched.withColumn("listing", listing), "replies")
+        replies = fetched if replies is None else replies.unionByName(fetched)
+        page = F.when(F.col("status") == 200, F.try_parse_json("body"))
+        more = F.greatest(F.try_variant_get(page, "$.totalPages", "int"), F.try_variant_get(page, "$.nextPage", "int"))
+        known = replies.groupBy("entity", "listing").agg(F.max("page").alias("read"), F.max(more).alias("last"))
+        requests = known.where(F.col("last") > F.col("read")).select("entity", "listing", F.explode(F.expr("sequence(read + 1, last)")).alias("page"))
+    return replies
+
+
+def listed_records(replies: DataFrame) -> DataFrame:
+    """``(entity, listing, page, position, item)``: the objects on the whole pages among polled replies."""
+    pages = replies.where(F.col("status") == 200).select("entity", "listing", "page", F.posexplode(page_items()).alias("position", "item"))
+    return pages.where(F.try_variant_get("item", "$", "map<string,variant>").isNotNull())
+
+
+def records_to_publish(records: DataFrame) -> DataFrame:
+    """Each listed record as a message of its own, in order of listing, page and position.
+
+    Records that are equal as JSON get the same text, so another poll of an unchanged upstream adds no new body.
+    """
+    value = F.encode(canonical_variant("item"), "UTF-8")
+    return records.select("entity", F.lit(None).cast("binary").alias("key"), value.alias("value"), F.struct("listing", "page", "position").alias("order"))
 
 
 def good_pages(pages: DataFrame) -> DataFrame:

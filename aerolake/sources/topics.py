@@ -24,6 +24,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from aerolake.operators.sequence import number_in_key
 from aerolake.session import table_exists
 
 #: Columns of a topic as a Kafka reader returns them.
@@ -132,11 +133,8 @@ def append_messages(messages: DataFrame, source: TopicSource, entity: str) -> No
     path = source.log_path(entity)
     start = spark.read.parquet(path).agg(F.max("offset")).first()[0] if table_exists(spark, path) else None
     start = -1 if start is None else start
-    # A global sort (range-partitioned, so no single task holds everything)
-    # followed by monotonically increasing ids gives unique offsets that grow
-    # in append order; unlike Kafka they may leave gaps.
-    ordered = messages.orderBy("order") if "order" in messages.columns else messages
-    numbered = ordered.withColumn("_n", F.monotonically_increasing_id() + 1)
+    ordered = messages if "order" in messages.columns else messages.withColumn("order", F.monotonically_increasing_id())
+    numbered = number_in_key(ordered, [], ["order"], "_n", kind="long")
     out = numbered.select(
         "key",
         "value",
