@@ -19,7 +19,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.plans import changes, conflicts, feeds, history, learning, reconcile, spatial, views
+from aerolake.operators.routes import points_near_routes, route_legs
+from aerolake.plans import changes, conflicts, feeds, history, learning, names, reconcile, spatial, tiles, views
 from aerolake.plans import refresh as rf
 from aerolake.session import apply_recommended_conf, table_exists
 from aerolake.sources import api
@@ -292,6 +293,18 @@ def airport_dossiers(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.write_and_read(documents, "airport_dossiers")
 
 
+def map_tile_pyramid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airports and obstacles counted per web-map tile at zoom levels 0 to 14."""
+    airports, obstacles = _processed_tables(spark, source_dir, "airports", "obstacles")
+    return tiles.map_tile_pyramid({"airport": airports, "obstacle": obstacles})
+
+
+def misspelt_name_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names of one entity and country that differ by case, spaces or one typing error only."""
+    tables = _processed_tables(spark, source_dir, *ENTITIES)
+    return names.misspelt_name_groups(dict(zip(("airport", "airspace", "obstacle"), tables)))
+
+
 def obstacle_density_grid(spark: SparkSession, source_dir: str) -> DataFrame:
     """Obstacle counts per one-degree cell."""
     (obstacles,) = _processed_tables(spark, source_dir, "obstacles")
@@ -524,6 +537,14 @@ def airspace_bbox_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return spatial.airspace_bbox_overlaps(airspaces)
 
 
+def route_obstacles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Obstacles less than 5 km from the route of each planned flight, with their distance and place along it."""
+    (obstacles,) = _processed_tables(spark, source_dir, "obstacles")
+    legs = route_legs(spark.read.parquet(f"{source_dir}/flight_plans.parquet"), "flight_id")
+    obstacles = obstacles.select(F.col("name").alias("obstacle_name"), "type", "latitude", "longitude")
+    return points_near_routes(legs, obstacles, "flight_id", ("latitude", "longitude"), 5.0, ["obstacle_name", "type"])
+
+
 def airspace_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of airspaces that share ground and heights, with the heights they share."""
     (airspaces,) = _processed_tables(spark, source_dir, "airspaces")
