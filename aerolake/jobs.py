@@ -25,6 +25,7 @@ from aerolake.plans import refresh as rf
 from aerolake.session import apply_recommended_conf, table_exists
 from aerolake.sources import api
 from aerolake.streaming import jobs as streams
+from aerolake.streaming import silence
 from aerolake.sources.store import SERVED, Store, read_collection
 from aerolake.sources.topics import ENTITIES, TopicSource, append_messages, read_topic
 
@@ -663,3 +664,9 @@ def stream_airport_airspaces(spark: SparkSession, source_dir: str) -> DataFrame:
     source, store = _setup(spark, source_dir)
     streams.stream_gold(spark, source, store, "airport_airspaces")
     return streams.read_gold_stream(spark, store, "airport_airspaces")
+
+
+def silent_entities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entities that a topic stopped publishing for over three days, from the topics read as streams."""
+    source, store = _setup(spark, source_dir)
+    return silence.silent_entities(spark, source, store)

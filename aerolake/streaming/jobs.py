@@ -8,8 +8,8 @@ point. Replayed micro-batches never change a result:
 * RAW ingest uses streaming deduplication on a SHA-256 of the body, whose
   state (one key per distinct body, no watermark) holds every body seen, and
   the file sink, which commits each batch exactly once;
-* the window counts append per-batch partial counts tagged with the batch
-  id and skip a batch id already present;
+* the window counts keep each batch's partial counts in a folder of its own,
+  which a repeated batch replaces;
 * the PROCESSED upsert and the GOLD pairs are merges whose result is the
   same however often a batch is applied; both tables are partitioned by a
   hash bucket of the name, and a batch rewrites only the buckets it touches.
@@ -82,21 +82,20 @@ def _window_state_path(store: Store) -> str:
     return store.path("stream/window_state")
 
 
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store what a batch adds to a table in a folder of its own, so that a repeated batch replaces its rows, whole or partly written."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
 def update_window_counts(store: Store, window: str = "6 minutes"):
     """A ``foreachBatch`` function adding a batch's partial counts per (topic, window, body)."""
     path = _window_state_path(store)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if table_exists(spark, path) and not spark.read.parquet(path).where(F.col("batch_id") == batch_id).isEmpty():
-            return
         part = batch.groupBy(
             "topic", F.window("timestamp", window).alias("w"), F.sha2("value", 256).alias("body_key")
         ).agg(F.count(F.lit(1)).alias("n"))
-        part.select(
-            "topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "body_key", "n",
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        ).write.mode("append").parquet(path)
+        write_batch(part.select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "body_key", "n"), path, batch_id)
 
     return apply
 
