@@ -92,12 +92,18 @@ def fit_grades(texts: list[str | None], grades: np.ndarray, steps: int = STEPS)
 def train_grades(
     docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "grade", sample: int = SAMPLE
 ) -> GradeModel:
-    """Fit on at most ``sample`` of the documents that ``ratings`` grades (see :func:`labelled_sample`)."""
+    """Fit on at most ``sample`` of the documents that ``ratings`` grades (see :func:`labelled_sample`).
+
+    Grades keep their numbers where some do not occur: with only 1 and 2, every text has grade 1 or more. With a
+    single grade, every text has it; without any, the model knows none.
+    """
     rows = labelled_sample(docs, ratings, id_col, text_col, grade_col, sample)
-    grades = sorted({label for _, label in rows})
-    if len(grades) < 2:
-        return GradeModel(np.zeros(FEATURES), np.zeros(0))
-    return fit_grades([text for text, _ in rows], np.searchsorted(grades, [label for _, label in rows]))
+    grades = np.array([label for _, label in rows], dtype=np.int64)
+    if len(set(grades.tolist())) < 2:
+        return GradeModel(np.zeros(FEATURES), np.full(grades.max(initial=0), -np.inf))
+    model = fit_grades([text for text, _ in rows], grades)
+    # No rating lies below the least one, so reaching it is certain rather than merely likely.
+    return GradeModel(model.weights, np.where(np.arange(len(model.thresholds)) < grades.min(), -np.inf, model.thresholds))
 
 
 def score_grades(docs: DataFrame, model: GradeModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -7,8 +7,8 @@ label with a power of its cosine as weight, so that a copy outvotes chance liken
 curve fitted on the examples themselves, each scored without its own vote. The
 nearest example is returned as evidence.
 
-Every text is compared with all examples: by a matrix product over words that many examples
-have, for a block of texts at once, and by inverted lists over the others.
+The nearest are found exactly, through inverted lists with the greatest weight of each stem per block of
+examples: a block is compared only where these weights leave room for a greater cosine than those found.
 
 Examples are a bounded sample of labelled texts; document frequencies
 are counted over all texts.
@@ -39,8 +39,9 @@ TIMES = 9
 EMPHASIS = 8.0
 #: The power of the cosine that an example votes with.
 SHARPNESS = 3
-#: Texts compared at once.
-BLOCK = 64
+#: Examples in a block of the index, and how many blocks are compared before others are ruled out.
+BLOCK = 16
+FIRST_BLOCKS = 4
 
 
 def _stems(words: Words) -> np.ndarray:
@@ -87,70 +88,104 @@ def example_words(texts: list[str]) -> np.ndarray:
     return np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(w.hashes) for w in words_of(pa.array(texts, pa.string())))]))
 
 
+def _ranges(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The numbers ``first[i]`` to ``end[i] - 1`` of all ranges, one range after the other."""
+    length = end - first
+    return np.arange(length.sum()) + np.repeat(first - np.cumsum(length) + length, length)
+
+
+def _alike_together(units: list[tuple[np.ndarray, np.ndarray]], n_stems: int) -> np.ndarray:
+    """An order of unit vectors that puts like ones side by side: halved around two distant vectors, again and again."""
+    stems, weights = (np.concatenate([np.zeros(0, kind), *(u[k] for u in units)]) for k, kind in ((0, np.int64), (1, np.float64)))
+    bounds = np.concatenate(([0], np.cumsum([len(u[0]) for u in units]))).astype(np.int64)
+    ready, waiting = [], [np.arange(len(units))]
+    while waiting:
+        rows = waiting.pop()
+        if len(rows) <= BLOCK:
+            ready.append(rows)
+            continue
+        at = _ranges(bounds[rows], bounds[rows + 1])
+        begin = np.cumsum(bounds[rows + 1] - bounds[rows]) - (bounds[rows + 1] - bounds[rows])
+
+        def cosines(row: int) -> np.ndarray:
+            one = np.zeros(n_stems)
+            one[units[row][0]] = units[row][1]
+            return np.add.reduceat(one[stems[at]] * weights[at], begin)
+
+        far = rows[np.argmin(cosines(rows[0]))]
+        near = cosines(far)
+        side = np.argsort(near - cosines(rows[np.argmin(near)]), kind="stable")
+        half = len(rows) // BLOCK // 2 * BLOCK or BLOCK
+        waiting += [rows[side[half:]], rows[side[:half]]]
+    return np.concatenate([np.zeros(0, np.int64), *ready])
+
+
 class ExampleIndex:
-    """Labelled examples as unit TF-IDF vectors: a matrix for common stems, inverted lists for others."""
+    """Labelled examples as unit TF-IDF vectors in a block-max inverted index.
+
+    Like examples stand side by side in blocks of ``BLOCK``. A stem's list has an entry for each block in which
+    it occurs, with its greatest weight there. Those weights bound the cosine of a text with every
+    example of a block, so blocks that cannot hold one of the nearest are skipped.
+    """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, idf: np.ndarray, toxic_rate: float):
         self.idf = idf
         filled = np.array([len(t) > 0 for t, _ in vectors], dtype=bool)
-        units = [self.unit(t, n) for t, n in vectors]
-        self.order = np.flatnonzero(filled)
+        units = [self.unit(*vectors[i]) for i in np.flatnonzero(filled)]
+        together = _alike_together(units, len(idf))
+        self.order = np.flatnonzero(filled)[together]
         self.toxic = toxic[self.order].astype(float)
-        mine = [units[i] for i in self.order]
+        mine = [units[i] for i in together]
         stem = np.concatenate([np.zeros(0, np.int64), *(u[0] for u in mine)]).astype(np.int64)
-        weight = np.concatenate([np.zeros(0), *(u[1] for u in mine)])
-        place = np.repeat(np.arange(len(mine), dtype=np.int32), [len(u[0]) for u in mine])
-        held = np.bincount(stem, minlength=len(idf))
-        common = held > len(mine) / 8
-        self.row = np.where(common, np.cumsum(common) - 1, -1)
-        self.common = np.zeros((int(common.sum()), len(mine)))
-        often = common[stem]
-        self.common[self.row[stem[often]], place[often]] = weight[often]
-        by_stem = np.flatnonzero(~often)[np.argsort(stem[~often], kind="stable")]
-        self.places, self.weights = place[by_stem], weight[by_stem]
-        self.length = np.where(common, 0, held)
-        self.first = np.cumsum(self.length) - self.length
+        by_stem = np.argsort(stem, kind="stable")
+        stem = stem[by_stem]
+        self.places = np.repeat(np.arange(len(mine), dtype=np.int32), [len(u[0]) for u in mine])[by_stem]
+        self.weights = np.concatenate([np.zeros(0), *(u[1] for u in mine)])[by_stem]
+        self.blocks = -(-len(mine) // BLOCK)
+        block = self.places // BLOCK
+        start = np.flatnonzero((np.diff(stem, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+        self.block = block[start]
+        self.most = np.maximum.reduceat(self.weights, start) if len(start) else np.zeros(0)
+        self.posting = np.append(start, len(stem))
+        self.entry = np.searchsorted(stem[start], np.arange(len(idf) + 1))
         # The sample has another share of toxic texts than the labelled rows; weights undo that.
         share = min(max(toxic.mean(), 1e-6), 1 - 1e-6) if len(toxic) else 0.5
         self.weight = np.where(toxic > 0, toxic_rate / share, (1 - toxic_rate) / (1 - share))
         plain = ~filled
         self.without = (self.weight[plain] @ toxic[plain] + 0.5 * toxic_rate) / (self.weight[plain].sum() + 0.5) if len(toxic) else toxic_rate
         self.curve = np.array([0.0, 0.0])
-        votes = np.array([self.vote(*found) for found in self.nearest_of(mine, np.arange(len(mine)))])
+        votes = np.array([self.vote(*self.nearest(*unit, skip=k)) for k, unit in enumerate(mine)])
         self.curve = self._fit_curve(votes, self.toxic, self.weight[self.order])
 
     def unit(self, stems: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weight = (1 + np.log(counts)) * self.idf[stems]
         return stems, weight / max(np.sqrt(weight @ weight), 1e-300)
 
-    def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Of each text, given as a unit vector, with every example."""
-        often = np.zeros((len(texts), len(self.common)))
-        for mine, (stems, weights) in zip(often, texts):
-            row = self.row[stems]
-            mine[row[row >= 0]] = weights[row >= 0]
-        found = often @ self.common
-        for mine, (stems, weights) in zip(found, texts):
-            length = self.length[stems]
-            at = np.arange(length.sum()) + np.repeat(self.first[stems] - np.cumsum(length) + length, length)
-            mine += np.bincount(self.places[at], self.weights[at] * np.repeat(weights, length), minlength=len(mine))
-        return found
-
-    def nearest_of(self, texts: list[tuple[np.ndarray, np.ndarray]], skip: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each text, places and cosines of the nearest examples, nearest first; without the example at ``skip``."""
-        for a in range(0, len(texts), BLOCK):
-            found = self.cosines(texts[a : a + BLOCK])
+    def nearest(self, stems: np.ndarray, weights: np.ndarray, skip: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the examples nearest to a unit vector, nearest first; without the example at ``skip``.
+
+        The most promising blocks are compared first. The cosines found there rule out most others.
+        """
+        first, end = self.entry[stems], self.entry[stems + 1]
+        entries, weight = _ranges(first, end), np.repeat(weights, end - first)
+        block = self.block[entries]
+        bound = np.bincount(block, weight * self.most[entries], minlength=self.blocks)
+        found = np.zeros(len(self.order))
+        least = np.sort(bound)[-FIRST_BLOCKS:][0] if self.blocks else 0.0
+        compared = np.zeros(self.blocks, dtype=bool)
+        for _ in range(2):
+            chosen = ~compared & (bound > 0) & (bound >= least - 1e-9)
+            compared |= chosen
+            mine = chosen[block]
+            first, end = self.posting[entries[mine]], self.posting[entries[mine] + 1]
+            at = _ranges(first, end)
+            found += np.bincount(self.places[at], self.weights[at] * np.repeat(weight[mine], end - first), minlength=len(found))
             if skip is not None:
-                found[np.arange(len(found)), skip[a : a + BLOCK]] = 0
-            most = min(NEIGHBOURS, found.shape[1])
-            for mine, best in zip(found, np.argpartition(-found, most - 1, axis=1)[:, :most]):
-                best = best[np.lexsort((best, -mine[best]))]
-                best = best[mine[best] > 0]
-                yield best, mine[best]
-
-    def nearest(self, stems: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the examples nearest to one text."""
-        return next(self.nearest_of([(stems, weights)]))
+                found[skip] = 0
+            least = np.partition(found, -NEIGHBOURS)[-NEIGHBOURS] if len(found) > NEIGHBOURS else 0.0
+        best = np.flatnonzero((found >= least) & (found > 0))
+        best = best[np.lexsort((best, -found[best]))][:NEIGHBOURS]
+        return best, found[best]
 
     def vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
         """The toxic share of the votes; one further vote of a tenth is split evenly."""
@@ -171,12 +206,14 @@ class ExampleIndex:
 
     def scores(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, int, float]]:
         """Probability of being toxic, and the nearest example with its cosine (-1 and 0 without any)."""
-        out = [(float(self.without), -1, 0.0)] * len(texts)
-        filled = [k for k, (stems, _) in enumerate(texts) if len(stems) and len(self.order)]
-        for k, (places, cosines) in zip(filled, self.nearest_of([self.unit(*texts[k]) for k in filled])):
+        out = []
+        for stems, counts in texts:
+            places, cosines = self.nearest(*self.unit(stems, counts))
             if len(places):
                 p = 1 / (1 + np.exp(-(self.curve[0] + self.curve[1] * (self.vote(places, cosines) - 0.5))))
-                out[k] = float(p), int(self.order[places[0]]), float(cosines[0])
+                out.append((float(p), int(self.order[places[0]]), float(cosines[0])))
+            else:
+                out.append((float(self.without), -1, 0.0))
         return out
 
 

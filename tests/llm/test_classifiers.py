@@ -33,6 +33,18 @@ def test_grades_of_held_out_texts(spark):
     assert score_grades(empty, train_grades(empty, empty)).count() == 0
 
 
+def test_grades_keep_their_numbers_where_one_is_absent(spark):
+    rng = random.Random(7)
+    rows = [(i, sentence(rng, 30, ["zzz"] * (3 * (i % 2))), i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, low int")
+    for low, high in ((1, 2), (0, 2), (2, 2)):
+        ratings = docs.selectExpr("doc_id", f"if(low = 1, {low}, {high}) AS grade")
+        for r in score_grades(docs, train_grades(docs, ratings)).collect():
+            grade = low if rows[r["id"]][2] else high
+            assert [t >= 0.5 for t in r["tails"]] == [grade >= 1, grade >= 2]
+            assert low == 0 or r["tails"][0] > 0.999
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(2)
     bad = ["nastyword", "nastier,", "Vilest", "vile", "horridly"]
@@ -63,11 +75,11 @@ def test_copy_of_a_toxic_example_with_rare_words_is_found(spark):
 
 
 def test_block_index_finds_the_nearest_examples(monkeypatch):
-    """Equal to a full comparison with random vectors, whatever the block size."""
+    """Equal to a full comparison with random vectors, whatever the block size; blocks are skipped on the way."""
     rng = np.random.default_rng(3)
     draw = lambda: (np.sort(rng.choice(40, rng.integers(1, 9), replace=False)), None)
     vectors = [(s, rng.integers(1, 5, len(s))) for s, _ in (draw() for _ in range(300))]
-    for block in (7, 64):
+    for block in (1, 7, 64, 500):
         monkeypatch.setattr(toxicity, "BLOCK", block)
         index = ExampleIndex(vectors, rng.integers(0, 2, 300), rng.random(40) + 0.5, 0.3)
         dense = np.zeros((300, 40))
