@@ -3,7 +3,8 @@
 Every record is hashed. A node of the first level hashes the records that begin in one
 range of ``SPAN`` bytes, in order of offset; each higher level joins ``FANOUT`` ranges, up to one
 root per file. Ranges follow from offsets alone, so replicas are hashed apart from each
-other, and a lost or added record changes only its own branch.
+other, and a record lost or added changes only its own branch as long as the others keep their offsets.
+Where it moves the records behind it, as in a file written anew, those count as damaged too.
 
 An audit compares the roots, then the children of differing nodes only, level by
 level, down to the records. Records are read once, to hash them; comparing equal files costs one row each.
