@@ -24,6 +24,7 @@ from aerolake.plans import changes, conflicts, feeds, history, learning, names,
 from aerolake.plans import refresh as rf
 from aerolake.session import apply_recommended_conf, table_exists
 from aerolake.sources import api
+from aerolake.sources.buckets import read_buckets
 from aerolake.streaming import jobs as streams
 from aerolake.streaming import silence
 from aerolake.sources.store import SERVED, Store, read_collection
@@ -448,7 +449,7 @@ def processed_merge_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     batch = history.latest_records(_topics(spark, source_dir, ("airports",)))
     path = store.path("airports_latest")
     streams.merge_first(spark, path, batch, order=history.TIME_ORDER, keep="last")
-    return spark.read.parquet(path).drop("_bucket", *history.TIME_ORDER)
+    return read_buckets(spark, path).drop("_bucket", *history.TIME_ORDER)
 
 
 # --- the paged API ------------------------------------------------------------------------

@@ -24,7 +24,7 @@ from aerolake.operators.dedup import last_per_key
 from aerolake.operators.records import AIRPORT_TYPING, explode_records, type_records
 from aerolake.operators.sequence import number_in_key, previous_value
 from aerolake.plans.feeds import distinct_bodies
-from aerolake.session import table_exists
+from aerolake.sources.buckets import read_buckets, replace_buckets
 
 TIME_ORDER = ("timestamp", "partition", "offset", "pos")
 
@@ -161,8 +161,6 @@ def merge_history(spark, observations_path: str, history_path: str, messages: Da
     earlier ones split periods exactly as a full rebuild would. Returns the
     whole history as stored.
     """
-    from aerolake.session import checkpoint_dir, table_exists
-
     checkpoint_dir(spark)
     bucket = F.pmod(F.xxhash64("_id"), F.lit(HISTORY_BUCKETS)).cast("int")
     new = (
@@ -173,20 +171,14 @@ def merge_history(spark, observations_path: str, history_path: str, messages: Da
         .checkpoint()
     )
     touched = [r["_bucket"] for r in new.select("_bucket").distinct().collect()]
-    stored = None
-    if table_exists(spark, observations_path):
-        stored = spark.read.parquet(observations_path).where(F.col("_bucket").isin(touched))
-    both = new if stored is None else stored.unionByName(new)
+    stored = read_buckets(spark, observations_path)
+    both = new if stored is None else stored.where(F.col("_bucket").isin(touched)).unionByName(new)
     observations = both.dropDuplicates(list(OCCURRENCE_KEY)).checkpoint()
     periods = history_periods(observations.drop("_bucket")).withColumn("_bucket", bucket).checkpoint()
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        observations.write.mode("overwrite").partitionBy("_bucket").parquet(observations_path)
-        periods.write.mode("overwrite").partitionBy("_bucket").parquet(history_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(history_path).drop("_bucket")
+    replace_buckets(observations, observations_path)
+    replace_buckets(periods, history_path)
+    history = read_buckets(spark, history_path)
+    return (periods if history is None else history).drop("_bucket")
 
 
 def latest_records(messages: DataFrame) -> DataFrame:

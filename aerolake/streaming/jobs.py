@@ -12,7 +12,8 @@ point. Replayed micro-batches never change a result:
   which a repeated batch replaces;
 * the PROCESSED upsert and the GOLD pairs are merges whose result is the
   same however often a batch is applied; both tables are partitioned by a
-  hash bucket of the name, and a batch rewrites only the buckets it touches.
+  hash bucket of the name, and a batch rewrites only the buckets it touches,
+  each of which readers see either before or after the write.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from aerolake.operators.dedup import first_per_key, last_per_key
 from aerolake.operators.radius_join import radius_join
 from aerolake.operators.records import AIRPORT_TYPING, AIRSPACE_TYPING, OBSTACLE_TYPING, explode_records, type_records
 from aerolake.plans.layers import airspace_points
-from aerolake.session import checkpoint_dir, table_exists
+from aerolake.session import checkpoint_dir
+from aerolake.sources.buckets import read_buckets, replace_buckets
 from aerolake.sources.store import Store
 from aerolake.sources.topics import ENTITIES, TopicSource, stream_topic
 
@@ -172,7 +174,7 @@ def merge_first(spark: SparkSession, path: str, batch_rows: DataFrame, order=ORD
     on how rows are split into batches or on their order, and a replayed
     batch changes nothing. The table is partitioned by a hash bucket of the
     name, and only the buckets holding names of this batch are read and
-    rewritten (dynamic partition overwrite), so a batch costs in proportion
+    rewritten (see :mod:`aerolake.sources.buckets`), so a batch costs in proportion
     to what it touches.
     """
     checkpoint_dir(spark)
@@ -180,11 +182,11 @@ def merge_first(spark: SparkSession, path: str, batch_rows: DataFrame, order=ORD
     pick = first_per_key if keep == "first" else last_per_key
     rows = pick(batch_rows, ["name"], order).withColumn("_bucket", _bucket()).checkpoint()
     touched = [r["_bucket"] for r in rows.select("_bucket").distinct().collect()]
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path).where(F.col("_bucket").isin(touched))
+    stored = read_buckets(spark, path)
+    if stored is not None:
+        stored = stored.where(F.col("_bucket").isin(touched))
         merged = pick(stored.unionByName(rows), ["name"], order)
     else:
-        stored = None
         merged = rows
     merged = merged.checkpoint()
     winners = merged.join(rows.select(*order), order, "left_semi")
@@ -192,13 +194,14 @@ def merge_first(spark: SparkSession, path: str, batch_rows: DataFrame, order=ORD
         # Rows that were already stored are not changes (a replayed batch).
         winners = winners.join(stored.select(*order), order, "left_anti")
     winners = winners.drop("_bucket").checkpoint()
-    _write_buckets(merged, path)
+    replace_buckets(merged, path)
     return winners
 
 
-def read_processed_stream(spark: SparkSession, store: Store, entity: str, scope: str = "upsert") -> DataFrame:
-    """A streamed PROCESSED table without its bucket and order columns."""
-    return spark.read.parquet(processed_stream_path(store, entity, scope)).drop("_bucket", *ORDER)
+def read_processed_stream(spark: SparkSession, store: Store, entity: str, scope: str = "upsert") -> DataFrame | None:
+    """A streamed PROCESSED table without its bucket and order columns; None before its first row."""
+    rows = read_buckets(spark, processed_stream_path(store, entity, scope))
+    return None if rows is None else rows.drop("_bucket", *ORDER)
 
 
 def upsert_processed(store: Store, entity: str = "airports"):
@@ -264,13 +267,13 @@ def update_gold(store: Store, name: str = "airport_obstacles"):
             rows = batch_first_records(batch.where(F.col("topic") == ENTITIES[entity][0]), entity).checkpoint()
             named[entity] = rows.select(F.col("name").alias("_named"))
             merge_first(spark, processed_stream_path(store, entity, name), rows)
-        paths = {e: processed_stream_path(store, e, name) for e in ("airports", other)}
-        if not all(table_exists(spark, p) for p in paths.values()):
-            return
         airports = read_processed_stream(spark, store, "airports", name)
         others = read_processed_stream(spark, store, other, name)
+        if airports is None or others is None:
+            return
         gold_path = gold_stream_path(store, name)
-        if not table_exists(spark, gold_path):
+        gold = read_buckets(spark, gold_path)
+        if gold is None:
             _write_gold(pairs_of(airports, others).withColumn("_bucket", _bucket("airport_name")), range(MERGE_BUCKETS), gold_path)
             return
         changed = {
@@ -282,7 +285,7 @@ def update_gold(store: Store, name: str = "airport_obstacles"):
         new_pairs = new_pairs.withColumn("_bucket", _bucket("airport_name")).checkpoint()
         ca = changed["airports"].select(F.col("name").alias("_a"))
         co = changed[other].select(F.col("name").alias("_o"))
-        gold = spark.read.parquet(gold_path).where("_filled").drop("_filled")
+        gold = gold.where("_filled").drop("_filled")
         # Buckets to rewrite: those of changed airports, of airports paired with
         # a changed row of the other side (old pairs), and of the new pairs.
         old_of_other = gold.select("_bucket", other_name).join(co, F.col(other_name).eqNullSafe(F.col("_o")), "left_semi")
@@ -298,7 +301,7 @@ def update_gold(store: Store, name: str = "airport_obstacles"):
         part = gold.where(F.col("_bucket").isin(touched))
         kept = part.join(ca, part["airport_name"].eqNullSafe(ca["_a"]), "left_anti")
         kept = kept.join(co, kept[other_name].eqNullSafe(co["_o"]), "left_anti")
-        _write_gold(kept.unionByName(new_pairs).checkpoint(), touched, gold_path)
+        _write_gold(kept.unionByName(new_pairs), touched, gold_path)
 
     return apply
 
@@ -307,23 +310,12 @@ def _write_gold(pairs: DataFrame, buckets: Iterable[int], path: str) -> None:
     """Replace the given buckets. Each also gets a row that holds no pair (``_filled`` false), so
     that a bucket left without pairs is replaced too."""
     marks = pairs.sparkSession.createDataFrame([(b, False) for b in buckets], "_bucket int, _filled boolean")
-    _write_buckets(pairs.withColumn("_filled", F.lit(True)).unionByName(marks, allowMissingColumns=True), path)
-
-
-def _write_buckets(df: DataFrame, path: str) -> None:
-    """Replace the ``_bucket`` partitions present in ``df`` (dynamic partition overwrite)."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy("_bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    replace_buckets(pairs.withColumn("_filled", F.lit(True)).unionByName(marks, allowMissingColumns=True).checkpoint(), path)
 
 
 def read_gold_stream(spark: SparkSession, store: Store, name: str = "airport_obstacles") -> DataFrame:
     """A streamed GOLD table without its bucket column."""
-    return spark.read.parquet(gold_stream_path(store, name)).where("_filled").drop("_bucket", "_filled")
+    return read_buckets(spark, gold_stream_path(store, name)).where("_filled").drop("_bucket", "_filled")
 
 
 def stream_gold(spark: SparkSession, source: TopicSource, store: Store, name: str = "airport_obstacles", max_files_per_trigger: int | None = None) -> None:

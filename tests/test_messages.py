@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aerolake.plans import feeds, layers
 from aerolake.plans.refresh import full_refresh
+from aerolake.sources.buckets import read_buckets
 from aerolake.sources.store import Store
 from aerolake.sources.topics import MESSAGE_SCHEMA, TopicSource, read_topic
 from aerolake.streaming import jobs as streams
@@ -224,6 +225,6 @@ def test_stored_latest_merge_in_any_batch_order(spark, log):
     streams.merge_first(spark, two, b, order=history.TIME_ORDER, keep="last")
 
     def rows(path):
-        return sorted(str(tuple(r)) for r in spark.read.parquet(path).drop("_bucket").collect())
+        return sorted(str(tuple(r)) for r in read_buckets(spark, path).drop("_bucket").collect())
 
     assert rows(one) == rows(two) == sorted(str(tuple(r)) for r in history.merge_latest(None, recs).collect())
