@@ -7,8 +7,8 @@ label with a power of its cosine as weight, so that a copy outvotes chance liken
 curve fitted on the examples themselves, each scored without its own vote. The
 nearest example is returned as evidence.
 
-The nearest are found exactly, through inverted lists with the greatest weight of each stem per block of
-examples: a block is compared only where these weights leave room for a greater cosine than those found.
+The nearest are found exactly, through inverted lists and, for common stems, their greatest weight in each block of
+examples: a block is compared only where these leave room for a greater cosine than those found.
 
 Examples are a bounded sample of labelled texts; document frequencies
 are counted over all texts.
@@ -42,6 +42,10 @@ SHARPNESS = 3
 #: Examples in a block of the index, and how many blocks are compared before others are ruled out.
 BLOCK = 16
 FIRST_BLOCKS = 4
+#: How many stems, those of the most examples, have their weights in tables instead of lists.
+COMMON = 1000
+#: Texts compared together.
+TOGETHER = 256
 
 
 def _stems(words: Words) -> np.ndarray:
@@ -123,9 +127,9 @@ def _alike_together(units: list[tuple[np.ndarray, np.ndarray]], n_stems: int) ->
 class ExampleIndex:
     """Labelled examples as unit TF-IDF vectors in a block-max inverted index.
 
-    Like examples stand side by side in blocks of ``BLOCK``. A stem's list has an entry for each block in which
-    it occurs, with its greatest weight there. Those weights bound the cosine of a text with every
-    example of a block, so blocks that cannot hold one of the nearest are skipped.
+    Like examples stand side by side in blocks of ``BLOCK``. The lists of rare stems are short and read whole. Common
+    stems have a table of weights per block, and their greatest weight there. Together these bound the cosine of a text with
+    every example of a block, so the tables of blocks that cannot hold one of the nearest are skipped.
     """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, idf: np.ndarray, toxic_rate: float):
@@ -139,53 +143,70 @@ class ExampleIndex:
         stem = np.concatenate([np.zeros(0, np.int64), *(u[0] for u in mine)]).astype(np.int64)
         by_stem = np.argsort(stem, kind="stable")
         stem = stem[by_stem]
-        self.places = np.repeat(np.arange(len(mine), dtype=np.int32), [len(u[0]) for u in mine])[by_stem]
-        self.weights = np.concatenate([np.zeros(0), *(u[1] for u in mine)])[by_stem]
-        self.blocks = -(-len(mine) // BLOCK)
-        block = self.places // BLOCK
-        start = np.flatnonzero((np.diff(stem, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
-        self.block = block[start]
-        self.most = np.maximum.reduceat(self.weights, start) if len(start) else np.zeros(0)
-        self.posting = np.append(start, len(stem))
-        self.entry = np.searchsorted(stem[start], np.arange(len(idf) + 1))
+        places = np.repeat(np.arange(len(mine)), [len(u[0]) for u in mine])[by_stem]
+        weights = np.concatenate([np.zeros(0), *(u[1] for u in mine)])[by_stem]
+        common = np.argsort(-np.bincount(stem, minlength=len(idf)), kind="stable")[:COMMON]
+        self.column = np.full(len(idf), -1)
+        self.column[common] = np.arange(len(common))
+        column = self.column[stem]
+        tabled, rare = column >= 0, column < 0
+        self.tables = np.zeros((-(-len(mine) // BLOCK), len(common), BLOCK))
+        self.tables[places[tabled] // BLOCK, column[tabled], places[tabled] % BLOCK] = weights[tabled]
+        self.most = self.tables.max(axis=2).T
+        self.places, self.weights = places[rare], weights[rare]
+        self.entry = np.searchsorted(stem[rare], np.arange(len(idf) + 1))
         # The sample has another share of toxic texts than the labelled rows; weights undo that.
         share = min(max(toxic.mean(), 1e-6), 1 - 1e-6) if len(toxic) else 0.5
         self.weight = np.where(toxic > 0, toxic_rate / share, (1 - toxic_rate) / (1 - share))
         plain = ~filled
         self.without = (self.weight[plain] @ toxic[plain] + 0.5 * toxic_rate) / (self.weight[plain].sum() + 0.5) if len(toxic) else toxic_rate
         self.curve = np.array([0.0, 0.0])
-        votes = np.array([self.vote(*self.nearest(*unit, skip=k)) for k, unit in enumerate(mine)])
+        own = [np.arange(k, min(k + TOGETHER, len(mine))) for k in range(0, len(mine), TOGETHER)]
+        votes = np.array([self.vote(*near) for rows in own for near in self.nearest([mine[k] for k in rows], skip=rows)])
         self.curve = self._fit_curve(votes, self.toxic, self.weight[self.order])
 
     def unit(self, stems: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weight = (1 + np.log(counts)) * self.idf[stems]
         return stems, weight / max(np.sqrt(weight @ weight), 1e-300)
 
-    def nearest(self, stems: np.ndarray, weights: np.ndarray, skip: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the examples nearest to a unit vector, nearest first; without the example at ``skip``.
+    def nearest(self, units: list[tuple[np.ndarray, np.ndarray]], skip: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Places and cosines of the examples nearest to each unit vector, nearest first; without the examples at ``skip``, one for each.
 
         The most promising blocks are compared first. The cosines found there rule out most others.
         """
-        first, end = self.entry[stems], self.entry[stems + 1]
-        entries, weight = _ranges(first, end), np.repeat(weights, end - first)
-        block = self.block[entries]
-        bound = np.bincount(block, weight * self.most[entries], minlength=self.blocks)
-        found = np.zeros(len(self.order))
-        least = np.sort(bound)[-FIRST_BLOCKS:][0] if self.blocks else 0.0
-        compared = np.zeros(self.blocks, dtype=bool)
+        blocks, width, size = self.tables.shape
+        if not blocks:
+            return [(np.zeros(0, np.int64), np.zeros(0))] * len(units)
+        texts, found = np.zeros((len(units), width)), np.zeros((len(units), blocks * size))
+        for row, (stems, weights) in enumerate(units):
+            column = self.column[stems]
+            tabled, rare = column >= 0, column < 0
+            texts[row, column[tabled]] = weights[tabled]
+            first, end = self.entry[stems[rare]], self.entry[stems[rare] + 1]
+            at = _ranges(first, end)
+            found[row] = np.bincount(self.places[at], self.weights[at] * np.repeat(weights[rare], end - first), minlength=blocks * size)
+        found = found.reshape(len(units), blocks, size)
+        bound = texts @ self.most + found.max(axis=2)
+        least = np.partition(bound, -min(FIRST_BLOCKS, blocks), axis=1)[:, -min(FIRST_BLOCKS, blocks)]
+        compared = np.zeros(bound.shape, dtype=bool)
         for _ in range(2):
-            chosen = ~compared & (bound > 0) & (bound >= least - 1e-9)
+            chosen = ~compared & (bound > 0) & (bound >= least[:, None] - 1e-9)
             compared |= chosen
-            mine = chosen[block]
-            first, end = self.posting[entries[mine]], self.posting[entries[mine] + 1]
-            at = _ranges(first, end)
-            found += np.bincount(self.places[at], self.weights[at] * np.repeat(weight[mine], end - first), minlength=len(found))
+            for block in np.flatnonzero(chosen.any(axis=0)):
+                rows = np.flatnonzero(chosen[:, block])
+                found[rows, block] += texts[rows] @ self.tables[block]
+            cosines = np.where(compared[:, :, None], found, 0).reshape(len(units), -1)
             if skip is not None:
-                found[skip] = 0
-            least = np.partition(found, -NEIGHBOURS)[-NEIGHBOURS] if len(found) > NEIGHBOURS else 0.0
-        best = np.flatnonzero((found >= least) & (found > 0))
-        best = best[np.lexsort((best, -found[best]))][:NEIGHBOURS]
-        return best, found[best]
+                cosines[np.arange(len(units)), skip] = 0
+            least = np.partition(cosines, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS] if blocks * size > NEIGHBOURS else np.zeros(len(units))
+        out = []
+        for row, lowest in zip(cosines, least):
+            # Rounded, so that ties do not hang on which texts are compared together.
+            best = np.flatnonzero((row >= lowest - 1e-12) & (row > 1e-12))
+            near = np.round(row[best], 12)
+            order = np.lexsort((best, -near))[:NEIGHBOURS]
+            out.append((best[order], near[order]))
+        return out
 
     def vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
         """The toxic share of the votes; one further vote of a tenth is split evenly."""
@@ -207,8 +228,8 @@ class ExampleIndex:
     def scores(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, int, float]]:
         """Probability of being toxic, and the nearest example with its cosine (-1 and 0 without any)."""
         out = []
-        for stems, counts in texts:
-            places, cosines = self.nearest(*self.unit(stems, counts))
+        near = (found for k in range(0, len(texts), TOGETHER) for found in self.nearest([self.unit(*t) for t in texts[k : k + TOGETHER]]))
+        for places, cosines in near:
             if len(places):
                 p = 1 / (1 + np.exp(-(self.curve[0] + self.curve[1] * (self.vote(places, cosines) - 0.5))))
                 out.append((float(p), int(self.order[places[0]]), float(cosines[0])))

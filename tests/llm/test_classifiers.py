@@ -79,16 +79,16 @@ def test_block_index_finds_the_nearest_examples(monkeypatch):
     rng = np.random.default_rng(3)
     draw = lambda: (np.sort(rng.choice(40, rng.integers(1, 9), replace=False)), None)
     vectors = [(s, rng.integers(1, 5, len(s))) for s, _ in (draw() for _ in range(300))]
-    for block in (1, 7, 64, 500):
+    for block, common in ((1, 10), (7, 0), (7, 10), (64, 30), (500, 1000)):
         monkeypatch.setattr(toxicity, "BLOCK", block)
+        monkeypatch.setattr(toxicity, "COMMON", common)
         index = ExampleIndex(vectors, rng.integers(0, 2, 300), rng.random(40) + 0.5, 0.3)
         dense = np.zeros((300, 40))
         for row, i in enumerate(index.order):
             stems, weights = index.unit(*vectors[i])
             dense[row, stems] = weights
-        for s, _ in (draw() for _ in range(50)):
-            stems, weights = index.unit(s, np.ones(len(s)))
+        units = [index.unit(s, np.ones(len(s))) for s, _ in (draw() for _ in range(50))]
+        for (stems, weights), (places, cosines) in zip(units, index.nearest(units), strict=True):
             full = np.sort(dense[:, stems] @ weights)[::-1][: toxicity.NEIGHBOURS]
-            places, cosines = index.nearest(stems, weights)
             np.testing.assert_allclose(cosines, full[full > 0], atol=1e-9)
             np.testing.assert_allclose(dense[places][:, stems] @ weights, cosines, atol=1e-9)
