@@ -167,3 +167,10 @@ def test_components_of_a_long_shuffled_chain(spark):
     )
     found = {r["id"]: r["component"] for r in got.collect()}
     assert found == {**{n: min(long) for n in long}, **{n: min(short) for n in short}, "w": "w"}
+
+
+def test_a_side_of_many_points_is_never_broadcast(spark):
+    points = spark.range(60_000).selectExpr("id", "id % 170 - 85.0 AS lat", "id % 359 - 179.0 AS lon")
+    pairs = radius_join(points, points, ("lat", "lon"), ("lat", "lon"), 0.5, [F.col("id").alias("a")], [F.col("id").alias("b")])
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_cx" in plan and "BroadcastHashJoin [_cx#" not in plan.split("SortMergeJoin")[0]
