@@ -1,30 +1,42 @@
 """Point/polygon operators: containment and distance to an outline.
 
-Candidate pairs come from an equi-join on one-degree cells: each polygon is
-listed in every cell its (optionally padded) bounding box covers, as narrow
-``(key, cell)`` rows, and each point in its one cell. The exact test then
-runs only on candidates, and the polygon rings are joined to candidates by
-key, so a large ring is never copied per cell.
+Points and polygons meet in one-degree cells. Each polygon is cut into pieces, one per cell,
+which hold only the edges that decide about points of that cell, and each point is in its one cell. The points and
+pieces of a cell are compared together, and what is found is returned with the columns of both, so pairs are
+never shuffled. Crowded cells are split into groups of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from aerolake.functions.geo import (
     EARTH_RADIUS_KM,
     is_usable,
     polygons,
-    segment_distance_km,
 )
-from aerolake.session import checkpoint_dir
+from aerolake.operators.radius_join import split_hot_cubes
+from aerolake.session import checkpoint_dir, stored
 
 #: Degrees of latitude per km on the sphere.
 DEG_PER_KM = 180.0 / (3.141592653589793 * EARTH_RADIUS_KM)
 
+#: Points and polygon pieces that are compared together, about; more crowded cells are split.
+GROUP_POINTS, GROUP_PIECES = 4096, 256
+
+#: Points times edges that one comparison holds at a time.
+PRODUCTS = 1 << 17
+
+#: Values this close to the greatest one count as equal to it.
+TIE = 1e-6
+
 
 def polygon_table(areas: DataFrame, key: str, geometry: str = "geometry", keep: Sequence = ()) -> DataFrame:
     """Areas with their rings (``polys``) and bounding box; non-polygons dropped.
@@ -95,40 +107,160 @@ def _point_cell(points: DataFrame, lat: str, lon: str) -> DataFrame:
     return on_globe.withColumn("_cx", _around(F.floor(F.col(lon)))).withColumn("_cy", F.floor(F.col(lat)))
 
 
-def points_in_polygons(points: DataFrame, lat: str, lon: str, table: DataFrame) -> DataFrame:
-    """Every (point, polygon) pair with the point inside (even-odd rule per ring, holes excluded).
+def _inside(px: np.ndarray, py: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Whether each point is inside, given all edges ``(part, ring, ax, ay, bx, by)`` that a ray towards +x can cross.
 
-    Candidates are the points inside a polygon's bounding box. Each ring edge
-    is listed once per one-degree latitude band it spans, and a candidate
-    meets only the edges of its polygon in its own band, which are the only
-    ones a ray from the point towards +x can cross. Crossings are counted per
-    (point, polygon, part, ring) by plain column expressions, and an odd count
-    means inside that ring. A point is inside a part when it is inside the
-    outline and in none of the holes.
+    An odd count of crossings means inside a ring. A point is inside a part when it is inside the
+    outline (ring 0) and in none of the holes.
     """
-    spark = points.sparkSession
-    checkpoint_dir(spark)
-    cols = list(points.columns)
-    pts = points.where(is_usable(lat, lon)).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
+    ax, ay, bx, by = edges[:, 2:].T
+    rings, ring = np.unique(edges[:, :2], axis=0, return_inverse=True)
+    member = (ring.ravel()[:, None] == np.arange(len(rings))).astype(np.float32)
+    out, step = np.zeros(len(px), dtype=bool), max(1, PRODUCTS // max(len(edges), 1))
+    for k in range(0, len(px), step):
+        x, y = px[k : k + step, None], py[k : k + step, None]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            crosses = ((ay > y) != (by > y)) & (x < (bx - ax) * (y - ay) / (by - ay) + ax)
+        odd = crosses.astype(np.float32) @ member % 2 == 1
+        for part in np.unique(rings[:, 0]):
+            mine = rings[:, 0] == part
+            out[k : k + step] |= odd[:, mine & (rings[:, 1] == 0)].any(axis=1) & ~odd[:, mine & (rings[:, 1] > 0)].any(axis=1)
+    return out
+
+
+def _haversine(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """The squared sine of half the angle between points given in radians; it grows with their distance."""
+    return np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+
+
+def _outline_km(px: np.ndarray, py: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Great-circle distance in km from each point to the nearest of the edges ``(ax, ay, bx, by)``, straight in longitude and latitude.
+
+    The closest place of an edge is found in a local plane around the point (longitude scaled by the
+    cosine of its latitude); both ends are measured too.
+    """
+    ends = np.unique(np.concatenate((edges[:, :2], edges[:, 2:])), axis=0)
+    ex, ey = np.radians(ends).T
+    out, step = np.zeros(len(px)), max(1, PRODUCTS // max(len(edges), 1))
+    for k in range(0, len(px), step):
+        x, y = px[k : k + step, None], py[k : k + step, None]
+        ax, ay, bx, by = edges.T
+        # An edge is moved by the whole turn, if any, that brings its range of longitudes closest to the point.
+        gaps = [np.maximum(np.maximum(np.minimum(ax, bx) + t - x, x - np.maximum(ax, bx) - t), 0) for t in (0, -360, 360)]
+        ax = ax + np.choose(np.argmin(gaps, axis=0), (0, -360, 360))
+        wide, high, scale = edges[:, 2] - edges[:, 0], by - ay, np.cos(np.radians(y)) ** 2
+        size = wide * wide * scale + high * high
+        with np.errstate(divide="ignore", invalid="ignore"):
+            t = np.where(size > 0, np.clip(((x - ax) * wide * scale + (y - ay) * high) / size, 0, 1), 0)
+        x, y = np.radians(x), np.radians(y)
+        least = np.minimum(_haversine(y, x, np.radians(ay + t * high), np.radians(ax + t * wide)).min(axis=1), _haversine(y, x, ey, ex).min(axis=1))
+        out[k : k + step] = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(least, 0, 1)))
+    return out
+
+
+def _in_reach(px: np.ndarray, py: np.ndarray, edges: np.ndarray, radius_km: float) -> np.ndarray:
+    """Whether each point lies in the box of the edges ``(ax, ay, bx, by)`` padded by the radius, round the antimeridian too."""
+    pad = radius_km * 1.01 * DEG_PER_KM
+    west, east = edges[:, ::2].min(), edges[:, ::2].max()
+    south, north = edges[:, 1::2].min() - pad, edges[:, 1::2].max() + pad
+    near = (py >= south) & (py <= north)
+    widest = max(abs(south), abs(north))
+    if widest < 85:
+        # East or west of the middle, the shorter way.
+        aside = np.abs((px - (west + east) / 2 + 180) % 360 - 180)
+        near &= aside <= (east - west) / 2 + 1.1 * pad / np.cos(np.radians(widest))
+    return near
+
+
+def _first_inside(px: np.ndarray, py: np.ndarray, values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Of points ordered by descending value, the first one inside and those inside whose smaller values tie with it."""
+    begin, size = 0, 64
+    while begin < len(px):
+        found = np.flatnonzero(_inside(px[begin : begin + size], py[begin : begin + size], edges))
+        if len(found):
+            first = begin + found[0]
+            rest = np.flatnonzero((values < values[first]) & (values >= values[first] - TIE))
+            return np.concatenate(([first], rest[_inside(px[rest], py[rest], edges)]))
+        begin, size = begin + size, size * 4
+    return np.zeros(0, np.int64)
+
+
+def _arrays(column: pa.ChunkedArray, width: int) -> list[np.ndarray]:
+    """A column of number lists as one table of ``width`` columns per row."""
+    cuts = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy())[:-1]
+    flat = np.concatenate([np.zeros(0), *(c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks)])
+    return [part.reshape(-1, width) for part in np.split(flat, cuts)]
+
+
+def _pieces(ids: DataFrame, radius_km: float | None) -> DataFrame:
+    """Polygon rows with the cells they reach, each with the ``edges`` for containment and the ``outline`` within ``radius_km`` there."""
+    boxes = ids.select(F.col("_pid").alias("_key"), "min_lon", "max_lon", "min_lat", "max_lat")
+    edge = F.array(*[F.col(c).cast("double") for c in ("_part", "_ring", "ax", "ay", "bx", "by")])
+    # Spark takes lists of edges for small and would broadcast them, hence the hints.
+    bands = banded_edges(ids).groupBy("_pid", "_cy").agg(F.flatten(F.collect_list(edge)).alias("edges")).hint("merge")
+    pieces = _cells(boxes, 0.0).withColumnRenamed("_key", "_pid").join(bands, ["_pid", "_cy"])
+    if radius_km is not None:
+        ends = _part_edges(ids).select(
+            F.struct("_pid", F.array("ax", "ay", "bx", "by").alias("edge")).alias("_key"),
+            F.least("ay", "by").alias("min_lat"), F.greatest("ay", "by").alias("max_lat"),
+            F.least("ax", "bx").alias("min_lon"), F.greatest("ax", "bx").alias("max_lon"),
+        )
+        near = _cells(ends, radius_km * 1.01 + 1.0).select("_key.*", "_cx", "_cy")
+        near = near.groupBy("_pid", "_cx", "_cy").agg(F.flatten(F.collect_list("edge")).alias("outline"))
+        pieces = pieces.join(near.hint("merge"), ["_pid", "_cx", "_cy"], "full")
+    return stored(pieces.hint("merge").join(ids.drop("polys"), "_pid").withColumn("_cz", F.lit(0)), "pieces")
+
+
+def _compare(points: DataFrame, lat: str, lon: str, table: DataFrame, radius_km: float | None = None, most: tuple[str, str] | None = None) -> DataFrame:
+    """Pairs of points and polygons, with the columns of both: inside, or also closer than ``radius_km``, with ``distance_km``."""
+    checkpoint_dir(points.sparkSession)
     ids = table.withColumn("_pid", F.monotonically_increasing_id()).checkpoint()
-    boxes = ids.select("_pid", "min_lon", "max_lon", "min_lat", "max_lat")
-    cells = _cells(boxes.withColumnRenamed("_pid", "_key"), 0.0).withColumnRenamed("_key", "_pid")
-    cand = _point_cell(pts, lat, lon).join(cells, ["_cx", "_cy"]).drop("_cx")
-    cand = cand.join(boxes, "_pid")
-    in_box = F.col(lat).between(F.col("min_lat"), F.col("max_lat")) & F.col(lon).between(F.col("min_lon"), F.col("max_lon"))
-    cand = cand.where(in_box).select("_rid", "_pid", "_cy", F.col(lon).alias("_px"), F.col(lat).alias("_py"))
-    j = cand.join(banded_edges(ids), ["_pid", "_cy"])
-    px, py = F.col("_px"), F.col("_py")
-    ax, ay, bx, by = F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")
-    # The straddle test guards the division: it implies ay != by.
-    straddles = (ay > py) != (by > py)
-    crosses = F.when(straddles, px < (bx - ax) * (py - ay) / (by - ay) + ax).otherwise(F.lit(False))
-    parity = j.where(crosses).groupBy("_rid", "_pid", "_part", "_ring").agg(F.count(F.lit(1)).alias("_n"))
-    around = parity.where(F.col("_n") % 2 == 1).groupBy("_rid", "_pid", "_part").agg(F.max("_ring").alias("_last"))
-    # The outline is ring 0; a hole around the point has a greater number.
-    inside = around.where(F.col("_last") == 0).select("_rid", "_pid").distinct()
-    out = inside.join(pts, "_rid").join(ids.drop("polys"), "_pid")
-    return out.select(*cols, *[c for c in ids.columns if c not in ("polys", "_pid") and c not in cols])
+    pieces = _pieces(ids, radius_km)
+    cols = list(points.columns)
+    own = [c for c in table.columns if c != "polys" and c not in cols]
+    pts = _point_cell(points.where(is_usable(lat, lon)), lat, lon).withColumn("_cz", F.lit(0))
+    left, right = split_hot_cubes(pts, pieces, (GROUP_POINTS, GROUP_PIECES))
+    schema = StructType([*points.schema.fields, *table.select(*own).schema.fields])
+    if radius_km is not None:
+        schema = schema.add("distance_km", DoubleType())
+
+    def meet(near: pa.Table, areas: pa.Table) -> pa.Table:
+        if most and len(near) and len(areas):
+            near = near.take(pc.sort_indices(near, sort_keys=[(most[0], "descending"), (most[1], "ascending")]))
+        px, py = (near[c].cast(pa.float64()).to_numpy() for c in (lon, lat))
+        west, east, south, north = (areas[c].to_numpy() for c in ("min_lon", "max_lon", "min_lat", "max_lat"))
+        edges = _arrays(areas["edges"], 6) if len(near) and len(areas) else []
+        outlines = _arrays(areas["outline"], 4) if edges and radius_km is not None else []
+        found, km = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for k, mine in enumerate(edges):
+            rows = np.flatnonzero((px >= west[k]) & (px <= east[k]) & (py >= south[k]) & (py <= north[k])) if len(mine) else found[0]
+            if most:
+                rows = rows[_first_inside(px[rows], py[rows], near[most[0]].to_numpy()[rows], mine)] if len(rows) else rows
+            elif len(rows):
+                rows = rows[_inside(px[rows], py[rows], mine)]
+            away = np.zeros(len(rows))
+            if outlines and len(outlines[k]):
+                others = np.setdiff1d(np.flatnonzero(_in_reach(px, py, outlines[k], radius_km)), rows, assume_unique=True)
+                far = _outline_km(px[others], py[others], outlines[k])
+                rows, away = np.concatenate((rows, others[far < radius_km])), np.concatenate((away, far[far < radius_km]))
+            found.append(rows)
+            km.append(away)
+        which = np.repeat(np.arange(len(edges)), [len(f) for f in found[1:]])
+        columns = [*near.select(cols).take(np.concatenate(found)).columns, *areas.select(own).take(which).columns]
+        return pa.table([*columns, pa.array(np.concatenate(km))][: len(schema)], names=schema.names)
+
+    keys = ["_cx", "_cy", "_lb", "_rb"]
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(meet, schema)
+
+
+def points_in_polygons(points: DataFrame, lat: str, lon: str, table: DataFrame, most: tuple[str, str] | None = None) -> DataFrame:
+    """Every (point, polygon) pair with the point inside (even-odd rule per ring, holes excluded).
+
+    ``most`` names a number and a text column of the points. Then only pairs are returned that can
+    be the one with the greatest number of a polygon, or tie with it: of equal numbers, those with the least text. Points are then
+    tried from the greatest number on, so that their count hardly matters.
+    """
+    return _compare(points, lat, lon, table, most=most)
 
 
 def _band(lat: Column) -> Column:
@@ -157,48 +289,11 @@ def _part_edges(table: DataFrame) -> DataFrame:
     return edges.where(is_usable("ax", "ay", "bx", "by"))
 
 
-def polygon_edges(table: DataFrame) -> DataFrame:
-    """One row per ring edge of each polygon: ``_key, ax, ay, bx, by`` (closing edge included)."""
-    rings = table.select("_key", F.explode(F.flatten("polys")).alias("ring"))
-    rings = rings.where(F.size("ring") > 0)
-    idx = rings.select("_key", "ring", F.explode(F.sequence(F.lit(0), F.size("ring") - 1)).alias("i"))
-    a = F.get(F.col("ring"), F.col("i"))
-    b = F.get(F.col("ring"), (F.col("i") + 1) % F.size("ring"))
-    edges = idx.select(
-        "_key",
-        F.get(a, 0).alias("ax"), F.get(a, 1).alias("ay"), F.get(b, 0).alias("bx"), F.get(b, 1).alias("by"),
-    )
-    return edges.where(is_usable("ax", "ay", "bx", "by"))
-
-
 def points_near_polygons(points: DataFrame, lat: str, lon: str, table: DataFrame, radius_km: float) -> DataFrame:
     """Every (point, polygon) pair closer than ``radius_km``, with ``distance_km`` (0 inside).
 
-    Points inside a polygon get distance 0. Other distances come from an
-    edge-level join: each ring edge is listed in the one-degree cells of its
-    bounding box padded by the radius, points meet only the edges of their
-    cell, and the least edge distance per (point, polygon) is kept. Both go
-    round the antimeridian. All point columns identify a point row.
+    Other distances are the least one to any ring edge. Each edge is listed in the one-degree cells of its
+    bounding box padded by the radius, so a point finds all edges near it in its own cell. Cells go
+    round the antimeridian.
     """
-    checkpoint_dir(points.sparkSession)
-    cols = [c for c in points.columns]
-    pts = points.where(is_usable(lat, lon)).checkpoint()
-    inside = points_in_polygons(pts, lat, lon, table).select(*cols, "_key").withColumn("distance_km", F.lit(0.0))
-    edges = polygon_edges(table).withColumnRenamed("_key", "_ekey")
-    boxes = edges.select(
-        "_ekey", "ax", "ay", "bx", "by",
-        F.least("ay", "by").alias("min_lat"), F.greatest("ay", "by").alias("max_lat"),
-        F.least("ax", "bx").alias("min_lon"), F.greatest("ax", "bx").alias("max_lon"),
-    ).withColumn("_key", F.monotonically_increasing_id()).checkpoint()
-    cells = _cells(boxes, radius_km * 1.01 + 1.0)
-    cand = _point_cell(pts, lat, lon).join(cells, ["_cx", "_cy"])
-    cand = cand.join(boxes.select("_key", "_ekey", "ax", "ay", "bx", "by"), "_key").drop("_key", "_cx", "_cy")
-    d = segment_distance_km(lon, lat, "ax", "ay", "bx", "by")
-    near = cand.withColumn("_d", d).where(F.col("_d") < F.lit(float(radius_km)))
-    best = near.groupBy(*cols, "_ekey").agg(F.min("_d").alias("distance_km")).withColumnRenamed("_ekey", "_key")
-    seen = inside.select(*[F.col(f"`{c}`").alias(f"_i_{c}") for c in cols], F.col("_key").alias("_i_key"))
-    on = [F.col(f"`{c}`").eqNullSafe(F.col(f"_i_{c}")) for c in cols] + [F.col("_key").eqNullSafe(F.col("_i_key"))]
-    outside = best.join(seen, on, "left_anti")
-    found = inside.unionByName(outside)
-    attrs = table.drop("polys", "min_lon", "max_lon", "min_lat", "max_lat").withColumnRenamed("_key", "_akey")
-    return found.join(attrs, F.col("_key").eqNullSafe(F.col("_akey"))).drop("_akey")
+    return _compare(points, lat, lon, table, radius_km)
