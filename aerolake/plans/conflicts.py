@@ -34,7 +34,7 @@ def airspace_obstacle_heights(obstacles: DataFrame, airspaces: DataFrame) -> Dat
     top = in_metres("elevation_parsed.value", "elevation_parsed.unit") + height
     points = obstacles.select(F.col("name").alias("obstacle_name"), height.alias("height_m"), top.alias("top_m"), "latitude", "longitude")
     table = polygon_table(airspace_heights(airspaces), "name", keep=["type", "lower_m", F.monotonically_increasing_id().alias("airspace")])
-    inside = points_in_polygons(points.where(F.col("height_m").isNotNull()), "latitude", "longitude", table)
+    inside = points_in_polygons(points.where(F.col("height_m").isNotNull()), "latitude", "longitude", table, most=("height_m", "obstacle_name"))
     place = ["airspace", F.col("_key").alias("airspace_name"), "type", "lower_m"]
     inside = inside.select(*place, "obstacle_name", "height_m", "top_m").checkpoint()
     tallest = inside.groupBy("airspace").agg(F.max("height_m").alias("most"))
