@@ -267,12 +267,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     frequency[counted["stem"].to_numpy()] = counted["count"].to_numpy()
     idf = (np.log((1 + vectors.count()) / (1 + frequency)) + 1) * np.where(np.isin(stems, telling), EMPHASIS, 1)
     index = ExampleIndex(list(stem_counts(pa.array(texts, pa.string()), stems)), toxic, idf, rate)
+    # Each Python worker keeps its own copy of what the function below refers to.
+    starts = [t[:80] for t in texts]
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = index.scores([(np.asarray(s, np.int64), np.asarray(n, np.int64)) for s, n in zip(frame["stems"], frame["counts"])])
             yield pd.DataFrame(
-                {"id": frame["id"], "score": [f[0] for f in found], "nearest_text": [texts[f[1]][:80] if f[1] >= 0 else None for f in found], "cosine": [f[2] for f in found]}
+                {"id": frame["id"], "score": [f[0] for f in found], "nearest_text": [starts[f[1]] if f[1] >= 0 else None for f in found], "cosine": [f[2] for f in found]}
             )
 
     return vectors.mapInPandas(score, "id long, score double, nearest_text string, cosine double")
