@@ -107,15 +107,23 @@ def _point_cell(points: DataFrame, lat: str, lon: str) -> DataFrame:
     return on_globe.withColumn("_cx", _around(F.floor(F.col(lon)))).withColumn("_cy", F.floor(F.col(lat)))
 
 
-def _inside(px: np.ndarray, py: np.ndarray, edges: np.ndarray) -> np.ndarray:
+def ring_numbers(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rings ``(part, ring)`` of edges that begin with these numbers, and the place of each edge's ring among them."""
+    if not edges[:, :2].any():
+        return np.zeros((min(len(edges), 1), 2)), np.zeros(len(edges), dtype=np.int64)
+    rings, ring = np.unique(edges[:, :2], axis=0, return_inverse=True)
+    return rings, ring.ravel()
+
+
+def contains(px: np.ndarray, py: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Whether each point is inside, given all edges ``(part, ring, ax, ay, bx, by)`` that a ray towards +x can cross.
 
     An odd count of crossings means inside a ring. A point is inside a part when it is inside the
     outline (ring 0) and in none of the holes.
     """
     ax, ay, bx, by = edges[:, 2:].T
-    rings, ring = np.unique(edges[:, :2], axis=0, return_inverse=True)
-    member = (ring.ravel()[:, None] == np.arange(len(rings))).astype(np.float32)
+    rings, ring = ring_numbers(edges)
+    member = (ring[:, None] == np.arange(len(rings))).astype(np.float32)
     out, step = np.zeros(len(px), dtype=bool), max(1, PRODUCTS // max(len(edges), 1))
     for k in range(0, len(px), step):
         x, y = px[k : k + step, None], py[k : k + step, None]
@@ -176,16 +184,16 @@ def _first_inside(px: np.ndarray, py: np.ndarray, values: np.ndarray, edges: np.
     """Of points ordered by descending value, the first one inside and those inside whose smaller values tie with it."""
     begin, size = 0, 64
     while begin < len(px):
-        found = np.flatnonzero(_inside(px[begin : begin + size], py[begin : begin + size], edges))
+        found = np.flatnonzero(contains(px[begin : begin + size], py[begin : begin + size], edges))
         if len(found):
             first = begin + found[0]
             rest = np.flatnonzero((values < values[first]) & (values >= values[first] - TIE))
-            return np.concatenate(([first], rest[_inside(px[rest], py[rest], edges)]))
+            return np.concatenate(([first], rest[contains(px[rest], py[rest], edges)]))
         begin, size = begin + size, size * 4
     return np.zeros(0, np.int64)
 
 
-def _arrays(column: pa.ChunkedArray, width: int) -> list[np.ndarray]:
+def arrays(column: pa.ChunkedArray, width: int) -> list[np.ndarray]:
     """A column of number lists as one table of ``width`` columns per row."""
     cuts = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy())[:-1]
     flat = np.concatenate([np.zeros(0), *(c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks)])
@@ -200,7 +208,7 @@ def _pieces(ids: DataFrame, radius_km: float | None) -> DataFrame:
     bands = banded_edges(ids).groupBy("_pid", "_cy").agg(F.flatten(F.collect_list(edge)).alias("edges")).hint("merge")
     pieces = _cells(boxes, 0.0).withColumnRenamed("_key", "_pid").join(bands, ["_pid", "_cy"])
     if radius_km is not None:
-        ends = _part_edges(ids).select(
+        ends = part_edges(ids).select(
             F.struct("_pid", F.array("ax", "ay", "bx", "by").alias("edge")).alias("_key"),
             F.least("ay", "by").alias("min_lat"), F.greatest("ay", "by").alias("max_lat"),
             F.least("ax", "bx").alias("min_lon"), F.greatest("ax", "bx").alias("max_lon"),
@@ -229,15 +237,15 @@ def _compare(points: DataFrame, lat: str, lon: str, table: DataFrame, radius_km:
             near = near.take(pc.sort_indices(near, sort_keys=[(most[0], "descending"), (most[1], "ascending")]))
         px, py = (near[c].cast(pa.float64()).to_numpy() for c in (lon, lat))
         west, east, south, north = (areas[c].to_numpy() for c in ("min_lon", "max_lon", "min_lat", "max_lat"))
-        edges = _arrays(areas["edges"], 6) if len(near) and len(areas) else []
-        outlines = _arrays(areas["outline"], 4) if edges and radius_km is not None else []
+        edges = arrays(areas["edges"], 6) if len(near) and len(areas) else []
+        outlines = arrays(areas["outline"], 4) if edges and radius_km is not None else []
         found, km = [np.zeros(0, np.int64)], [np.zeros(0)]
         for k, mine in enumerate(edges):
             rows = np.flatnonzero((px >= west[k]) & (px <= east[k]) & (py >= south[k]) & (py <= north[k])) if len(mine) else found[0]
             if most:
                 rows = rows[_first_inside(px[rows], py[rows], near[most[0]].to_numpy()[rows], mine)] if len(rows) else rows
             elif len(rows):
-                rows = rows[_inside(px[rows], py[rows], mine)]
+                rows = rows[contains(px[rows], py[rows], mine)]
             away = np.zeros(len(rows))
             if outlines and len(outlines[k]):
                 others = np.setdiff1d(np.flatnonzero(_in_reach(px, py, outlines[k], radius_km)), rows, assume_unique=True)
@@ -270,13 +278,13 @@ def _band(lat: Column) -> Column:
 
 def banded_edges(table: DataFrame) -> DataFrame:
     """Ring edges of each polygon row (``_pid``), once for each latitude band (``_cy``) that they touch."""
-    return _part_edges(table).select(
+    return part_edges(table).select(
         "_pid", "_part", "_ring", "ax", "ay", "bx", "by",
         F.explode(F.sequence(_band(F.least("ay", "by")), _band(F.greatest("ay", "by")))).alias("_cy"),
     )
 
 
-def _part_edges(table: DataFrame) -> DataFrame:
+def part_edges(table: DataFrame) -> DataFrame:
     """Ring edges with their polygon row (``_pid``), part (``_part``, the polygon of a MultiPolygon) and ring."""
     parts = table.select("_pid", F.posexplode("polys").alias("_part", "poly"))
     rings = parts.select("_pid", "_part", F.posexplode("poly").alias("_ring", "ring")).where(F.size("ring") > 0)
