@@ -1,14 +1,15 @@
 """Token ids of texts by a byte-level BPE tokenizer file.
 
-The vocabulary and its special tokens are read with the ``tokenizers`` library,
-and the ids are the ones it gives. Texts are encoded by ``tiktoken`` with the same
+The ids are the ones that the ``tokenizers`` library gives. Texts are encoded by ``tiktoken`` with the same
 vocabulary, which is several times faster; only a text that spells out a special
 token goes to ``tokenizers`` itself.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from functools import cached_property
 
 import numpy as np
 
@@ -16,7 +17,7 @@ import numpy as np
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that byte-level vocabularies write for each byte: printable
     Latin-1 characters for themselves, the others counted from U+0100."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -29,15 +30,22 @@ class TokenEncoder:
 
     def __init__(self, tokenizer_json: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
-        letters = _byte_letters()
-        ranks = {bytes(letters[c] for c in word): i for word, i in self.tokenizer.get_vocab().items() if word not in special}
+        self.tokenizer_json = tokenizer_json
+        content = json.loads(tokenizer_json)
+        special = {t["content"] for t in content.get("added_tokens") or ()}
+        letters = byte_letters()
+        ranks = {bytes(letters[c] for c in word): i for word, i in content["model"]["vocab"].items() if word not in special}
         self.fast = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
 
+    @cached_property
+    def tokenizer(self):
+        """The tokenizer itself, which takes as much memory again and is rarely needed."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.tokenizer_json)
+
     def encode(self, text: str) -> np.ndarray:
         """The text's ids, without special tokens added."""
         if self.special.search(text):

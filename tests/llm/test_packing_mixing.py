@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from aerolake.llm import mixing
 from aerolake.llm.packing import pack_documents, sum_of_squares
+from aerolake.llm.tokens import TokenEncoder
 
 ODD = [None, "", " ", "a  b \n \n c  ", "<|endoftext|> in <|endoftext|>text", "é ß 漢字 𝒳 ½ ٣ it's", "\0\r\n\t x", "word " * 3000, "same", "same"]
 
@@ -124,3 +125,13 @@ def test_slots_are_broadcast_only_by_their_real_size(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert slots.count() > 12_000 and "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_encoder_loads_the_tokenizer_only_for_special_tokens(tokenizer_json):
+    """A worker that meets none keeps one copy of the vocabulary instead of two."""
+    encoder = TokenEncoder(tokenizer_json)
+    plain, special = "Some text, 12 words\n", "made up<|endoftext|> text"
+    ids = encoder.encode(plain).tolist()
+    assert "tokenizer" not in vars(encoder)
+    assert ids == encoder.tokenizer.encode(plain, add_special_tokens=False).ids
+    assert encoder.encode(special).tolist() == encoder.tokenizer.encode(special, add_special_tokens=False).ids
