@@ -14,6 +14,7 @@ Documents are dealt at random into groups of bounded size, each packed in one ta
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.llm.tokens import byte_letters
 from aerolake.session import stored
 
 #: Bytes of text packed together in one task, about.
@@ -36,12 +38,19 @@ LINEAR = 6 * 1024
 KNOWN_WORDS = 500_000
 WORD_BYTES = 64
 
+#: Words of Latin letters, digits and ASCII signs, and the parts that the tokenizer makes of them in lower case.
+PLAIN = re.compile(r"[!-~À-ÖØ-öø-įı-ſ]+")
+PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zÀ-ÖØ-öø-ſ]+|[0-9]|[^a-z0-9À-ÖØ-öø-ſ]+")
+
+#: The letter that the vocabulary writes for each byte.
+LETTERS = {byte: letter for letter, byte in byte_letters().items()}
+
 
 class WordEncoder(dict):
     """Token ids of words, encoded once each.
 
-    For tokenizers that lower-case, drop white space, and take each run of letters for itself, so
-    that only other words need their rules.
+    For tokenizers that lower-case, drop white space, and take each of the ``PARTS`` of a plain word for itself, so
+    that only other words, and those that may spell a special token such as ``<|endoftext|>``, need their rules.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -51,12 +60,16 @@ class WordEncoder(dict):
         self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha():
-            ids = b"".join(t.id.to_bytes(4, "little") for t in self.model.tokenize(word.lower().decode()))
-        elif word[:-1].isalpha():
-            return self[word[:-1]] + self[word[-1:]]
+        text = word.decode()
+        if PLAIN.fullmatch(text) and "<|" not in text:
+            parts = PARTS.findall(text.lower())
+            if len(parts) > 1:
+                ids = b"".join([self[p.encode()] for p in parts])
+            else:
+                part = parts[0] if word.isascii() else parts[0].encode().decode("latin-1").translate(LETTERS)
+                ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(part)])
         else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if len(word) <= WORD_BYTES and len(self) < KNOWN_WORDS:
             self[word] = ids
         return ids

@@ -97,3 +97,20 @@ def test_query_reports_checksums_of_all_documents(spark, data_dir, tokenizer_jso
         assert sum(r["length"] for r in mine) == len(ids) == mine[0]["doc_tokens"]
         assert all(zlib.crc32(ids[r["start"] : r["start"] + r["length"]].tobytes()) == r["ids_crc32"] for r in mine)
     assert not pieces
+
+
+def test_words_of_letters_digits_and_signs_skip_the_tokenizer(tokenizer_json):
+    """Made-up words get the ids of the tokenizer's own rules, which only the last three need."""
+    words = ["Straße,", "don't", "'S'LL", "..'s", "1'd2", "a8F3-b2", "ÉCOLE", "été1", "ſs", "x×y", "naïve’s", "<|endoftext|>a"]
+    encoder, seen = cost_packing.WordEncoder(tokenizer_json), []
+    rules = encoder.tokenizer
+
+    class Watched:
+        def encode(self, text, **options):
+            seen.append(text)
+            return rules.encode(text, **options)
+
+    encoder.tokenizer = Watched()
+    for word in words:
+        assert np.frombuffer(encoder.encode(word), dtype="<u4").tolist() == rules.encode(word, add_special_tokens=False).ids
+    assert seen == words[-3:]
