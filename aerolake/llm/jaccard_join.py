@@ -38,6 +38,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.labelled import select_ids
+from aerolake.llm.memory import releasing
 from aerolake.llm.spanning import least_linked
 from aerolake.llm.text_hash import mix, shingle_sets
 from aerolake.operators.components import component_stars
@@ -137,7 +138,7 @@ def _describe(docs: DataFrame, id_col: str, text_col: str, width: int, percent:
             )
 
     slim = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    return slim.mapInArrow(run, "id long, n long, digest binary, signatures array<long>")
+    return slim.mapInArrow(releasing(run), "id long, n long, digest binary, signatures array<long>")
 
 
 def _most_differences(sizes: Column, percent: int) -> Column:
@@ -244,7 +245,7 @@ def _shingles_of(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str, wi
             sets = [x.tobytes() for x in shingle_sets(batch.column(1), width)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 
-    return slim.mapInArrow(run, "id long, shingles binary")
+    return slim.mapInArrow(releasing(run), "id long, shingles binary")
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.llm.memory import release_memory
 from aerolake.session import stored
 
 #: Lists of up to so many ids are sent to every task; longer ones are joined by a shuffle.
@@ -24,7 +26,9 @@ def numbered(docs: DataFrame) -> DataFrame:
         docs = stored(docs, "rows")
     placed = docs.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_index"))
     names = sorted(r["row_file"] for r in placed.select("row_file").distinct().collect())
-    files = docs.sparkSession.createDataFrame(list(enumerate(names)), "file_number long, file_name string")
+    # An Arrow table, as lists of rows would start further Python workers on the executors.
+    listed = pa.table({"file_number": pa.array(range(len(names)), pa.int64()), "file_name": pa.array(names, pa.string())})
+    files = docs.sparkSession.createDataFrame(listed)
     placed = placed.join(F.broadcast(files), F.col("row_file") == F.col("file_name"))
     return placed.select(*[F.col(f"`{c}`") for c in docs.columns], (F.col("file_number") * F.lit(1 << 40) + F.col("row_index")).alias("row"))
 
@@ -56,4 +60,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
         return []
     slim = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).where(F.col("text").isNotNull())
     rows = slim.join(F.broadcast(chosen), F.col("id") == F.col("of")).select("text", "label").collect()
-    return sorted({(r["text"], r["label"]) for r in rows})
+    sample = sorted({(r["text"], r["label"]) for r in rows})
+    del rows
+    release_memory()
+    return sample

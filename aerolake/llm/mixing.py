@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,8 +109,10 @@ def plan_sources(measured: DataFrame, weights: Sequence[float] = (5, 2, 1), most
 
 def source_table(measured: DataFrame, sources: list[Source]) -> DataFrame:
     """``measured`` with its source's ``number``, ``source_size`` and ``target``."""
-    rows = [(s.name, s.number, s.size, s.target) for s in sources]
-    known = measured.sparkSession.createDataFrame(rows, "name string, number int, source_size long, target double")
+    # An Arrow table, as lists of rows would start further Python workers on the executors.
+    kinds = {"name": pa.string(), "number": pa.int32(), "source_size": pa.int64(), "target": pa.float64()}
+    columns = zip(*((s.name, s.number, s.size, s.target) for s in sources)) if sources else [()] * 4
+    known = measured.sparkSession.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(columns, kinds.values())], names=list(kinds)))
     return measured.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
 

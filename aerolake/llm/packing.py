@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.llm.memory import releasing
 from aerolake.llm.tokens import TokenEncoder
 from aerolake.session import stored
 
@@ -53,7 +54,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     slim = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    return slim.mapInArrow(run, "id long, piece int, start long, length long, ids binary")
+    return slim.mapInArrow(releasing(run), "id long, piece int, start long, length long, ids binary")
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

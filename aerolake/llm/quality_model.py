@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.labelled import labelled_sample
+from aerolake.llm.memory import release_memory, releasing
 from aerolake.llm.text_hash import mix, words_of
 
 #: Hashed features, and rated texts that the model is fitted on at most.
@@ -102,6 +103,7 @@ def train_grades(
     if len(set(grades.tolist())) < 2:
         return GradeModel(np.zeros(FEATURES), np.full(grades.max(initial=0), -np.inf))
     model = fit_grades([text for text, _ in rows], grades)
+    release_memory()
     # No rating lies below the least one, so reaching it is certain rather than merely likely.
     return GradeModel(model.weights, np.where(np.arange(len(model.thresholds)) < grades.min(), -np.inf, model.thresholds))
 
@@ -119,4 +121,4 @@ def score_grades(docs: DataFrame, model: GradeModel, id_col: str = "doc_id", tex
             lists = pa.array(list(tails), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tails.sum(axis=1)), lists], ["id", "expected_grade", "tails"])
 
-    return slim.mapInArrow(run, "id long, expected_grade double, tails array<double>")
+    return slim.mapInArrow(releasing(run), "id long, expected_grade double, tails array<double>")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.labelled import labelled_sample
+from aerolake.llm.memory import release_memory, releasing
 from aerolake.llm.text_hash import Words, words_of
 from aerolake.session import stored
 
@@ -252,6 +253,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     rate = labels.agg(F.avg(F.col(f"`{label_col}`").cast("double"))).first()[0] or 0.0
     telling = toxic_stems(texts, toxic)
     stems = np.union1d(example_words(texts), telling)
+    release_memory()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -260,13 +262,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["id", "stems", "counts"])
 
     slim = docs.select(F.col(f"`{row_col or id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    vectors = stored(slim.mapInArrow(count, "id long, stems array<int>, counts array<int>"), "stem-counts")
+    vectors = stored(slim.mapInArrow(releasing(count), "id long, stems array<int>, counts array<int>"), "stem-counts")
     # At most one row per word of the examples comes back.
     frequency = np.zeros(len(stems))
     counted = vectors.select(F.explode("stems").alias("stem")).groupBy("stem").count().toArrow()
     frequency[counted["stem"].to_numpy()] = counted["count"].to_numpy()
     idf = (np.log((1 + vectors.count()) / (1 + frequency)) + 1) * np.where(np.isin(stems, telling), EMPHASIS, 1)
     index = ExampleIndex(list(stem_counts(pa.array(texts, pa.string()), stems)), toxic, idf, rate)
+    release_memory()
     # Each Python worker keeps its own copy of what the function below refers to.
     starts = [t[:80] for t in texts]
 
@@ -277,4 +280,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                 {"id": frame["id"], "score": [f[0] for f in found], "nearest_text": [starts[f[1]] if f[1] >= 0 else None for f in found], "cosine": [f[2] for f in found]}
             )
 
-    return vectors.mapInPandas(score, "id long, score double, nearest_text string, cosine double")
+    return vectors.mapInPandas(releasing(score), "id long, score double, nearest_text string, cosine double")
