@@ -3,7 +3,8 @@
 Points and polygons meet in one-degree cells. Each polygon is cut into pieces, one per cell,
 which hold only the edges that decide about points of that cell, and each point is in its one cell. The points and
 pieces of a cell are compared together, and what is found is returned with the columns of both, so pairs are
-never shuffled. Crowded cells are split into groups of bounded size.
+never shuffled. Cells without points get no pieces. Crowded cells are split into groups of bounded size; since a group's
+rows are copied for each group of the other side, groups are large, and a pair leaves the comparison as two numbers.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from aerolake.functions.geo import (
     EARTH_RADIUS_KM,
@@ -29,7 +30,10 @@ from aerolake.session import checkpoint_dir, stored
 DEG_PER_KM = 180.0 / (3.141592653589793 * EARTH_RADIUS_KM)
 
 #: Points and polygon pieces that are compared together, about; more crowded cells are split.
-GROUP_POINTS, GROUP_PIECES = 4096, 256
+GROUP_POINTS, GROUP_PIECES = 16384, 2048
+
+#: Polygon pieces whose pairs are returned in one row.
+ROW_PIECES = 64
 
 #: Points times edges that one comparison holds at a time.
 PRODUCTS = 1 << 17
@@ -200,20 +204,22 @@ def arrays(column: pa.ChunkedArray, width: int) -> list[np.ndarray]:
     return [part.reshape(-1, width) for part in np.split(flat, cuts)]
 
 
-def _pieces(ids: DataFrame, radius_km: float | None) -> DataFrame:
-    """Polygon rows with the cells they reach, each with the ``edges`` for containment and the ``outline`` within ``radius_km`` there."""
+def _pieces(ids: DataFrame, radius_km: float | None, cells: DataFrame) -> DataFrame:
+    """Polygon rows with those of the ``cells`` that they reach, each with the ``edges`` for containment and the ``outline`` within ``radius_km`` there."""
+    # The globe has 64,800 cells, whatever the number of points.
+    cells = F.broadcast(cells.select("_cx", "_cy").distinct())
     boxes = ids.select(F.col("_pid").alias("_key"), "min_lon", "max_lon", "min_lat", "max_lat")
     edge = F.array(*[F.col(c).cast("double") for c in ("_part", "_ring", "ax", "ay", "bx", "by")])
     # Spark takes lists of edges for small and would broadcast them, hence the hints.
     bands = banded_edges(ids).groupBy("_pid", "_cy").agg(F.flatten(F.collect_list(edge)).alias("edges")).hint("merge")
-    pieces = _cells(boxes, 0.0).withColumnRenamed("_key", "_pid").join(bands, ["_pid", "_cy"])
+    pieces = _cells(boxes, 0.0).join(cells, ["_cx", "_cy"], "left_semi").withColumnRenamed("_key", "_pid").join(bands, ["_pid", "_cy"])
     if radius_km is not None:
         ends = part_edges(ids).select(
             F.struct("_pid", F.array("ax", "ay", "bx", "by").alias("edge")).alias("_key"),
             F.least("ay", "by").alias("min_lat"), F.greatest("ay", "by").alias("max_lat"),
             F.least("ax", "bx").alias("min_lon"), F.greatest("ax", "bx").alias("max_lon"),
         )
-        near = _cells(ends, radius_km * 1.01 + 1.0).select("_key.*", "_cx", "_cy")
+        near = _cells(ends, radius_km * 1.01 + 1.0).join(cells, ["_cx", "_cy"], "left_semi").select("_key.*", "_cx", "_cy")
         near = near.groupBy("_pid", "_cx", "_cy").agg(F.flatten(F.collect_list("edge")).alias("outline"))
         pieces = pieces.join(near.hint("merge"), ["_pid", "_cx", "_cy"], "full")
     return stored(pieces.hint("merge").join(ids.drop("polys"), "_pid").withColumn("_cz", F.lit(0)), "pieces")
@@ -223,14 +229,15 @@ def _compare(points: DataFrame, lat: str, lon: str, table: DataFrame, radius_km:
     """Pairs of points and polygons, with the columns of both: inside, or also closer than ``radius_km``, with ``distance_km``."""
     checkpoint_dir(points.sparkSession)
     ids = table.withColumn("_pid", F.monotonically_increasing_id()).checkpoint()
-    pieces = _pieces(ids, radius_km)
     cols = list(points.columns)
     own = [c for c in table.columns if c != "polys" and c not in cols]
     pts = _point_cell(points.where(is_usable(lat, lon)), lat, lon).withColumn("_cz", F.lit(0))
+    pieces = _pieces(ids, radius_km, pts)
     left, right = split_hot_cubes(pts, pieces, (GROUP_POINTS, GROUP_PIECES))
-    schema = StructType([*points.schema.fields, *table.select(*own).schema.fields])
-    if radius_km is not None:
-        schema = schema.add("distance_km", DoubleType())
+    # A row has some points and areas, and for each pair the places of both among them.
+    near, area = (StructType([StructField(f.name, f.dataType) for f in side.schema]) for side in (points, table.select(*own)))
+    schema = StructType().add("_points", ArrayType(near)).add("_areas", ArrayType(area))
+    schema = schema.add("_point", ArrayType(IntegerType())).add("_area", ArrayType(IntegerType())).add("_km", ArrayType(DoubleType()))
 
     def meet(near: pa.Table, areas: pa.Table) -> pa.Table:
         if most and len(near) and len(areas):
@@ -239,9 +246,9 @@ def _compare(points: DataFrame, lat: str, lon: str, table: DataFrame, radius_km:
         west, east, south, north = (areas[c].to_numpy() for c in ("min_lon", "max_lon", "min_lat", "max_lat"))
         edges = arrays(areas["edges"], 6) if len(near) and len(areas) else []
         outlines = arrays(areas["outline"], 4) if edges and radius_km is not None else []
-        found, km = [np.zeros(0, np.int64)], [np.zeros(0)]
+        found, km = [], []
         for k, mine in enumerate(edges):
-            rows = np.flatnonzero((px >= west[k]) & (px <= east[k]) & (py >= south[k]) & (py <= north[k])) if len(mine) else found[0]
+            rows = np.flatnonzero((px >= west[k]) & (px <= east[k]) & (py >= south[k]) & (py <= north[k])) if len(mine) else np.zeros(0, np.int64)
             if most:
                 rows = rows[_first_inside(px[rows], py[rows], near[most[0]].to_numpy()[rows], mine)] if len(rows) else rows
             elif len(rows):
@@ -251,14 +258,32 @@ def _compare(points: DataFrame, lat: str, lon: str, table: DataFrame, radius_km:
                 others = np.setdiff1d(np.flatnonzero(_in_reach(px, py, outlines[k], radius_km)), rows, assume_unique=True)
                 far = _outline_km(px[others], py[others], outlines[k])
                 rows, away = np.concatenate((rows, others[far < radius_km])), np.concatenate((away, far[far < radius_km]))
-            found.append(rows)
-            km.append(away)
-        which = np.repeat(np.arange(len(edges)), [len(f) for f in found[1:]])
-        columns = [*near.select(cols).take(np.concatenate(found)).columns, *areas.select(own).take(which).columns]
-        return pa.table([*columns, pa.array(np.concatenate(km))][: len(schema)], names=schema.names)
+            found.append(rows.astype(np.int32))
+            km.append(away if outlines else away[:0])
+        near, areas = near.select(cols), areas.select(own)
+        tables = [_pair_row(near, areas.slice(k, ROW_PIECES), found[k : k + ROW_PIECES], km[k : k + ROW_PIECES]) for k in range(0, len(found), ROW_PIECES)]
+        return pa.concat_tables([_pair_row(near[:0], areas[:0], [], [])[:0], *tables])
 
     keys = ["_cx", "_cy", "_lb", "_rb"]
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(meet, schema)
+    met = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(meet, schema)
+    pairs = met.select("*", F.posexplode("_point").alias("_pair", "_p"))
+    pairs = pairs.select(F.get("_points", "_p").alias("_p"), F.get("_areas", F.get("_area", "_pair")).alias("_a"), F.get("_km", "_pair").alias("distance_km"))
+    return pairs.select("_p.*", "_a.*", *(["distance_km"] if radius_km is not None else []))
+
+
+def _pair_row(points: pa.Table, areas: pa.Table, found: list[np.ndarray], km: list[np.ndarray]) -> pa.Table:
+    """One row with the areas, the points ``found`` in any of them, and the pairs as places among both, with their distances if any."""
+    which = np.concatenate([np.zeros(0, np.int32), *found])
+    used = np.zeros(len(points), dtype=bool)
+    used[which] = True
+    place = np.cumsum(used, dtype=np.int32)[which] - 1
+    area = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f in found])
+    values = [
+        points.filter(pa.array(used)).to_struct_array().combine_chunks(), areas.to_struct_array().combine_chunks(),
+        pa.array(place, pa.int32()), pa.array(area, pa.int32()), pa.array(np.concatenate([np.zeros(0), *km])),
+    ]
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in values]
+    return pa.table(lists, names=["_points", "_areas", "_point", "_area", "_km"])
 
 
 def points_in_polygons(points: DataFrame, lat: str, lon: str, table: DataFrame, most: tuple[str, str] | None = None) -> DataFrame:
